@@ -16,6 +16,7 @@ from brightwell.functions import pair_text
 from brightwell.operators import broadcasts as bc
 from brightwell.operators import gifts as g
 from brightwell.operators import raw_logs as raw
+from brightwell.operators import sketches
 from brightwell.sources import sinks
 from brightwell.sources.logs import read_broadcasts, read_gifts
 
@@ -215,3 +216,27 @@ def raw_log_tables(spark: SparkSession, ingested: str) -> dict[str, DataFrame]:
 def raw_log_fields(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.parquet(workspace.table_path(root, "raw_log_lines"))
     return raw.log_fields(lines, ["uid", "vid", "area", "gold", "type"])
+
+
+def approx_distinct_senders_per_area(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct gift senders per broadcast area (HLL sketches)."""
+    gifts, broadcasts = _logs(spark, root)
+    return sketches.distinct_per_group_via_vid(g.valid_gifts(gifts), broadcasts, "uid")
+
+
+def approx_gold_quantiles_per_area(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of gift gold per area."""
+    gifts, broadcasts = _logs(spark, root)
+    pairs = g.gift_broadcast_pairs(g.valid_gifts(gifts), broadcasts)
+    q = sketches.quantiles_per_group(pairs, "area", "gold", [0.5, 0.9])
+    return q.select("area", F.col("_q")[0].cast("bigint").alias("gold_p50"), F.col("_q")[1].cast("bigint").alias("gold_p90"))
+
+
+def approx_heavy_broadcasts(spark: SparkSession, root: str, min_share: float = 0.0075) -> DataFrame:
+    """Broadcasts that receive at least ``min_share`` of all gift rows.
+
+    Any share between 0.5% and 1% separates the heavy (over 1%) from the
+    light (under 0.5%); the counts behind it are exact.
+    """
+    gifts, _ = _logs(spark, root)
+    return sketches.heavy_keys(gifts.select("vid"), "vid", min_share)
