@@ -64,14 +64,14 @@ def _caps(caps: DataFrame) -> DataFrame:
 def split_known_families(edits: DataFrame, caps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(edits with a declared family or a row delete, quarantined edits).
 
-    Family names are case-sensitive. Kept cell edits gain a ``cap`` column.
+    Family names are case-sensitive. One outer join with the (broadcast)
+    family declarations routes every edit; kept edits gain a ``cap`` column.
     """
-    c = _caps(caps)
-    row_deletes = edits.where(F.col("op") == DELETE_ROW).withColumn("cap", F.lit(None).cast("int"))
-    cell_edits = edits.where(F.col("op") != DELETE_ROW)
-    known = cell_edits.join(c, "family", "inner").select(*edits.columns, "cap")
-    unknown = cell_edits.join(c, "family", "left_anti")
-    return known.unionByName(row_deletes), unknown
+    routed = edits.join(_caps(caps), "family", "left").select(*edits.columns, "cap")
+    row_delete = F.col("op") == F.lit(DELETE_ROW)
+    known = routed.where(row_delete | F.col("cap").isNotNull())
+    unknown = routed.where(~row_delete & F.col("cap").isNull()).drop("cap")
+    return known, unknown
 
 
 def _order() -> Column:
@@ -94,26 +94,33 @@ def _after_last_row_delete(edits: DataFrame) -> DataFrame:
 
 
 def _compressed(edits: DataFrame) -> DataFrame:
-    """Per cell, the edits that can still matter, as ordered events."""
-    w_cell = Window.partitionBy(*CELL).orderBy("batch_id", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    """Per cell, the edits that can still matter, as ordered events.
+
+    All windows refine the per-cell partitioning, so the log is shuffled
+    once and only re-sorted between windows.
+    """
+    by_order = ["batch_id", "seq"]
     is_delete = (F.col("op") == DELETE).cast("int")
-    runs = edits.withColumn("_dels", F.sum(is_delete).over(w_cell)).withColumn(
-        "_puts", F.sum(F.lit(1) - is_delete).over(w_cell)
+    w_cell = Window.partitionBy(*CELL).orderBy(*by_order).rowsBetween(Window.unboundedPreceding, 0)
+    runs = edits.withColumn("_del", is_delete).withColumn("_dels", F.sum("_del").over(w_cell)).withColumn(
+        "_puts", F.sum(F.lit(1) - F.col("_del")).over(w_cell)
+    )
+    # Puts of one run (same count of earlier deletes): the last put of each
+    # ts, and the rank of its ts among the run's distinct ts, newest first.
+    last_of_ts = Window.partitionBy(*CELL, "_dels", "_del", "ts").orderBy(
+        F.col("batch_id").desc(), F.col("seq").desc()
     )
-    puts = runs.where(F.col("op") == PUT)
-    last_per_ts = Window.partitionBy(*CELL, "_dels", "ts").orderBy(F.col("batch_id").desc(), F.col("seq").desc())
-    newest = Window.partitionBy(*CELL, "_dels").orderBy(F.col("ts").desc())
-    kept_puts = (
-        puts.withColumn("_last", F.row_number().over(last_per_ts))
-        .where(F.col("_last") == 1)
-        .withColumn("_newest", F.row_number().over(newest))
-        .where(F.col("_newest") <= F.col("cap"))
+    ts_rank = Window.partitionBy(*CELL, "_dels", "_del").orderBy(F.col("ts").desc())
+    # Deletes of one run (same count of earlier puts), in order.
+    nth_delete = Window.partitionBy(*CELL, "_puts", "_del").orderBy(*by_order)
+    ranked = (
+        runs.withColumn("_last", F.row_number().over(last_of_ts))
+        .withColumn("_rank", F.dense_rank().over(ts_rank))
+        .withColumn("_nth", F.row_number().over(nth_delete))
     )
-    deletes = runs.where(F.col("op") == DELETE)
-    in_run = Window.partitionBy(*CELL, "_puts").orderBy("batch_id", "seq")
-    kept_deletes = deletes.withColumn("_nth", F.row_number().over(in_run)).where(F.col("_nth") <= F.col("cap"))
-    cols = [*CELL, "cap", "batch_id", "seq", "op", "ts", "value"]
-    return kept_puts.select(*cols).unionByName(kept_deletes.select(*cols))
+    keep_put = (F.col("_del") == 0) & (F.col("_last") == 1) & (F.col("_rank") <= F.col("cap"))
+    keep_delete = (F.col("_del") == 1) & (F.col("_nth") <= F.col("cap"))
+    return ranked.where(keep_put | keep_delete).select(*CELL, "cap", "batch_id", "seq", "op", "ts", "value")
 
 
 def _replay(events: Column, cap: Column) -> Column:
