@@ -6,7 +6,7 @@ task reduces its rows before the shuffle and no group is gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # HLL sketch size: 2^14 registers give about 0.8% relative standard error.
@@ -38,6 +38,26 @@ def quantiles_per_group(pairs: DataFrame, group: str, value: str, probabilities:
     return pairs.groupBy(group).agg(q.alias("_q"))
 
 
+def weighted_quantiles(
+    counts: DataFrame, group: str, value: str, weight: str, probabilities: dict[str, float]
+) -> DataFrame:
+    """Nearest-rank quantiles per group from (group, value, weight) counts.
+
+    For each output column ``name: p`` the result is the smallest value
+    whose cumulative weight reaches ``ceil(p * total)``: the value at that
+    exact rank. The input is already reduced to distinct values per group,
+    so each group's window holds one row per distinct value.
+    """
+    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(group)
+    cum = counts.withColumn("_cum", F.sum(weight).over(ordered)).withColumn("_total", F.sum(weight).over(whole))
+    outputs = []
+    for name, p in probabilities.items():
+        target = F.greatest(F.lit(1), F.ceil(F.col("_total") * F.lit(p)))
+        outputs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
+    return cum.groupBy(group).agg(*outputs)
+
+
 def heavy_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys whose row count is at least ``min_share`` of all non-null keys.
 

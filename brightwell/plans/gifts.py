@@ -165,17 +165,20 @@ SELECT '(' || coalesce(area, 'null') || ',' || top_n || ')' AS line FROM ({TOP_S
 
 
 def broadcast_log_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the broadcast log into a vid-keyed table, then merge it again.
+    """Merge the broadcast log into a new vid-keyed table state.
 
-    Each state of the table is written to a new folder. The second merge of
-    the same rows must leave the table as it was (the merge is idempotent).
+    The merge is idempotent and order-free, so re-running it on its own
+    output, or merging the log in batches, gives the same table.
     """
     _, log = _logs(spark, root)
-    first = workspace.new_dir(spark, "broadcast_table")
-    bc.merge_broadcasts(None, log).write.parquet(first)
-    second = workspace.new_dir(spark, "broadcast_table")
-    bc.merge_broadcasts(spark.read.parquet(first), log).write.parquet(second)
-    return spark.read.parquet(second)
+    return upsert_broadcasts(spark, None, log, workspace.new_dir(spark, "broadcast_table"))
+
+
+def upsert_broadcasts(spark: SparkSession, current: str | None, log: DataFrame, out: str) -> DataFrame:
+    """Merge ``log`` into the table at ``current`` (or an empty one); write ``out``."""
+    table = spark.read.parquet(current) if current else None
+    bc.merge_broadcasts(table, log).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 _DIGITS = "CASE WHEN regexp_full_match({c}, '[0-9]+') THEN try_cast({c} AS BIGINT) END"
@@ -225,11 +228,29 @@ def approx_distinct_senders_per_area(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_gold_quantiles_per_area(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate median and 90th percentile of gift gold per area."""
+    """Median and 90th percentile of gift gold per area, at exact ranks.
+
+    Gifts are counted per (vid, gold) before the join, so the hot broadcast
+    becomes a few rows per map task and the join never sees raw gifts; the
+    per-area counts of distinct gold values then give nearest-rank quantiles.
+    """
     gifts, broadcasts = _logs(spark, root)
-    pairs = g.gift_broadcast_pairs(g.valid_gifts(gifts), broadcasts)
-    q = sketches.quantiles_per_group(pairs, "area", "gold", [0.5, 0.9])
-    return q.select("area", F.col("_q")[0].cast("bigint").alias("gold_p50"), F.col("_q")[1].cast("bigint").alias("gold_p90"))
+    per_vid = g.valid_gifts(gifts).where(F.col("vid").isNotNull()).groupBy("vid", "gold").agg(F.count(F.lit(1)).alias("n"))
+    per_area = per_vid.join(broadcasts.select("vid", "area"), "vid", "inner").groupBy("area", "gold").agg(F.sum("n").alias("n"))
+    q = sketches.weighted_quantiles(per_area, "area", "gold", "n", {"gold_p50": 0.5, "gold_p90": 0.9})
+    return q.select("area", F.col("gold_p50").cast("bigint"), F.col("gold_p90").cast("bigint"))
+
+
+APPROX_GOLD_QUANTILES_PER_AREA_SQL = f"""
+WITH c AS (
+  SELECT b.area, v.gold, count(*) AS n FROM ({_VALID_GIFTS_SQL}) v JOIN broadcasts b ON v.vid = b.vid
+  WHERE v.gold IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, sum(n) OVER (PARTITION BY area ORDER BY gold) AS cum, sum(n) OVER (PARTITION BY area) AS total FROM c)
+SELECT area,
+  CAST(min(gold) FILTER (WHERE cum >= greatest(1, ceil(total * 0.5))) AS BIGINT) AS gold_p50,
+  CAST(min(gold) FILTER (WHERE cum >= greatest(1, ceil(total * 0.9))) AS BIGINT) AS gold_p90
+FROM w GROUP BY area
+"""
 
 
 def approx_heavy_broadcasts(spark: SparkSession, root: str, min_share: float = 0.0075) -> DataFrame:

@@ -20,6 +20,7 @@ CASES = [
     (plans.daily_top_streamers_by_area, plans.DAILY_TOP_STREAMERS_BY_AREA_SQL),
     (plans.area_report_text_sink, plans.AREA_REPORT_TEXT_SINK_SQL),
     (plans.broadcast_log_upsert, plans.BROADCAST_LOG_UPSERT_SQL),
+    (plans.approx_gold_quantiles_per_area, plans.APPROX_GOLD_QUANTILES_PER_AREA_SQL),
 ]
 
 
@@ -107,3 +108,18 @@ def test_null_area_is_its_own_group(spark):
     )
     got = {r.area: r.top_n for r in g.top_streamers_by_area(g.valid_gifts(gifts), videos).collect()}
     assert got == {None: "a:5", "": "b:6"}
+
+
+def test_broadcast_upsert_is_idempotent_and_order_free(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    _, log = plans._logs(spark, root)
+    once = plans.upsert_broadcasts(spark, None, log, str(tmp_path / "v1"))
+    twice = plans.upsert_broadcasts(spark, str(tmp_path / "v1"), log, str(tmp_path / "v2"))
+    halves = log.randomSplit([0.5, 0.5], seed=3)
+    first = plans.upsert_broadcasts(spark, None, halves[1], str(tmp_path / "h1"))
+    both = plans.upsert_broadcasts(spark, str(tmp_path / "h1"), halves[0], str(tmp_path / "h2"))
+    rows = sorted(tuple(r) for r in once.collect())
+    assert rows == sorted(tuple(r) for r in twice.collect())
+    assert rows == sorted(tuple(r) for r in both.collect())
+    assert len(rows) == log.where("vid IS NOT NULL").select("vid").distinct().count()
+    assert first.count() > 0
