@@ -306,8 +306,8 @@ def import_cells(lines: DataFrame, caps: DataFrame, ts: int) -> tuple[DataFrame,
     """
     parsed = parse_import_lines(lines)
     c = _caps(caps).select("family")
-    known = parsed.join(c, "family", "left_semi")
-    unknown = parsed.join(c, "family", "left_anti")
+    known = parsed.join(c, "family", "left_semi").select(*parsed.columns)
+    unknown = parsed.join(c, "family", "left_anti").select(*parsed.columns)
     cells = known.groupBy(*CELL).agg(F.max("value").alias("value")).select(
         *CELL, F.lit(ts).cast("bigint").alias("ts"), "value"
     )

@@ -186,3 +186,32 @@ def cells_drop_table(spark: SparkSession, root: str) -> DataFrame:
     catalog.drop_table(spark, name)
     gone = not spark.catalog.tableExists(name) and not catalog.path_exists(spark, location)
     return spark.createDataFrame([(before, not gone)], "cells_before bigint, exists_after boolean")
+
+
+def cells_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Edits naming an undeclared family, as the edit-log merge sets them aside."""
+    edits, caps = _tables(spark, root)
+    _table, quarantine = c.apply_edits(edits, caps)
+    return quarantine
+
+
+CELLS_QUARANTINE_SQL = """
+SELECT row_key, family, qualifier, ts, value, op, batch_id, seq FROM cell_edits
+WHERE op <> 'delete_row' AND (family IS NULL OR family NOT IN (SELECT family FROM family_caps))
+"""
+
+
+def import_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed import lines naming an undeclared family."""
+    lines = spark.read.parquet(workspace.table_path(root, "import_lines"))
+    caps = spark.read.parquet(workspace.table_path(root, "family_caps"))
+    _cells, quarantine = c.import_cells(lines, caps, _batch_ts())
+    return quarantine
+
+
+IMPORT_QUARANTINE_SQL = """
+WITH l AS (SELECT value AS line, regexp_replace(value, '(' || chr(9) || ')+$', '') AS s FROM import_lines),
+f AS (SELECT CASE WHEN line <> '' AND s = '' THEN []::VARCHAR[] ELSE string_split(s, chr(9)) END AS f FROM l)
+SELECT f[1] AS row_key, f[2] AS family, f[3] AS qualifier, f[4] AS value
+FROM f WHERE len(f) = 4 AND (f[2] IS NULL OR f[2] NOT IN (SELECT family FROM family_caps))
+"""

@@ -261,3 +261,30 @@ def approx_heavy_broadcasts(spark: SparkSession, root: str, min_share: float = 0
     """
     gifts, _ = _logs(spark, root)
     return sketches.heavy_keys(gifts.select("vid"), "vid", min_share)
+
+
+def gift_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Gifts the ingest rejected for invalid gold, with their original values."""
+    gifts, _ = _logs(spark, root)
+    _table, quarantine = ingest_gift_log(gifts, workspace.new_dir(spark, "gift_log"))
+    return quarantine
+
+
+GIFT_QUARANTINE_SQL = f"SELECT uid, vid, good_id, gold, timestamp, type, recv_ts FROM gift_events WHERE ({_GOLD_SQL}) IS NULL"
+
+
+def _ingested_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    lines = spark.read.parquet(workspace.table_path(root, "raw_log_lines"))
+    out = workspace.new_dir(spark, "raw_log")
+    raw.classified_lines(lines).write.partitionBy("kind").parquet(out)
+    return raw_log_tables(spark, out)
+
+
+def raw_log_video_records(spark: SparkSession, root: str) -> DataFrame:
+    """The video table routed from raw log lines (broadcast-log columns)."""
+    return _ingested_raw(spark, root)["video"]
+
+
+def raw_log_gift_records(spark: SparkSession, root: str) -> DataFrame:
+    """The gift table routed from raw log lines (gift-log columns, no recv_ts)."""
+    return _ingested_raw(spark, root)["gift"]

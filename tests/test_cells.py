@@ -159,3 +159,10 @@ def test_create_and_drop_table(spark, data_dir):
     assert caps == {("info", 3), ("level", 2)}
     row = plans.cells_drop_table(spark, root).collect()[0]
     assert row.cells_before > 0 and row.exists_after is False
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantines(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same(plans.cells_quarantine(spark, root), duck(root), plans.CELLS_QUARANTINE_SQL)
+    assert_same(plans.import_quarantine(spark, root), duck(root), plans.IMPORT_QUARANTINE_SQL)

@@ -126,3 +126,17 @@ def test_raw_log_ingest_kinds(spark, data_dir, folder):
     want = Counter((line, kind(line)) for line in lines)
     got = Counter(tuple(r) for r in gifts.raw_log_ingest(spark, root).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_routed_raw_records(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    lines = [r[0] for r in duckdb.connect().execute(f"SELECT value FROM read_parquet('{root}/raw_log_lines.parquet')").fetchall()]
+    kinds = Counter(r.kind for r in gifts.raw_log_ingest(spark, root).collect())
+    videos = gifts.raw_log_video_records(spark, root)
+    gift_rows = gifts.raw_log_gift_records(spark, root)
+    assert videos.count() == kinds["video_info"] and gift_rows.count() == kinds["gift_record"]
+    assert videos.columns == ["uid", "vid", "area", "status", "start_time", "end_time", "watch_num", "share_num", "type"]
+    assert gift_rows.columns == ["uid", "vid", "good_id", "gold", "timestamp", "type"]
+    assert dict(videos.dtypes)["watch_num"] == "bigint" and dict(gift_rows.dtypes)["timestamp"] == "bigint"
+    assert len(lines) == sum(kinds.values())

@@ -123,3 +123,9 @@ def test_broadcast_upsert_is_idempotent_and_order_free(spark, data_dir, tmp_path
     assert rows == sorted(tuple(r) for r in both.collect())
     assert len(rows) == log.where("vid IS NOT NULL").select("vid").distinct().count()
     assert first.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_holds_the_rest(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same(plans.gift_quarantine(spark, root), duck(root), plans.GIFT_QUARANTINE_SQL)
