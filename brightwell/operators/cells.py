@@ -314,6 +314,16 @@ def import_cells(lines: DataFrame, caps: DataFrame, ts: int) -> tuple[DataFrame,
     return cells, unknown
 
 
+def key_sorted(cells: DataFrame) -> DataFrame:
+    """Cells sorted by key within each partition, keeping the partitioning.
+
+    Parquet row groups written this way cover narrow key ranges, so range
+    scans skip most of them, without the sampling pass (and recomputation
+    of the input) that a global range partitioning costs.
+    """
+    return cells.sortWithinPartitions(*CELL, "ts")
+
+
 def bulk_layout(cells: DataFrame, partitions: int | None = None) -> DataFrame:
     """Cells range-partitioned by row key and sorted within each partition.
 

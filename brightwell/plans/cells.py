@@ -26,7 +26,7 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def write_state(table: DataFrame, folder: str) -> DataFrame:
     """Write a cell-table state, sorted by key for range skipping; read it back."""
-    c.bulk_layout(table).write.mode("errorifexists").parquet(folder)
+    c.key_sorted(table).write.mode("errorifexists").parquet(folder)
     return table.sparkSession.read.parquet(folder)
 
 

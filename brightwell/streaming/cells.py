@@ -63,7 +63,7 @@ def apply_stream(
         previous = _state_before(session, state_dir, batch_id)
         kept = previous.join(touched, "row_key", "left_anti") if previous is not None else None
         new_state = recomputed if kept is None else kept.unionByName(recomputed)
-        common.write_batch(c.bulk_layout(new_state), state_dir, batch_id)
+        common.write_batch(c.key_sorted(new_state), state_dir, batch_id)
 
     common.run_until_drained(
         lambda: edits.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

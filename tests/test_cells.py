@@ -166,3 +166,26 @@ def test_quarantines(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_same(plans.cells_quarantine(spark, root), duck(root), plans.CELLS_QUARANTINE_SQL)
     assert_same(plans.import_quarantine(spark, root), duck(root), plans.IMPORT_QUARANTINE_SQL)
+
+
+def test_bulk_load_files_hold_sorted_disjoint_key_ranges(spark, data_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    root = f"{data_dir}/sf0.01"
+    lines = spark.read.parquet(f"{root}/import_lines.parquet")
+    caps = spark.read.parquet(f"{root}/family_caps.parquet")
+    cells, _ = c.import_cells(lines, caps, 1)
+    out = str(tmp_path / "bulk")
+    c.bulk_layout(cells, 6).write.parquet(out)
+    c.bulk_layout(cells, 6).write.mode("overwrite").parquet(out)
+    ranges = []
+    for path in sorted(glob.glob(f"{out}/*.parquet")):
+        keys = [k.encode() for k in pq.read_table(path, columns=["row_key"]).column(0).to_pylist()]
+        if keys:
+            assert keys == sorted(keys)
+            ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert spark.read.parquet(out).count() == cells.count()
