@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from brightwell.sources import fs
+
 
 def served_from_cache(df: DataFrame) -> bool:
     """True when the physical plan of ``df`` reads an in-memory relation."""
@@ -40,10 +41,8 @@ def reusable_checkpoint(df: DataFrame, folder: str) -> DataFrame:
     should live on shared storage (see ``brightwell.workspace``).
     """
     spark = df.sparkSession
-    try:
+    if fs.completed(spark, folder):
         return spark.read.parquet(folder)
-    except AnalysisException:
-        pass
     persisted = df.persist(StorageLevel.DISK_ONLY)
     try:
         persisted.write.mode("overwrite").parquet(folder)
@@ -81,11 +80,3 @@ def for_each_row(df: DataFrame, action: Callable[[object], None]) -> int:
 
     df.foreachPartition(run)
     return int(seen.value)
-
-
-def is_readable(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.parquet(folder).schema
-        return True
-    except AnalysisException:
-        return False

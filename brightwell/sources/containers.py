@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brightwell.sources import fs
+
 TEXT = "org.apache.hadoop.io.Text"
 MAPFILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.MapFileOutputFormat"
 
@@ -29,26 +31,6 @@ def dir_from_token(token: str) -> str:
     return bytes.fromhex(token).decode("utf-8")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _children(spark: SparkSession, folder: str) -> list[str]:
-    root, fs = _fs(spark, folder)
-    return sorted(s.getPath().getName() for s in fs.listStatus(root))
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    jvm = spark.sparkContext._jvm
-    src, fs = _fs(spark, source)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def _directories(records: DataFrame) -> list[str]:
     return [r["dir"] for r in records.select("dir").distinct().orderBy("dir").collect()]
 
@@ -74,7 +56,7 @@ def pack_sequence_files(records: DataFrame, out: str) -> list[str]:
     routed = pairs.partitionBy(len(dirs), lambda key: index[key[0]]).map(lambda kv: (kv[0][1], kv[1]))
     routed.saveAsSequenceFile(staging)
     for i, d in enumerate(dirs):
-        _move(spark, f"{staging}/part-{i:05d}", f"{out}/{dir_token(d)}/part-00000")
+        fs.move(spark, f"{staging}/part-{i:05d}", f"{out}/{dir_token(d)}/part-00000")
     return dirs
 
 
@@ -90,12 +72,12 @@ def pack_map_files(records: DataFrame, out: str) -> list[str]:
     ).map(lambda kv: (kv[0][1], kv[1]))
     ordered.saveAsNewAPIHadoopFile(staging, MAPFILE_FORMAT, keyClass=TEXT, valueClass=TEXT)
     for i, d in enumerate(dirs):
-        _move(spark, f"{staging}/part-r-{i:05d}", f"{out}/{dir_token(d)}")
+        fs.move(spark, f"{staging}/part-r-{i:05d}", f"{out}/{dir_token(d)}")
     return dirs
 
 
 def _container_dirs(spark: SparkSession, folder: str) -> list[str]:
-    return [c for c in _children(spark, folder) if not c.startswith("_") and not c.startswith(".")]
+    return [c for c in fs.children(spark, folder) if not c.startswith("_") and not c.startswith(".")]
 
 
 def scan_sequence_files(spark: SparkSession, folder: str, with_dir: bool = False) -> DataFrame:

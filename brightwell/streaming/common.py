@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from brightwell.sources import fs
+
 BATCH = "batch"
 
 
@@ -26,10 +27,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     table file) becomes a glob that matches exactly that file, because the
     file source lists folders.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
+    if fs.is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -64,13 +62,12 @@ def run_until_drained(start: Callable[[], StreamingQuery]) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame | None:
     """All batches written below ``folder``, or None if nothing was written."""
-    try:
-        r = spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(folder)
-    except AnalysisException:
+    if not fs.exists(spark, folder) or not [c for c in fs.children(spark, folder) if c.startswith(f"{BATCH}=")]:
         return None
+    r = spark.read
+    if schema is not None:
+        r = r.schema(schema)
+    return r.parquet(folder)
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
