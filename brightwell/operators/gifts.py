@@ -17,7 +17,7 @@ The report plan is the classic pre-aggregated star join:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brightwell.functions import format_ranked_list, int32_or_null
@@ -102,11 +102,16 @@ def gift_totals_per_broadcast(valid: DataFrame) -> DataFrame:
     )
 
 
-def gift_broadcast_pairs(valid: DataFrame, broadcasts: DataFrame) -> DataFrame:
-    """One row per (valid gift, broadcast row) with equal vid."""
+def gift_broadcast_pairs(valid: DataFrame, broadcasts: DataFrame, null_safe: bool = False) -> DataFrame:
+    """One row per (valid gift, broadcast row) with equal vid.
+
+    Null vids match nothing, unless ``null_safe`` makes a null vid match a
+    null vid.
+    """
     g = valid.select("vid", F.col("uid").alias("sender_uid"), "gold")
-    b = broadcasts.select("vid", F.col("uid").alias("streamer_uid"), "area")
-    return g.join(b, "vid", "inner").select("vid", "streamer_uid", "area", "sender_uid", "gold")
+    b = broadcasts.select(F.col("vid").alias("_bvid"), F.col("uid").alias("streamer_uid"), "area")
+    cond = g["vid"].eqNullSafe(b["_bvid"]) if null_safe else g["vid"] == b["_bvid"]
+    return g.join(b, cond, "inner").select("vid", "streamer_uid", "area", "sender_uid", "gold")
 
 
 def broadcast_gold(valid: DataFrame, broadcasts: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ def area_report(streamer_gold: DataFrame, n: int = 4, group_keys: tuple[str, ...
     return top.groupBy(*group_keys).agg(format_ranked_list(F.col("_rank"), item).alias("top_n"))
 
 
-def utc_day(epoch_seconds) -> F.Column:
+def utc_day(epoch_seconds: Column) -> Column:
     """The UTC calendar date of epoch seconds, independent of session time zone."""
     return F.date_from_unix_date(F.floor(epoch_seconds.cast("bigint") / F.lit(86400)).cast("int"))
 

@@ -54,14 +54,19 @@ def mapfile_scan(spark: SparkSession, root: str) -> DataFrame:
     return containers.scan_map_files(spark, _packed_map_files(spark, root))
 
 
-def count_packed_words(spark: SparkSession, packed: str, output: str) -> DataFrame:
+def count_packed_words(spark: SparkSession, packed: str, output: str, split_lines: bool = False) -> DataFrame:
     """Count tab-split words of whole packed contents; write sorted text.
 
-    Content is split on tab only, so a newline stays inside a token. Counts
-    are kept as Parquet next to the text output (tokens may hold newlines,
-    which a line-based text file cannot carry) and returned from there.
+    Content is split on tab only, so a newline stays inside a token; with
+    ``split_lines`` each content is cut into lines first, which counts like
+    the plain-text word count. Counts are kept as Parquet next to the text
+    output (tokens may hold newlines, which a line-based text file cannot
+    carry) and returned from there.
     """
     contents = containers.scan_sequence_files(spark, packed).select(F.col("content").alias("value"))
+    if split_lines:
+        lines = F.explode(F.split(F.col("value"), "\r?\n", -1))
+        contents = contents.select(lines.alias("value"))
     counts_dir = f"{output}_counts"
     w.word_count(contents, "\t").write.parquet(counts_dir)
     counts = spark.read.parquet(counts_dir)

@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 from brightwell.functions import valid_utf8_text
 
 
-def small_file_records(files: DataFrame) -> DataFrame:
-    """``dir, name, content`` for every kept file."""
+def small_file_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """``dir, name, content`` for every kept file.
+
+    ``keep_empty`` keeps files of length 0 (as empty content).
+    """
     path = F.col("path")
     name = F.substring_index(path, "/", -1)
     directory = F.regexp_extract(path, r"^(.*)/", 1)
-    keep = ~name.startswith("_") & ~name.startswith(".") & (F.col("length") > F.lit(0))
+    keep = ~name.startswith("_") & ~name.startswith(".")
+    if not keep_empty:
+        keep = keep & (F.col("length") > F.lit(0))
     return files.where(keep).select(
         directory.alias("dir"), name.alias("name"), valid_utf8_text(F.col("content")).alias("content")
     )
 
 
-def scan_small_files(spark: SparkSession, folder: str) -> DataFrame:
+def scan_small_files(spark: SparkSession, folder: str, keep_empty: bool = False) -> DataFrame:
     """Read every file below ``folder`` (recursively) as small-file records."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return small_file_records(files)
+    return small_file_records(files, keep_empty)
