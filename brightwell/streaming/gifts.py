@@ -74,20 +74,23 @@ def leaderboard(
 ) -> None:
     """Keep the per-area top-``n`` report current as gifts arrive.
 
-    Valid gifts join the static broadcast table; the per-(uid, area) sums
-    are streaming state (no gift is dropped for arriving late). After each
-    micro-batch the full set of sums ranks into a new report snapshot at
-    ``out/batch=<id>``; the newest snapshot is the current report.
+    The streaming state is the gold sum per broadcast ``vid`` (partially
+    aggregated in every task, so a hot broadcast costs one row per task; no
+    gift is dropped for arriving late). After each micro-batch the full set
+    of per-vid sums joins the static broadcast table as a batch query, where
+    adaptive execution picks the join and handles skew, and ranks into a new
+    report snapshot at ``out/batch=<id>``; the newest snapshot is current.
     """
-    valid = g.valid_gifts(gift_stream(spark, gifts_path, max_files_per_trigger)).select("vid", "gold")
-    pairs = valid.join(broadcasts.select("vid", "uid", "area"), "vid", "inner")
-    sums = pairs.groupBy("uid", "area").agg(F.sum(F.col("gold").cast("bigint")).alias("gold_sum"))
+    valid = g.valid_gifts(gift_stream(spark, gifts_path, max_files_per_trigger)).where(F.col("vid").isNotNull())
+    per_vid = valid.groupBy("vid").agg(F.sum(F.col("gold").cast("bigint")).alias("gold_sum"))
+    dims = broadcasts.select("vid", "uid", "area")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(g.area_report(batch, n).select("area", "top_n"), out, batch_id)
+        sums = batch.join(dims, "vid", "inner").groupBy("uid", "area").agg(F.sum("gold_sum").alias("gold_sum"))
+        common.write_batch(g.area_report(sums, n).select("area", "top_n"), out, batch_id)
 
     common.run_until_drained(
-        lambda: sums.writeStream.outputMode("complete")
+        lambda: per_vid.writeStream.outputMode("complete")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

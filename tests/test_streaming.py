@@ -90,3 +90,15 @@ def test_cell_stream_plan_equals_batch(spark, data_dir):
     caps = spark.read.parquet(f"{root}/family_caps.parquet")
     table, _ = c.apply_edits(edits, caps)
     assert got == Counter(tuple(r) for r in table.collect())
+
+
+def test_leaderboard_restarts_to_the_batch_report(spark, data_dir):
+    root = f"{data_dir}/odd"
+    landing, files = _split_into_landing(spark, f"{root}/gift_events.parquet", 3, "timestamp")
+    broadcasts = stream_gifts.static_broadcasts(spark, f"{root}/broadcasts.parquet")
+    base = tempfile.mkdtemp(prefix="board-")
+    _arrive(landing, files[:1])
+    stream_gifts.leaderboard(spark, landing, broadcasts, f"{base}/out", f"{base}/ck")
+    _arrive(landing, files[1:])
+    stream_gifts.leaderboard(spark, landing, broadcasts, f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
+    assert_same(stream_gifts.current_leaderboard(spark, f"{base}/out"), duck(root), gifts.TOP_STREAMERS_BY_AREA_SQL)
