@@ -119,3 +119,13 @@ def test_record_type_keeps_declaration_order(spark):
     assert records.schema_of(students.Student).fieldNames() == ["name", "age"]
     df = records.records_to_frame(spark, [students.Student("b", 20), students.Student(None, None)], students.Student)
     assert [tuple(r) for r in df.collect()] == [("b", 20), (None, None)]
+
+
+def test_cluster_settings_scale_with_input():
+    from brightwell.settings import cluster_settings
+
+    big = cluster_settings(100 * 2**40, 1000, 4)
+    small = cluster_settings(2**30, 2, 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
