@@ -61,8 +61,9 @@ RAW_LINES = [
     "",
     '{"uid":"1","vid":"4","type":"video_info","extra":{"k":[1,2]},"area":"a\\"b"}',
     '{"uid":"1"} trailing',
+    "{'uid':'1','vid':'2','type':'video_info'}",
 ]
-RAW_KINDS = ["video_info", "gift_record", "gift_record", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "video_info", "rejected"]
+RAW_KINDS = ["video_info", "gift_record", "gift_record", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "video_info", "rejected", "rejected"]
 
 
 def test_raw_lines_classified(spark):
