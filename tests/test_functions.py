@@ -62,8 +62,10 @@ RAW_LINES = [
     '{"uid":"1","vid":"4","type":"video_info","extra":{"k":[1,2]},"area":"a\\"b"}',
     '{"uid":"1"} trailing',
     "{'uid':'1','vid':'2','type':'video_info'}",
+    '{"uid":"1","vid":"2","type":"video_info"}}',
+    '{"uid":"1","vid":"2","type":"video_info"} {"uid":"3"}',
 ]
-RAW_KINDS = ["video_info", "gift_record", "gift_record", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "video_info", "rejected", "rejected"]
+RAW_KINDS = ["video_info", "gift_record", "gift_record", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "rejected", "video_info", "rejected", "rejected", "rejected", "rejected"]
 
 
 def test_raw_lines_classified(spark):
@@ -77,7 +79,7 @@ def test_raw_lines_classified(spark):
 
 def _python_fields(line: str):
     text = line.strip(" \t\r")
-    if not (text.startswith("{") and text.endswith("}")):
+    if not text.startswith("{"):
         return None
     try:
         obj = json.loads(text)
