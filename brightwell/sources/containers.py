@@ -80,33 +80,47 @@ def _container_dirs(spark: SparkSession, folder: str) -> list[str]:
     return [c for c in fs.children(spark, folder) if not c.startswith("_") and not c.startswith(".")]
 
 
+SEQUENCE_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+# Never split a container file: one input split (partition) per container.
+WHOLE_FILES = {"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)}
+
+
+def _records_by_container(spark: SparkSession, files: list[str], dirs: list[str]):
+    """An RDD of (dir, name, content) over the given container files.
+
+    The files are one comma-separated input, in the given order and never
+    split, so input split ``i`` (partition ``i``) is ``files[i]`` and its
+    records belong to ``dirs[i]``. One read serves every container.
+    """
+    sc = spark.sparkContext
+    if not files:
+        return sc.emptyRDD()
+    pairs = sc.newAPIHadoopFile(",".join(files), SEQUENCE_INPUT, TEXT, TEXT, conf=WHOLE_FILES)
+    if pairs.getNumPartitions() != len(files):
+        raise RuntimeError("container files were split or skipped; cannot tell their folders apart")
+    return pairs.mapPartitionsWithIndex(lambda i, kvs: ((dirs[i], k, v) for k, v in kvs))
+
+
 def scan_sequence_files(spark: SparkSession, folder: str, with_dir: bool = False) -> DataFrame:
     """All (name, content) records of the SequenceFiles below ``folder``.
 
     With ``with_dir`` the packed directory comes first, from the layout.
     """
     sc = spark.sparkContext
-    tokens = _container_dirs(spark, folder)
     if not with_dir:
         rdd = sc.sequenceFile(f"{folder}/*/part-*", TEXT, TEXT)
         return spark.createDataFrame(rdd, "name string, content string")
-    parts = [
-        sc.sequenceFile(f"{folder}/{t}/part-*", TEXT, TEXT).map(lambda kv, d=dir_from_token(t): (d, kv[0], kv[1]))
-        for t in tokens
-    ]
-    rdd = sc.union(parts) if parts else sc.emptyRDD()
+    tokens = _container_dirs(spark, folder)
+    files = [f"{folder}/{t}/part-00000" for t in tokens]
+    rdd = _records_by_container(spark, files, [dir_from_token(t) for t in tokens])
     return spark.createDataFrame(rdd, "dir string, name string, content string")
 
 
 def scan_map_files(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the MapFiles below ``folder`` with their 1-based key position."""
-    sc = spark.sparkContext
-    parts = [
-        sc.sequenceFile(f"{folder}/{t}/data", TEXT, TEXT).map(lambda kv, d=dir_from_token(t): (d, kv[0], kv[1]))
-        for t in _container_dirs(spark, folder)
-    ]
-    rdd = sc.union(parts) if parts else sc.emptyRDD()
+    tokens = _container_dirs(spark, folder)
+    files = [f"{folder}/{t}/data" for t in tokens]
+    rdd = _records_by_container(spark, files, [dir_from_token(t) for t in tokens])
     records = spark.createDataFrame(rdd, "dir string, name string, content string")
     in_dir = Window.partitionBy("dir").orderBy("name")
     return records.withColumn("pos", F.row_number().over(in_dir).cast("int"))
-
