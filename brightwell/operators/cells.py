@@ -314,6 +314,25 @@ def import_cells(lines: DataFrame, caps: DataFrame, ts: int) -> tuple[DataFrame,
     return cells, unknown
 
 
+def merge_cells(base: DataFrame | None, cells: DataFrame, caps: DataFrame) -> DataFrame:
+    """Put ``cells`` (one version each, declared families) into a table.
+
+    Into an empty table the cells are the new table as they are; into an
+    existing one they are puts after every earlier version, trimmed to each
+    family's cap.
+    """
+    if base is None:
+        return cells.select(*CELL_COLUMNS)
+    puts = cells.select(
+        *CELL_COLUMNS,
+        F.lit(PUT).alias("op"),
+        F.lit(0).cast("bigint").alias("batch_id"),
+        F.lit(0).cast("bigint").alias("seq"),
+    )
+    table, _ = apply_edits(puts, caps, base=base)
+    return table
+
+
 def key_sorted(cells: DataFrame) -> DataFrame:
     """Cells sorted by key within each partition, keeping the partitioning.
 

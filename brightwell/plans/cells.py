@@ -126,15 +126,7 @@ def cells_import_tsv(spark: SparkSession, root: str) -> DataFrame:
     caps = spark.read.parquet(workspace.table_path(root, "family_caps"))
     cells, quarantine = c.import_cells(lines, caps, _batch_ts())
     quarantine.write.parquet(workspace.new_dir(spark, "import_quarantine"))
-    table, _ = c.apply_edits(
-        cells.select(
-            *c.CELL_COLUMNS,
-            F.lit(c.PUT).alias("op"),
-            F.lit(0).cast("bigint").alias("batch_id"),
-            F.lit(0).cast("bigint").alias("seq"),
-        ),
-        caps,
-    )
+    table = c.merge_cells(None, cells, caps)
     return write_state(table, workspace.new_dir(spark, "cells")).select(*c.CELL_COLUMNS)
 
 

@@ -189,3 +189,12 @@ def test_bulk_load_files_hold_sorted_disjoint_key_ranges(spark, data_dir, tmp_pa
     ranges.sort()
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(out).count() == cells.count()
+
+
+def test_merge_imported_cells_into_existing_table(spark):
+    caps = spark.createDataFrame([("info", 2)], "family string, max_versions int")
+    base = spark.createDataFrame([("r", "info", "q", 1, "a"), ("r", "info", "q", 2, "b")], c.CELL_SCHEMA)
+    new = spark.createDataFrame([("r", "info", "q", 3, "c"), ("s", "info", "q", 3, "d")], c.CELL_SCHEMA)
+    merged = sorted(tuple(r) for r in c.merge_cells(base, new, caps).collect())
+    assert merged == [("r", "info", "q", 2, "b"), ("r", "info", "q", 3, "c"), ("s", "info", "q", 3, "d")]
+    assert sorted(tuple(r) for r in c.merge_cells(None, new, caps).collect()) == sorted(tuple(r) for r in new.collect())
