@@ -32,12 +32,6 @@ def distinct_per_group_via_vid(valid: DataFrame, broadcasts: DataFrame, value: s
     )
 
 
-def quantiles_per_group(pairs: DataFrame, group: str, value: str, probabilities: list[float], accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of ``value`` per group; rank error ~ 1/accuracy."""
-    q = F.percentile_approx(F.col(value), probabilities, accuracy)
-    return pairs.groupBy(group).agg(q.alias("_q"))
-
-
 def weighted_quantiles(
     counts: DataFrame, group: str, value: str, weight: str, probabilities: dict[str, float]
 ) -> DataFrame:

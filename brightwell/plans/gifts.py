@@ -194,16 +194,20 @@ SELECT vid, uid, area, status, start_time, end_time, watch_num, share_num FROM r
 """
 
 
-def raw_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Classify raw lines, write video, gift and quarantine tables in one pass.
+def ingest_raw_log(lines: DataFrame, out: str) -> DataFrame:
+    """Classify raw lines and write them once, partitioned by ``kind``.
 
-    Every line is written once, partitioned by ``kind``; the video table,
-    gift table and quarantine are the three partitions.
+    The video table, gift table and quarantine are the three partitions
+    (see :func:`raw_log_tables`). Returns every line with its kind.
     """
-    lines = spark.read.parquet(workspace.table_path(root, "raw_log_lines"))
-    out = workspace.new_dir(spark, "raw_log")
     raw.classified_lines(lines).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(out).select("value", "kind")
+    return lines.sparkSession.read.parquet(out)
+
+
+def raw_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Route raw lines to video, gift and quarantine tables in one pass."""
+    lines = spark.read.parquet(workspace.table_path(root, "raw_log_lines"))
+    return ingest_raw_log(lines, workspace.new_dir(spark, "raw_log")).select("value", "kind")
 
 
 def raw_log_tables(spark: SparkSession, ingested: str) -> dict[str, DataFrame]:
@@ -276,7 +280,7 @@ GIFT_QUARANTINE_SQL = f"SELECT uid, vid, good_id, gold, timestamp, type, recv_ts
 def _ingested_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     lines = spark.read.parquet(workspace.table_path(root, "raw_log_lines"))
     out = workspace.new_dir(spark, "raw_log")
-    raw.classified_lines(lines).write.partitionBy("kind").parquet(out)
+    ingest_raw_log(lines, out)
     return raw_log_tables(spark, out)
 
 

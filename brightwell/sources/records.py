@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import dataclasses
 import typing
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -63,6 +62,3 @@ def rows_by_name(df: DataFrame, record_type: type):
     names = [f.name for f in dataclasses.fields(record_type)]
     return df.rdd.map(lambda row: record_type(**{n: row[n] for n in names}))
 
-
-def values(records: Iterable, names: list[str]) -> list[tuple]:
-    return [tuple(getattr(r, n) for n in names) for r in records]
