@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brightwell import workspace
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -32,9 +34,14 @@ def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
     A range-partitioned sort orders the rows. ``monotonically_increasing_id``
     then holds (partition, index within partition); each partition's offset
     comes from a per-partition count, one row per partition, which is
-    broadcast. The sort's exchange is shared by both branches of the plan.
+    broadcast. The sorted, numbered rows are checkpointed to the shared
+    checkpoint folder first: range bounds come from a sample, so two
+    evaluations of the sort could cut partitions differently; reading one
+    reliable copy keeps offsets and numbers consistent, also after executor
+    loss.
     """
-    indexed = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    workspace.shared_root(df.sparkSession)
+    indexed = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = (
         indexed.groupBy(part.alias("_part"))

@@ -20,9 +20,11 @@ _CONF_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The session's shared work folder, set up once if the session has none."""
     root = spark.conf.get(_CONF_KEY, None)
+    sc = spark.sparkContext
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         # setCheckpointDir appends a random child folder; work beside it.
