@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from brightwell.sources import fs
 
 
+ATTEMPT = "attempt-"
+
+
 def served_from_cache(df: DataFrame) -> bool:
     """True when the physical plan of ``df`` reads an in-memory relation."""
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -33,22 +36,25 @@ def count_twice_cached(df: DataFrame) -> tuple[int, int, bool]:
 
 
 def reusable_checkpoint(df: DataFrame, folder: str) -> DataFrame:
-    """``df`` written once to ``folder`` and read from there.
+    """``df`` written once below ``folder`` and read from there.
 
-    If an earlier run already completed the write, the folder is reused and
-    ``df`` is not evaluated again. The write goes through a disk-only
-    persisted copy so a failed write does not re-read the source. ``folder``
-    should live on shared storage (see ``brightwell.workspace``).
+    If an earlier run already completed a write there, it is reused and
+    ``df`` is not evaluated again. Each attempt writes its own child folder
+    (an unfinished one is ignored, never removed). The write goes through a
+    disk-only persisted copy so a failed write does not re-read the source.
+    ``folder`` should live on shared storage (see ``brightwell.workspace``).
     """
     spark = df.sparkSession
-    if fs.completed(spark, folder):
-        return spark.read.parquet(folder)
+    done = fs.latest_completed(spark, folder, ATTEMPT)
+    if done is not None:
+        return spark.read.parquet(done)
+    path = f"{folder.rstrip('/')}/{fs.new_version_name(ATTEMPT)}"
     persisted = df.persist(StorageLevel.DISK_ONLY)
     try:
-        persisted.write.mode("overwrite").parquet(folder)
+        persisted.write.mode("errorifexists").parquet(path)
     finally:
         persisted.unpersist()
-    return spark.read.parquet(folder)
+    return spark.read.parquet(path)
 
 
 def count_with_side_total(df: DataFrame, value: Column, name: str = "side_total") -> tuple[int, int]:

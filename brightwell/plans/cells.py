@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brightwell import workspace
 from brightwell.operators import cells as c
-from brightwell.sources import catalog
+from brightwell.sources import catalog, fs
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -140,18 +140,35 @@ FROM f WHERE len(f) = 4 AND f[2] IN (SELECT family FROM family_caps) GROUP BY AL
 CELLS_IMPORT_TSV_SQL = f"SELECT row_key, family, qualifier, value FROM ({_IMPORT_FIELDS_SQL})"
 
 
-def cells_bulk_load(spark: SparkSession, root: str) -> DataFrame:
+def bulk_load(spark: SparkSession, lines: DataFrame, caps: DataFrame, folder: str, ts: int) -> DataFrame:
     """Parse import lines into key-range-partitioned, sorted cell files.
 
-    Running it again replaces the earlier output in the same folder.
+    Each run writes a new version below ``folder`` (quarantined lines go
+    beside it) and the newest finished version is the output, so a re-run
+    replaces the earlier output for every reader without deleting it.
     """
+    cells, quarantine = c.import_cells(lines, caps, ts)
+    version = fs.new_version_name(BULK_VERSION)
+    quarantine.write.parquet(f"{folder}/quarantine-{version}")
+    c.bulk_layout(cells).write.mode("errorifexists").parquet(f"{folder}/{version}")
+    return read_bulk(spark, folder)
+
+
+BULK_VERSION = "cells-"
+
+
+def read_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest finished bulk-load output below ``folder``."""
+    latest = fs.latest_completed(spark, folder, BULK_VERSION)
+    if latest is None:
+        raise FileNotFoundError(f"no finished bulk load below {folder}")
+    return spark.read.parquet(latest).select(*c.CELL_COLUMNS)
+
+
+def cells_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.parquet(workspace.table_path(root, "import_lines"))
     caps = spark.read.parquet(workspace.table_path(root, "family_caps"))
-    cells, quarantine = c.import_cells(lines, caps, _batch_ts())
-    out = workspace.new_dir(spark, "bulk_cells")
-    quarantine.write.parquet(workspace.new_dir(spark, "import_quarantine"))
-    c.bulk_layout(cells).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*c.CELL_COLUMNS)
+    return bulk_load(spark, lines, caps, workspace.new_dir(spark, "bulk_cells"), _batch_ts())
 
 
 CELLS_BULK_LOAD_SQL = CELLS_IMPORT_TSV_SQL

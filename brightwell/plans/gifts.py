@@ -34,10 +34,11 @@ def _logs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def ingest_gift_log(gifts: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the gift table and its quarantine in one pass over the log.
 
-    Rows are written once, partitioned by ``quality``; the gift table is the
-    ``valid`` partition and the quarantine the other. Returns both, read back.
+    Rows are written once, partitioned by ``quality``, to the new folder
+    ``out_dir``; the gift table is the ``valid`` partition and the
+    quarantine the other. Returns both, read back.
     """
-    g.staged_gifts(gifts).write.mode("overwrite").partitionBy("quality").parquet(out_dir)
+    g.staged_gifts(gifts).write.mode("errorifexists").partitionBy("quality").parquet(out_dir)
     staged = gifts.sparkSession.read.parquet(out_dir)
     return g.staged_valid(staged), g.staged_quarantine(staged)
 

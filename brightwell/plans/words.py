@@ -113,7 +113,7 @@ def count_words_from_checkpoint(spark: SparkSession, lines: DataFrame, checkpoin
     """
     saved = materialize.reusable_checkpoint(lines.select("value"), checkpoint)
     counts = w.word_count(saved, " ")
-    sinks.write_lines(pair_text(F.col("word"), F.col("count")), counts, output, mode="overwrite")
+    sinks.write_lines(pair_text(F.col("word"), F.col("count")), counts, output)
     line = F.col("line")
     cut = F.length(line) - F.locate(",", F.reverse(line)) + F.lit(1)
     return sinks.read_lines(spark, output).select(

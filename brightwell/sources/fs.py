@@ -6,6 +6,9 @@ on every store Spark reads (local disk, HDFS, object stores).
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +46,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def completed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` finished (its _SUCCESS marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def new_version_name(prefix: str) -> str:
+    """A child-folder name that sorts after every earlier one: time, then random."""
+    return f"{prefix}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def completed_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Children of ``folder`` named ``prefix...`` whose write finished, sorted."""
+    if not exists(spark, folder):
+        return []
+    return [c for c in children(spark, folder) if c.startswith(prefix) and completed(spark, f"{folder}/{c}")]
+
+
+def latest_completed(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """Path of the newest finished ``prefix...`` child of ``folder``, if any."""
+    done = completed_children(spark, folder, prefix)
+    return f"{folder.rstrip('/')}/{done[-1]}" if done else None

@@ -10,8 +10,9 @@ its row's ``delete_row`` edits, so each micro-batch:
 3. writes the new table state (``state/batch=<id>``): the previous state
    without those rows, plus their recomputed cells.
 
-All writes replace their own batch folder, so a replayed batch is
-idempotent. The newest state folder is the current table.
+A replayed batch writes new attempts with the same rows and readers take
+one finished attempt per batch, so replays are idempotent. The newest
+state batch is the current table.
 """
 
 from __future__ import annotations
@@ -36,9 +37,6 @@ EDIT_SCHEMA = T.StructType(
     ]
 )
 
-# The edit log as stored: the edits plus the micro-batch folder they came in.
-LOG_SCHEMA = T.StructType([*EDIT_SCHEMA.fields, T.StructField(common.BATCH, T.LongType())])
-
 
 def apply_stream(
     spark: SparkSession,
@@ -56,9 +54,9 @@ def apply_stream(
         common.write_batch(batch, log_dir, batch_id)
         _, bad = c.split_known_families(batch, caps)
         common.write_batch(bad.drop("cap"), quarantine_dir, batch_id)
-        log = session.read.schema(LOG_SCHEMA).parquet(log_dir)
-        log = log.where(F.col(common.BATCH) <= F.lit(batch_id)).drop(common.BATCH)
-        touched = session.read.parquet(common.batch_folder(log_dir, batch_id)).select("row_key").distinct()
+        log = common.read_batches(session, log_dir)
+        log = log.where(F.col(common.BATCH) <= F.lit(batch_id)).select(*EDIT_SCHEMA.fieldNames())
+        touched = batch.select("row_key").distinct()
         recomputed, _ = c.apply_edits(log.join(touched, "row_key", "left_semi"), caps)
         previous = _state_before(session, state_dir, batch_id)
         kept = previous.join(touched, "row_key", "left_anti") if previous is not None else None

@@ -1,9 +1,11 @@
 """Shared pieces of the streaming jobs.
 
-Output written from ``foreachBatch`` goes to ``<folder>/batch=<id>`` with
-overwrite, so a batch that is replayed after a crash replaces its own
-earlier, possibly partial, output: the sink is idempotent and the job is
-exactly-once together with the checkpointed source offsets.
+Output written from ``foreachBatch`` goes to a new attempt folder
+``<folder>/batch=<id>/attempt=<time-random>``. A batch replayed after a crash
+writes another attempt (a replay carries the same rows) and readers take
+the newest finished attempt of each batch, so every batch counts exactly
+once, together with the checkpointed source offsets, and nothing is ever
+deleted.
 """
 
 from __future__ import annotations
@@ -43,12 +45,28 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder}/{BATCH}={batch_id}"
 
 
+ATTEMPT = "attempt="
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows, replacing any earlier attempt of it."""
-    w = df.write.mode("overwrite")
+    """Write one micro-batch's rows as a new attempt of that batch."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(batch_folder(folder, batch_id))
+    w.parquet(f"{batch_folder(folder, batch_id)}/{fs.new_version_name(ATTEMPT)}")
+
+
+def finished_batches(spark: SparkSession, folder: str) -> list[str]:
+    """The newest finished attempt folder of every batch below ``folder``."""
+    if not fs.exists(spark, folder):
+        return []
+    paths = []
+    for child in fs.children(spark, folder):
+        if child.startswith(f"{BATCH}="):
+            latest = fs.latest_completed(spark, f"{folder}/{child}", ATTEMPT)
+            if latest is not None:
+                paths.append(latest)
+    return paths
 
 
 def run_until_drained(start: Callable[[], StreamingQuery]) -> None:
@@ -60,14 +78,12 @@ def run_until_drained(start: Callable[[], StreamingQuery]) -> None:
         raise error
 
 
-def read_batches(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """All batches written below ``folder``, or None if nothing was written."""
-    if not fs.exists(spark, folder) or not [c for c in fs.children(spark, folder) if c.startswith(f"{BATCH}=")]:
+def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All batches written below ``folder`` (column ``batch`` added), or None."""
+    paths = finished_batches(spark, folder)
+    if not paths:
         return None
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(folder)
+    return spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -129,3 +129,24 @@ def test_cluster_settings_scale_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_checkpoint_is_reused_after_a_restart(spark, tmp_path):
+    from brightwell.operators import materialize
+
+    folder = str(tmp_path / "ck")
+    first = spark.createDataFrame([("a",), ("b",)], "value string")
+    assert sorted(r.value for r in materialize.reusable_checkpoint(first, folder).collect()) == ["a", "b"]
+    other = spark.createDataFrame([("z",)], "value string")
+    assert sorted(r.value for r in materialize.reusable_checkpoint(other, folder).collect()) == ["a", "b"]
+
+
+def test_bulk_load_rerun_replaces_output(spark, tmp_path):
+    from brightwell.plans import cells as cell_plans
+
+    caps = spark.createDataFrame([("info", 3)], "family string, max_versions int")
+    lines = spark.createDataFrame([("r1\tinfo\tq\tv",), ("r2\tinfo\tq\tw",)], "value string")
+    folder = str(tmp_path / "bulk")
+    cell_plans.bulk_load(spark, lines, caps, folder, 1)
+    again = cell_plans.bulk_load(spark, lines.limit(1), caps, folder, 2)
+    assert [(r.row_key, r.ts) for r in again.collect()] == [("r1", 2)]
