@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL as multisets of rows."""
+"""Compare a Spark result with DuckDB expected-result SQL as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Gift-log jobs against their DuckDB reference SQL, plus hand-worked cases."""
+"""Gift-log jobs against their DuckDB expected-result SQL, plus hand-worked cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, job, sql, folder):
+def test_matches_expected_sql(spark, data_dir, job, sql, folder):
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck(root), sql)
 
