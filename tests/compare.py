@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -24,6 +25,12 @@ TABLES = [
 ]
 
 
+def folders() -> list[str]:
+    """Data folders to run on: sf0.01, plus the odd-rows copy when present."""
+    root = os.environ["TEST_DATA_DIR"]
+    return [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(root, f))]
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

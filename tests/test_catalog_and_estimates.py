@@ -7,7 +7,7 @@ import pytest
 from brightwell.plans import catalog as cat
 from brightwell.plans import gifts, words
 from brightwell.sources import catalog
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, folders
 
 CATALOG_CASES = [
     (cat.score_table_create, cat.SCORE_TABLE_SQL),
@@ -20,7 +20,7 @@ CATALOG_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CATALOG_CASES, ids=[c[0].__name__ for c in CATALOG_CASES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_catalog_jobs(spark, data_dir, job, sql, folder):
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck(root), sql)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brightwell.operators import cells as c
 from brightwell.plans import cells as plans
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, folders
 
 EDIT_SCHEMA = "row_key string, family string, qualifier string, ts bigint, value string, op string, batch_id bigint, seq bigint"
 
@@ -41,7 +41,7 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_apply_edits_matches_model(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     edits, caps = plans._tables(spark, root)
@@ -161,7 +161,7 @@ def test_create_and_drop_table(spark, data_dir):
     assert row.cells_before > 0 and row.exists_after is False
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_quarantines(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_same(plans.cells_quarantine(spark, root), duck(root), plans.CELLS_QUARANTINE_SQL)

@@ -9,6 +9,7 @@ import pytest
 
 from brightwell.plans import files
 from brightwell.sources import containers
+from tests.compare import folders
 
 
 def expected_records(root: str) -> list[tuple[str, str, str]]:
@@ -31,7 +32,7 @@ def java_split(text: str, delimiter: str) -> list[str]:
     return parts
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_scan_and_sequencefile_round_trip(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     want = Counter(expected_records(root))
@@ -40,7 +41,7 @@ def test_scan_and_sequencefile_round_trip(spark, data_dir, folder):
     assert Counter(tuple(r) for r in files.sequencefile_scan(spark, root).collect()) == Counter((n, c) for _, n, c in want)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_mapfile_round_trip_is_sorted(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     records = expected_records(root)
@@ -71,7 +72,7 @@ def test_mapfile_orders_by_bytes(spark):
     assert got == [("d", 1, "f1"), ("d", 2, "f10"), ("d", 3, "f2"), ("e", 1, "b c.txt")]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_word_count_packed(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     want = Counter(t for _, _, c in expected_records(root) for t in java_split(c, "\t"))

@@ -7,11 +7,14 @@ from collections import Counter
 
 import duckdb
 import pytest
+
+from tests.compare import folders
 from pyspark.sql import functions as F
 
 from brightwell.functions import pair_text, split_fields, utf16_length
 from brightwell.operators import raw_logs
 from brightwell.plans import gifts
+from tests.compare import folders
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -98,7 +101,7 @@ def _python_fields(line: str):
     return tuple(as_text(obj.get(k)) for k in ("uid", "vid", "area", "gold", "type"))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_raw_log_fields_match_python_json(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     lines = [r[0] for r in duckdb.connect().execute(f"SELECT value FROM read_parquet('{root}/raw_log_lines.parquet')").fetchall()]
@@ -107,7 +110,7 @@ def test_raw_log_fields_match_python_json(spark, data_dir, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_raw_log_ingest_kinds(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     lines = [r[0] for r in duckdb.connect().execute(f"SELECT value FROM read_parquet('{root}/raw_log_lines.parquet')").fetchall()]
@@ -131,7 +134,7 @@ def test_raw_log_ingest_kinds(spark, data_dir, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_routed_raw_records(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     lines = [r[0] for r in duckdb.connect().execute(f"SELECT value FROM read_parquet('{root}/raw_log_lines.parquet')").fetchall()]

@@ -7,7 +7,7 @@ import pytest
 from brightwell.operators import gifts as g
 from brightwell.plans import gifts as plans
 from brightwell.sources.logs import BROADCAST_SCHEMA, GIFT_SCHEMA
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, folders
 
 CASES = [
     (plans.gift_log_load, plans.GIFT_LOG_LOAD_SQL),
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_matches_expected_sql(spark, data_dir, job, sql, folder):
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck(root), sql)
@@ -111,7 +111,7 @@ def test_null_area_is_its_own_group(spark):
 
 
 def test_broadcast_upsert_is_idempotent_and_order_free(spark, data_dir, tmp_path):
-    root = f"{data_dir}/odd"
+    root = f"{data_dir}/{folders()[-1]}"
     _, log = plans._logs(spark, root)
     once = plans.upsert_broadcasts(spark, None, log, str(tmp_path / "v1"))
     twice = plans.upsert_broadcasts(spark, str(tmp_path / "v1"), log, str(tmp_path / "v2"))
@@ -125,7 +125,7 @@ def test_broadcast_upsert_is_idempotent_and_order_free(spark, data_dir, tmp_path
     assert first.count() > 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_quarantine_holds_the_rest(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_same(plans.gift_quarantine(spark, root), duck(root), plans.GIFT_QUARANTINE_SQL)

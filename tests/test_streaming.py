@@ -14,7 +14,7 @@ from brightwell.operators import cells as c
 from brightwell.plans import gifts, streams, words
 from brightwell.streaming import cells as stream_cells
 from brightwell.streaming import gifts as stream_gifts
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, folders
 from tests.test_cells import EDIT_SCHEMA_COLS, model
 
 CASES = [
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", folders())
 def test_stream_equals_batch(spark, data_dir, job, sql, folder):
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck(root), sql)
@@ -70,7 +70,7 @@ def test_ingest_restarts_without_loss_or_repeats(spark, data_dir):
 
 
 def test_cell_stream_any_arrival_order(spark, data_dir):
-    root = f"{data_dir}/odd"
+    root = f"{data_dir}/{folders()[-1]}"
     landing, files = _split_into_landing(spark, f"{root}/cell_edits.parquet", 5, "batch_id", shuffle=True)
     caps = spark.read.parquet(f"{root}/family_caps.parquet")
     base = tempfile.mkdtemp(prefix="cells-")
@@ -93,7 +93,7 @@ def test_cell_stream_plan_equals_batch(spark, data_dir):
 
 
 def test_leaderboard_restarts_to_the_batch_report(spark, data_dir):
-    root = f"{data_dir}/odd"
+    root = f"{data_dir}/{folders()[-1]}"
     landing, files = _split_into_landing(spark, f"{root}/gift_events.parquet", 3, "timestamp")
     broadcasts = stream_gifts.static_broadcasts(spark, f"{root}/broadcasts.parquet")
     base = tempfile.mkdtemp(prefix="board-")
