@@ -5,7 +5,7 @@ ranking, grouping, folds, side effects and text output. Each takes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brightwell import workspace
@@ -62,9 +62,14 @@ SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, id) AS pos, score, id
 
 
 def take_top_scores(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of the repeatable order, via a top-k sort."""
+    """The first ``n`` rows of the repeatable order, via a top-k sort.
+
+    The top-k sort keeps at most ``n`` rows per task; numbering those ``n``
+    rows in one window is then bounded by ``n``.
+    """
     top = _scores(spark, root).orderBy(*_score_order()).limit(n)
-    return with_position(top, _score_order()).select("pos", "id", "name", "sub", "score")
+    pos = F.row_number().over(Window.orderBy(*_score_order())).cast("bigint")
+    return top.select(pos.alias("pos"), "id", "name", "sub", "score")
 
 
 TAKE_TOP_SCORES_SQL = f"SELECT * FROM ({SCORES_SORTED_SQL}) WHERE pos <= 10"
