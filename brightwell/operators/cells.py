@@ -16,7 +16,9 @@ run on every cell in parallel:
 2. Within a run of consecutive puts to a cell, only the newest ``cap``
    distinct versions can survive, each with the value of its last put
    (trimmed versions never return). A run of deletes removes at most ``cap``
-   versions, so longer runs are cut to ``cap``.
+   versions, so longer runs are cut to ``cap``. Runs are found from
+   per-batch counts and ranked with a bounded window, so no task has to sort
+   a whole cell's history.
 3. What is left of a cell (short: bounded by its delete count) is replayed
    in order by a SQL higher-order ``aggregate`` inside the JVM.
 
@@ -93,11 +95,87 @@ def _after_last_row_delete(edits: DataFrame) -> DataFrame:
     )
 
 
-def _compressed(edits: DataFrame) -> DataFrame:
+def _max_cap(caps: DataFrame) -> int:
+    """The largest version cap of any family (caps are a few rows)."""
+    top = caps.agg(F.max("max_versions")).collect()[0][0]
+    return int(top or 0)
+
+
+# A cell as non-null grouping keys: the family of a cell edit is always a
+# declared one, and a null qualifier becomes ("", true), so plain equality
+# joins and windows treat it as its own cell.
+_CELL_KEYS = ["row_key", "family", "_qk", "_qn"]
+
+
+def _run_counts(edits: DataFrame) -> DataFrame:
+    """Each edit with ``_dels``/``_puts``: deletes/puts of its cell up to it.
+
+    No task sorts a whole cell: per (cell, batch) counts are aggregated
+    (partially, in every task), their running totals over a cell's batches
+    give each batch's offset, and a window inside each (cell, batch) adds
+    the in-batch part. The big side stays partitioned by (cell, batch)
+    through the window and the join.
+    """
+    e = edits.withColumn("_del", (F.col("op") == DELETE).cast("int")).withColumn(
+        "_qk", F.coalesce(F.col("qualifier"), F.lit(""))
+    ).withColumn("_qn", F.col("qualifier").isNull())
+    per_batch = e.groupBy(*_CELL_KEYS, "batch_id").agg(
+        F.sum("_del").alias("_bd"), F.count(F.lit(1)).alias("_bn")
+    )
+    before = Window.partitionBy(*_CELL_KEYS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_batch.select(
+        *_CELL_KEYS,
+        "batch_id",
+        F.coalesce(F.sum("_bd").over(before), F.lit(0)).alias("_d0"),
+        F.coalesce(F.sum(F.col("_bn") - F.col("_bd")).over(before), F.lit(0)).alias("_p0"),
+    )
+    within = Window.partitionBy(*_CELL_KEYS, "batch_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    counted = e.withColumn("_dw", F.sum("_del").over(within)).withColumn(
+        "_pw", F.sum(F.lit(1) - F.col("_del")).over(within)
+    )
+    return (
+        counted.join(offsets, [*_CELL_KEYS, "batch_id"], "inner")
+        .withColumn("_dels", F.col("_d0") + F.col("_dw"))
+        .withColumn("_puts", F.col("_p0") + F.col("_pw"))
+        .drop("_d0", "_p0", "_dw", "_pw")
+    )
+
+
+def _compressed_split(edits: DataFrame, max_cap: int) -> DataFrame:
+    """Per cell, the edits that can still matter, for logs with hot cells.
+
+    A put run is the puts between two deletes (same ``_dels``); only its
+    ``cap`` newest distinct ts can survive, each with its last value. A
+    delete run is the deletes between two puts (same ``_puts``); only its
+    first ``cap`` deletes can remove anything. One rank window over
+    (cell, kind, run) serves both, and its literal bound lets Spark keep
+    just the top ranks inside every task before the shuffle, so a hot cell
+    is reduced where its edits are.
+    """
+    runs = _run_counts(edits)
+    is_put = F.col("_del") == 0
+    run = F.when(is_put, F.col("_dels")).otherwise(F.col("_puts"))
+    # Puts rank by ts, newest first (equal ts share a rank); deletes by order.
+    key1 = F.when(is_put, -F.col("ts")).otherwise(F.col("batch_id"))
+    key2 = F.when(is_put, F.lit(0)).otherwise(F.col("seq"))
+    keyed = runs.withColumn("_run", run).withColumn("_k1", key1).withColumn("_k2", key2)
+    ranked = keyed.withColumn(
+        "_rank", F.dense_rank().over(Window.partitionBy(*_CELL_KEYS, "_del", "_run").orderBy("_k1", "_k2"))
+    ).where(F.col("_rank") <= F.lit(max_cap))
+    capped = ranked.where(F.col("_rank") <= F.col("cap"))
+    last_of_ts = Window.partitionBy(*_CELL_KEYS, "_del", "_run", "ts").orderBy(
+        F.col("batch_id").desc(), F.col("seq").desc()
+    )
+    kept = capped.withColumn("_last", F.row_number().over(last_of_ts)).where(~is_put | (F.col("_last") == 1))
+    return kept.select(*CELL, "cap", "batch_id", "seq", "op", "ts", "value")
+
+
+def _compressed_per_cell(edits: DataFrame) -> DataFrame:
     """Per cell, the edits that can still matter, as ordered events.
 
     All windows refine the per-cell partitioning, so the log is shuffled
-    once and only re-sorted between windows.
+    once and only re-sorted between windows. Each task sorts whole cells,
+    which suits logs without very hot cells.
     """
     by_order = ["batch_id", "seq"]
     is_delete = (F.col("op") == DELETE).cast("int")
@@ -140,12 +218,36 @@ def _replay(events: Column, cap: Column) -> Column:
     return F.aggregate(events, empty, step)
 
 
-def apply_edits(edits: DataFrame, caps: DataFrame, base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+# Above this many edits in one cell, the log is reduced without sorting any
+# cell whole in one task.
+HOT_CELL_EDITS = 2_000_000
+
+
+def _largest_cell(log: DataFrame) -> int:
+    """Cell edits in the busiest cell of a log, counted on the raw log.
+
+    Only the key columns are scanned and counts are partial aggregates;
+    the result bounds the edits any cell has left after row deletes.
+    """
+    cell_edits = log.where(F.col("op").isin(PUT, DELETE)).select(*CELL)
+    top = cell_edits.groupBy(*CELL).count().agg(F.max("count")).collect()[0][0]
+    return int(top or 0)
+
+
+def apply_edits(
+    edits: DataFrame,
+    caps: DataFrame,
+    base: DataFrame | None = None,
+    hot_cell_edits: int = HOT_CELL_EDITS,
+) -> tuple[DataFrame, DataFrame]:
     """Apply an edit log in ``(batch_id, seq)`` order; return (table, quarantine).
 
     ``base`` is an existing cell table (already within its caps); its versions
     act as puts made before every edit. Edits naming an undeclared family go
-    to the quarantine and have no effect.
+    to the quarantine and have no effect. When a cell holds more than
+    ``hot_cell_edits`` edits, the reduction splits cells across tasks (by
+    batch, with bounded per-run ranking); otherwise each cell is reduced by
+    one task after a single shuffle. Both give the same table.
     """
     log = edits.select("row_key", "family", "qualifier", "ts", "value", "op", "batch_id", "seq")
     if base is not None:
@@ -158,7 +260,11 @@ def apply_edits(edits: DataFrame, caps: DataFrame, base: DataFrame | None = None
         )
         log = prior.unionByName(log)
     known, quarantine = split_known_families(log, caps)
-    events = _compressed(_after_last_row_delete(known))
+    pending = _after_last_row_delete(known)
+    if _largest_cell(log) > hot_cell_edits:
+        events = _compressed_split(pending, _max_cap(caps))
+    else:
+        events = _compressed_per_cell(pending)
     ordered = F.sort_array(
         F.collect_list(F.struct("batch_id", "seq", "op", "ts", "value"))
     )

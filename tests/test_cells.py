@@ -41,13 +41,14 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+@pytest.mark.parametrize("hot_cell_edits", [c.HOT_CELL_EDITS, 0], ids=["per_cell", "split"])
 @pytest.mark.parametrize("folder", folders())
-def test_apply_edits_matches_model(spark, data_dir, folder):
+def test_apply_edits_matches_model(spark, data_dir, folder, hot_cell_edits):
     root = f"{data_dir}/{folder}"
     edits, caps = plans._tables(spark, root)
     cap_map = {r.family: r.max_versions for r in caps.collect()}
     want = model([tuple(r) for r in edits.select(*EDIT_SCHEMA_COLS).collect()], cap_map)
-    table, quarantine = c.apply_edits(edits, caps)
+    table, quarantine = c.apply_edits(edits, caps, hot_cell_edits=hot_cell_edits)
     assert _rows(table.select(*c.CELL_COLUMNS)) == want
     assert quarantine.where(F.col("family").isin(*cap_map)).count() == 0
 
@@ -65,8 +66,8 @@ _edit = st.tuples(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(_edit, max_size=30))
-def test_random_edit_sequences(spark, raw):
+@given(st.lists(_edit, max_size=30), st.sampled_from([c.HOT_CELL_EDITS, 0]))
+def test_random_edit_sequences(spark, raw, hot_cell_edits):
     edits = []
     for i, (rk, fam, q, ts, v, op) in enumerate(raw):
         if op == "delete_row":
@@ -76,7 +77,7 @@ def test_random_edit_sequences(spark, raw):
     caps_rows = [("info", 3), ("level", 2)]
     df = spark.createDataFrame(edits, EDIT_SCHEMA)
     caps = spark.createDataFrame(caps_rows, "family string, max_versions int")
-    table, _ = c.apply_edits(df, caps)
+    table, _ = c.apply_edits(df, caps, hot_cell_edits=hot_cell_edits)
     assert _rows(table) == model(edits, dict(caps_rows))
 
 
