@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from brightwell.operators import cells as c
@@ -102,3 +103,21 @@ def test_leaderboard_restarts_to_the_batch_report(spark, data_dir):
     _arrive(landing, files[1:])
     stream_gifts.leaderboard(spark, landing, broadcasts, f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
     assert_same(stream_gifts.current_leaderboard(spark, f"{base}/out"), duck(root), gifts.TOP_STREAMERS_BY_AREA_SQL)
+
+
+def test_windows_over_arrival_ordered_batches(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    staging = os.path.join(tempfile.mkdtemp(prefix="arrivals-src-"), "parts")
+    # Cut the log into four arrival slices by receive time, as a collector
+    # would deliver it, and feed them one micro-batch at a time.
+    gifts_df = spark.read.parquet(f"{root}/gift_events.parquet")
+    ordered = gifts_df.withColumn("_slice", F.ntile(4).over(Window.orderBy("recv_ts")))
+    ordered.write.partitionBy("_slice").parquet(staging)
+    landing = tempfile.mkdtemp(prefix="arrivals-")
+    base = tempfile.mkdtemp(prefix="windows-")
+    out, quarantine, checkpoint = f"{base}/out", f"{base}/q", f"{base}/ck"
+    for part in range(1, 5):
+        folder = os.path.join(staging, f"_slice={part}")
+        _arrive(landing, [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".parquet")])
+        stream_gifts.gold_windows(spark, landing, out, quarantine, checkpoint, max_files_per_trigger=1)
+    assert_same(stream_gifts.all_windows(spark, out, checkpoint), duck(root), streams.STREAM_BROADCAST_GOLD_WINDOWS_SQL)
