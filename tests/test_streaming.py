@@ -34,10 +34,11 @@ def test_stream_equals_batch(spark, data_dir, job, sql, folder):
     assert_same(job(spark, root), duck(root), sql)
 
 
-def _split_into_landing(spark, source: str, parts: int, key: str, shuffle: bool = False) -> tuple[str, list[str]]:
+def _split_into_landing(spark, source: str, parts: int, key, shuffle: bool = False) -> tuple[str, list[str]]:
     """Write a table as several files, one per key bucket, in a landing folder."""
     staging = os.path.join(tempfile.mkdtemp(prefix="landing-src-"), "parts")
-    df = spark.read.parquet(source).withColumn("_part", F.abs(F.hash(key)) % parts)
+    bucket = F.abs(F.hash(key)) if isinstance(key, str) else key
+    df = spark.read.parquet(source).withColumn("_part", bucket % parts)
     df.write.partitionBy("_part").parquet(staging)
     order = list(range(parts))
     if shuffle:
@@ -121,3 +122,17 @@ def test_windows_over_arrival_ordered_batches(spark, data_dir):
         _arrive(landing, [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".parquet")])
         stream_gifts.gold_windows(spark, landing, out, quarantine, checkpoint, max_files_per_trigger=1)
     assert_same(stream_gifts.all_windows(spark, out, checkpoint), duck(root), streams.STREAM_BROADCAST_GOLD_WINDOWS_SQL)
+
+
+def test_dedup_across_batches_and_restarts(spark, data_dir):
+    root = f"{data_dir}/{folders()[-1]}"
+    # Split by row position, so exact repeats land in different batches.
+    landing, files = _split_into_landing(spark, f"{root}/gift_events.parquet", 4, F.monotonically_increasing_id())
+    base = tempfile.mkdtemp(prefix="dedup-")
+    out, checkpoint = f"{base}/out", f"{base}/ck"
+    _arrive(landing, files[:2])
+    stream_gifts.ingest(spark, landing, out, checkpoint, dedup=True, max_files_per_trigger=1)
+    _arrive(landing, files[2:])
+    stream_gifts.ingest(spark, landing, out, checkpoint, dedup=True, max_files_per_trigger=1)
+    table, _ = stream_gifts.ingested_tables(spark, out)
+    assert_same(table, duck(root), streams.STREAM_GIFT_DEDUP_SQL)
