@@ -136,3 +136,16 @@ def test_dedup_across_batches_and_restarts(spark, data_dir):
     stream_gifts.ingest(spark, landing, out, checkpoint, dedup=True, max_files_per_trigger=1)
     table, _ = stream_gifts.ingested_tables(spark, out)
     assert_same(table, duck(root), streams.STREAM_GIFT_DEDUP_SQL)
+
+
+def test_word_counts_across_batches_and_restarts(spark, data_dir):
+    from brightwell.streaming import words as stream_words
+
+    root = f"{data_dir}/{folders()[-1]}"
+    landing, files = _split_into_landing(spark, f"{root}/word_lines.parquet", 3, F.monotonically_increasing_id())
+    base = tempfile.mkdtemp(prefix="words-")
+    _arrive(landing, files[:1])
+    stream_words.word_counts(spark, landing, f"{base}/out", f"{base}/ck")
+    _arrive(landing, files[1:])
+    stream_words.word_counts(spark, landing, f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
+    assert_same(stream_words.current_counts(spark, f"{base}/out"), duck(root), words.WORD_COUNT_SPACE_SQL)
