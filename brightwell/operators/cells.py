@@ -7,7 +7,8 @@ keeps (``family_caps``: ``family, max_versions``). Row keys compare as bytes,
 which is Spark's default string order (``'u10' < 'u9'``).
 
 Mutations arrive as an edit log (``op`` is ``put``, ``delete`` or
-``delete_row``, ordered by ``(batch_id, seq)``). Applying edits one at a time
+``delete_row``, ordered by ``(batch_id, seq)``; copies of an edit, equal in
+``(batch_id, seq)``, take effect once). Applying edits one at a time
 is sequential, so the job reduces the log first with set operations that
 run on every cell in parallel:
 
@@ -119,7 +120,8 @@ def _run_counts(edits: DataFrame) -> DataFrame:
     e = edits.withColumn("_del", (F.col("op") == DELETE).cast("int")).withColumn(
         "_qk", F.coalesce(F.col("qualifier"), F.lit(""))
     ).withColumn("_qn", F.col("qualifier").isNull())
-    per_batch = e.groupBy(*_CELL_KEYS, "batch_id").agg(
+    edits_once = e.select(*_CELL_KEYS, "batch_id", "seq", "_del").dropDuplicates([*_CELL_KEYS, "batch_id", "seq"])
+    per_batch = edits_once.groupBy(*_CELL_KEYS, "batch_id").agg(
         F.sum("_del").alias("_bd"), F.count(F.lit(1)).alias("_bn")
     )
     before = Window.partitionBy(*_CELL_KEYS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -130,7 +132,10 @@ def _run_counts(edits: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("_bn") - F.col("_bd")).over(before), F.lit(0)).alias("_p0"),
     )
     within = Window.partitionBy(*_CELL_KEYS, "batch_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    counted = e.withColumn("_dw", F.sum("_del").over(within)).withColumn(
+    # Copies of one edit (same cell, batch and seq) take effect once.
+    copy = Window.partitionBy(*_CELL_KEYS, "batch_id", "seq").orderBy("seq")
+    single = e.withColumn("_copy", F.row_number().over(copy)).where(F.col("_copy") == 1).drop("_copy")
+    counted = single.withColumn("_dw", F.sum("_del").over(within)).withColumn(
         "_pw", F.sum(F.lit(1) - F.col("_del")).over(within)
     )
     return (
@@ -180,7 +185,10 @@ def _compressed_per_cell(edits: DataFrame) -> DataFrame:
     by_order = ["batch_id", "seq"]
     is_delete = (F.col("op") == DELETE).cast("int")
     w_cell = Window.partitionBy(*CELL).orderBy(*by_order).rowsBetween(Window.unboundedPreceding, 0)
-    runs = edits.withColumn("_del", is_delete).withColumn("_dels", F.sum("_del").over(w_cell)).withColumn(
+    # Copies of one edit (same cell, batch and seq) take effect once.
+    copy = Window.partitionBy(*CELL, *by_order).orderBy(*by_order)
+    single = edits.withColumn("_copy", F.row_number().over(copy)).where(F.col("_copy") == 1).drop("_copy")
+    runs = single.withColumn("_del", is_delete).withColumn("_dels", F.sum("_del").over(w_cell)).withColumn(
         "_puts", F.sum(F.lit(1) - F.col("_del")).over(w_cell)
     )
     # Puts of one run (same count of earlier deletes): the last put of each
@@ -252,11 +260,12 @@ def apply_edits(
     log = edits.select("row_key", "family", "qualifier", "ts", "value", "op", "batch_id", "seq")
     if base is not None:
         min_long = -(1 << 63)
+        # Versions of a cell differ in ts, which keeps them distinct edits.
         prior = base.select(
             *CELL_COLUMNS,
             F.lit(PUT).alias("op"),
             F.lit(min_long).cast("bigint").alias("batch_id"),
-            F.lit(0).cast("bigint").alias("seq"),
+            F.col("ts").cast("bigint").alias("seq"),
         )
         log = prior.unionByName(log)
     known, quarantine = split_known_families(log, caps)

@@ -19,7 +19,8 @@ EDIT_SCHEMA = "row_key string, family string, qualifier string, ts bigint, value
 def model(edits, caps):
     """Apply edits one at a time in (batch_id, seq) order; return cell rows."""
     table: dict[tuple, dict[int, str]] = {}
-    for row_key, family, qualifier, ts, value, op, _b, _s in sorted(edits, key=lambda e: (e[6], e[7])):
+    once = {(e[6], e[7]): e for e in edits}
+    for row_key, family, qualifier, ts, value, op, _b, _s in sorted(once.values(), key=lambda e: (e[6], e[7])):
         if op == "delete_row":
             for cell in [k for k in table if k[0] == row_key]:
                 del table[cell]
@@ -74,6 +75,8 @@ def test_random_edit_sequences(spark, raw, hot_cell_edits):
             edits.append((rk, None, None, ts, None, op, i // 7, i))
         else:
             edits.append((rk, fam, q, ts, v if op == "put" else None, op, i // 7, i))
+    # Deliver every third edit twice: copies share (batch_id, seq).
+    edits += edits[::3]
     caps_rows = [("info", 3), ("level", 2)]
     df = spark.createDataFrame(edits, EDIT_SCHEMA)
     caps = spark.createDataFrame(caps_rows, "family string, max_versions int")
