@@ -120,8 +120,7 @@ def _run_counts(edits: DataFrame) -> DataFrame:
     e = edits.withColumn("_del", (F.col("op") == DELETE).cast("int")).withColumn(
         "_qk", F.coalesce(F.col("qualifier"), F.lit(""))
     ).withColumn("_qn", F.col("qualifier").isNull())
-    edits_once = e.select(*_CELL_KEYS, "batch_id", "seq", "_del").dropDuplicates([*_CELL_KEYS, "batch_id", "seq"])
-    per_batch = edits_once.groupBy(*_CELL_KEYS, "batch_id").agg(
+    per_batch = e.groupBy(*_CELL_KEYS, "batch_id").agg(
         F.sum("_del").alias("_bd"), F.count(F.lit(1)).alias("_bn")
     )
     before = Window.partitionBy(*_CELL_KEYS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -132,10 +131,7 @@ def _run_counts(edits: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("_bn") - F.col("_bd")).over(before), F.lit(0)).alias("_p0"),
     )
     within = Window.partitionBy(*_CELL_KEYS, "batch_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    # Copies of one edit (same cell, batch and seq) take effect once.
-    copy = Window.partitionBy(*_CELL_KEYS, "batch_id", "seq").orderBy("seq")
-    single = e.withColumn("_copy", F.row_number().over(copy)).where(F.col("_copy") == 1).drop("_copy")
-    counted = single.withColumn("_dw", F.sum("_del").over(within)).withColumn(
+    counted = e.withColumn("_dw", F.sum("_del").over(within)).withColumn(
         "_pw", F.sum(F.lit(1) - F.col("_del")).over(within)
     )
     return (
@@ -185,10 +181,7 @@ def _compressed_per_cell(edits: DataFrame) -> DataFrame:
     by_order = ["batch_id", "seq"]
     is_delete = (F.col("op") == DELETE).cast("int")
     w_cell = Window.partitionBy(*CELL).orderBy(*by_order).rowsBetween(Window.unboundedPreceding, 0)
-    # Copies of one edit (same cell, batch and seq) take effect once.
-    copy = Window.partitionBy(*CELL, *by_order).orderBy(*by_order)
-    single = edits.withColumn("_copy", F.row_number().over(copy)).where(F.col("_copy") == 1).drop("_copy")
-    runs = single.withColumn("_del", is_delete).withColumn("_dels", F.sum("_del").over(w_cell)).withColumn(
+    runs = edits.withColumn("_del", is_delete).withColumn("_dels", F.sum("_del").over(w_cell)).withColumn(
         "_puts", F.sum(F.lit(1) - F.col("_del")).over(w_cell)
     )
     # Puts of one run (same count of earlier deletes): the last put of each
@@ -197,12 +190,13 @@ def _compressed_per_cell(edits: DataFrame) -> DataFrame:
         F.col("batch_id").desc(), F.col("seq").desc()
     )
     ts_rank = Window.partitionBy(*CELL, "_dels", "_del").orderBy(F.col("ts").desc())
-    # Deletes of one run (same count of earlier puts), in order.
+    # Deletes of one run (same count of earlier puts), in order; copies of
+    # a delete share a rank.
     nth_delete = Window.partitionBy(*CELL, "_puts", "_del").orderBy(*by_order)
     ranked = (
         runs.withColumn("_last", F.row_number().over(last_of_ts))
         .withColumn("_rank", F.dense_rank().over(ts_rank))
-        .withColumn("_nth", F.row_number().over(nth_delete))
+        .withColumn("_nth", F.dense_rank().over(nth_delete))
     )
     keep_put = (F.col("_del") == 0) & (F.col("_last") == 1) & (F.col("_rank") <= F.col("cap"))
     keep_delete = (F.col("_del") == 1) & (F.col("_nth") <= F.col("cap"))
@@ -274,9 +268,8 @@ def apply_edits(
         events = _compressed_split(pending, _max_cap(caps))
     else:
         events = _compressed_per_cell(pending)
-    ordered = F.sort_array(
-        F.collect_list(F.struct("batch_id", "seq", "op", "ts", "value"))
-    )
+    # A set: copies of an edit (equal in batch_id and seq) collapse to one.
+    ordered = F.sort_array(F.collect_set(F.struct("batch_id", "seq", "op", "ts", "value")))
     folded = events.groupBy(*CELL).agg(ordered.alias("_events"), F.first("cap").alias("_cap"))
     table = folded.select(*CELL, F.explode(_replay(F.col("_events"), F.col("_cap"))).alias("_v")).select(
         *CELL, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value")
