@@ -17,9 +17,10 @@ run on every cell in parallel:
 2. Within a run of consecutive puts to a cell, only the newest ``cap``
    distinct versions can survive, each with the value of its last put
    (trimmed versions never return). A run of deletes removes at most ``cap``
-   versions, so longer runs are cut to ``cap``. Runs are found from
-   per-batch counts and ranked with a bounded window, so no task has to sort
-   a whole cell's history.
+   versions, so longer runs are cut to ``cap``. Usually one shuffle by cell
+   and a few windows do this; when a cell holds millions of edits, runs are
+   found from per-batch counts and ranked with a bounded window instead, so
+   no task has to sort that cell's whole history.
 3. What is left of a cell (short: bounded by its delete count) is replayed
    in order by a SQL higher-order ``aggregate`` inside the JVM.
 
@@ -289,8 +290,11 @@ def retain_versions(puts: DataFrame, caps: DataFrame) -> DataFrame:
         F.max(F.struct("batch_id", "seq", "value")).alias("_last"), F.first("cap").alias("cap")
     )
     newest = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
+    # The literal bound lets Spark keep the top versions inside every task
+    # before the shuffle; the family's own cap then applies.
     return (
         per_version.withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") <= F.lit(_max_cap(caps)))
         .where(F.col("_rank") <= F.col("cap"))
         .select(*CELL, "ts", F.col("_last.value").alias("value"))
     )
@@ -346,7 +350,8 @@ def get_versions(table: DataFrame, caps: DataFrame, family: str, qualifier: str,
     newest = Window.partitionBy("row_key").orderBy(F.col("ts").desc())
     return (
         col.withColumn("version", F.row_number().over(newest))
-        .where(F.col("version") <= F.least(F.lit(n), F.col("cap")))
+        .where(F.col("version") <= F.lit(n))
+        .where(F.col("version") <= F.col("cap"))
         .select("row_key", F.col("version").cast("int").alias("version"), "ts", "value")
     )
 
