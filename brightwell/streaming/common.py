@@ -87,9 +87,19 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The rows of the newest batch below ``folder`` (a complete snapshot)."""
-    all_batches = read_batches(spark, folder)
-    if all_batches is None:
+    """The rows of the newest finished batch below ``folder`` (a snapshot).
+
+    Batch folders are visited from the highest id down and only the first
+    finished one is read, so the cost does not grow with the stream's age.
+    """
+    if not fs.exists(spark, folder):
         return None
-    newest = all_batches.agg(F.max(BATCH)).scalar()
-    return all_batches.where(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+    prefix = f"{BATCH}="
+    ids = sorted(
+        (int(c[len(prefix):]) for c in fs.children(spark, folder) if c.startswith(prefix)), reverse=True
+    )
+    for batch_id in ids:
+        latest = fs.latest_completed(spark, batch_folder(folder, batch_id), ATTEMPT)
+        if latest is not None:
+            return spark.read.parquet(latest)
+    return None
