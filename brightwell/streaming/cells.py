@@ -69,14 +69,8 @@ def apply_stream(
 
 
 def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    states = common.read_batches(spark, state_dir)
-    if states is None:
-        return None
-    earlier = states.where(F.col(common.BATCH) < F.lit(batch_id))
-    newest = earlier.agg(F.max(common.BATCH)).collect()[0][0]
-    if newest is None:
-        return None
-    return earlier.where(F.col(common.BATCH) == F.lit(newest)).select(*c.CELL_COLUMNS)
+    state = common.latest_batch(spark, state_dir, before=batch_id)
+    return None if state is None else state.select(*c.CELL_COLUMNS)
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame:

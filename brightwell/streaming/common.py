@@ -86,11 +86,12 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
 
 
-def latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
+def latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
     """The rows of the newest finished batch below ``folder`` (a snapshot).
 
-    Batch folders are visited from the highest id down and only the first
-    finished one is read, so the cost does not grow with the stream's age.
+    With ``before``, only batches with a smaller id count. Batch folders are
+    visited from the highest id down and only the first finished one is
+    read, so the cost does not grow with the stream's age.
     """
     if not fs.exists(spark, folder):
         return None
@@ -99,6 +100,8 @@ def latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
         (int(c[len(prefix):]) for c in fs.children(spark, folder) if c.startswith(prefix)), reverse=True
     )
     for batch_id in ids:
+        if before is not None and batch_id >= before:
+            continue
         latest = fs.latest_completed(spark, batch_folder(folder, batch_id), ATTEMPT)
         if latest is not None:
             return spark.read.parquet(latest)
