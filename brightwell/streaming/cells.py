@@ -54,7 +54,9 @@ def apply_stream(
         common.write_batch(batch, log_dir, batch_id)
         _, bad = c.split_known_families(batch, caps)
         common.write_batch(bad.drop("cap"), quarantine_dir, batch_id)
-        log = common.read_batches(session, log_dir)
+        # Every finished attempt of every batch: a replayed batch repeats its
+        # edits, and copies of an edit (same batch_id and seq) apply once.
+        log = session.read.parquet(log_dir)
         log = log.where(F.col(common.BATCH) <= F.lit(batch_id)).select(*EDIT_SCHEMA.fieldNames())
         touched = batch.select("row_key").distinct()
         recomputed, _ = c.apply_edits(log.join(touched, "row_key", "left_semi"), caps)
