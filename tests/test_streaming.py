@@ -149,3 +149,42 @@ def test_word_counts_across_batches_and_restarts(spark, data_dir):
     _arrive(landing, files[1:])
     stream_words.word_counts(spark, landing, f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
     assert_same(stream_words.current_counts(spark, f"{base}/out"), duck(root), words.WORD_COUNT_SPACE_SQL)
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    # Simulate a crash after the sink wrote a batch but before the batch was
+    # committed: the restart must replay that batch.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_count_once(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    landing, files = _split_into_landing(spark, f"{root}/gift_events.parquet", 2, "uid")
+    _arrive(landing, files)
+    base = tempfile.mkdtemp(prefix="replay-")
+    out, checkpoint = f"{base}/out", f"{base}/ck"
+    stream_gifts.ingest(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    _forget_last_commit(checkpoint)
+    stream_gifts.ingest(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    attempts = [a for b in os.listdir(out) for a in os.listdir(os.path.join(out, b)) if a.startswith("attempt=")]
+    assert len(attempts) > len(os.listdir(out))
+    table, _ = stream_gifts.ingested_tables(spark, out)
+    assert_same(table, duck(root), gifts.GIFT_LOG_LOAD_SQL)
+
+
+def test_replayed_cell_batches_apply_once(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    landing, files = _split_into_landing(spark, f"{root}/cell_edits.parquet", 2, "batch_id")
+    _arrive(landing, files)
+    caps = spark.read.parquet(f"{root}/family_caps.parquet")
+    base = tempfile.mkdtemp(prefix="cell-replay-")
+    stream_cells.apply_stream(spark, landing, caps, f"{base}/t", f"{base}/ck", max_files_per_trigger=1)
+    _forget_last_commit(f"{base}/ck")
+    stream_cells.apply_stream(spark, landing, caps, f"{base}/t", f"{base}/ck", max_files_per_trigger=1)
+    got = Counter(tuple(r) for r in stream_cells.current_table(spark, f"{base}/t").collect())
+    edits = [tuple(r) for r in spark.read.parquet(f"{root}/cell_edits.parquet").select(*EDIT_SCHEMA_COLS).collect()]
+    assert got == model(edits, {r.family: r.max_versions for r in caps.collect()})
