@@ -25,10 +25,14 @@ def create_score_table(spark: SparkSession, name: str) -> None:
 
 
 def score_table_create(spark: SparkSession, root: str) -> DataFrame:
+    """Create the text table, fill it, and run the creation again.
+
+    The second creation is a no-op that keeps the rows already written.
+    """
     name = workspace.unique_name("student_score")
     create_score_table(spark, name)
-    create_score_table(spark, name)
     catalog.insert_into(_scores(spark, root), name)
+    create_score_table(spark, name)
     return spark.table(name)
 
 
