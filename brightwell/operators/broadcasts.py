@@ -33,7 +33,7 @@ def typed_broadcasts(log: DataFrame) -> DataFrame:
         "status",
         digits_to_long(F.col("start_time").cast("string")).alias("start_time"),
         digits_to_long(F.col("end_time").cast("string")).alias("end_time"),
-        F.col("watch_num").cast("bigint").alias("watch_num"),
+        F.col("watch_num").try_cast("bigint").alias("watch_num"),
         digits_to_long(F.col("share_num").cast("string")).alias("share_num"),
     )
 

@@ -52,12 +52,22 @@ def typed_gifts(gifts: DataFrame) -> DataFrame:
         "vid",
         "good_id",
         "gold",
-        F.timestamp_seconds(F.col("timestamp").cast("bigint")).alias("event_time"),
+        F.timestamp_seconds(_epoch_seconds()).alias("event_time"),
         "type",
-        "recv_ts",
+        _recv_ts(),
     )
 
 
+def _epoch_seconds() -> Column:
+    """The log's ``timestamp`` as BIGINT seconds (text input is parsed)."""
+    return F.col("timestamp").try_cast("bigint")
+
+
+def _recv_ts() -> Column:
+    """The collector's receive time as TIMESTAMP (text input is parsed)."""
+    return F.col("recv_ts").try_cast("timestamp").alias("recv_ts")
+
+
 def staged_gifts(gifts: DataFrame) -> DataFrame:
     """Every gift with a ``quality`` flag, ready for one partitioned write.
 
@@ -73,10 +83,10 @@ def staged_gifts(gifts: DataFrame) -> DataFrame:
         "good_id",
         parsed.alias("gold"),
         F.when(parsed.isNull(), F.col("gold")).alias("gold_text"),
-        F.col("timestamp").cast("bigint").alias("timestamp"),
-        F.timestamp_seconds(F.col("timestamp").cast("bigint")).alias("event_time"),
+        _epoch_seconds().alias("timestamp"),
+        F.timestamp_seconds(_epoch_seconds()).alias("event_time"),
         "type",
-        "recv_ts",
+        _recv_ts(),
         F.when(parsed.isNull(), F.lit(QUARANTINE)).otherwise(F.lit(VALID)).alias("quality"),
     )
 
@@ -156,7 +166,7 @@ def area_report(streamer_gold: DataFrame, n: int = 4, group_keys: tuple[str, ...
 
 def utc_day(epoch_seconds: Column) -> Column:
     """The UTC calendar date of epoch seconds, independent of session time zone."""
-    return F.date_from_unix_date(F.floor(epoch_seconds.cast("bigint") / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(epoch_seconds.try_cast("bigint") / F.lit(86400)).cast("int"))
 
 
 def top_streamers_by_area(valid: DataFrame, broadcasts: DataFrame, n: int = 4) -> DataFrame:

@@ -129,3 +129,21 @@ def test_broadcast_upsert_is_idempotent_and_order_free(spark, data_dir, tmp_path
 def test_quarantine_holds_the_rest(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_same(plans.gift_quarantine(spark, root), duck(root), plans.GIFT_QUARANTINE_SQL)
+
+
+def test_report_from_json_logs_with_text_schemas(spark, data_dir, tmp_path):
+    from brightwell.sources.logs import read_broadcasts, read_gifts
+
+    root = f"{data_dir}/sf0.01"
+    gifts_pq, broadcasts_pq = plans._logs(spark, root)
+    # The same logs as JSON lines, read back with every field declared as text.
+    gifts_pq.write.json(str(tmp_path / "gifts"))
+    broadcasts_pq.write.json(str(tmp_path / "videos"))
+    gifts_js = read_gifts(spark, str(tmp_path / "gifts"), fmt="json")
+    videos_js = read_broadcasts(spark, str(tmp_path / "videos"), fmt="json")
+    assert all(f.dataType.simpleString() == "string" for f in gifts_js.schema.fields)
+    from_json = g.top_streamers_by_area(g.valid_gifts(gifts_js), videos_js)
+    assert_same(from_json, duck(root), plans.TOP_STREAMERS_BY_AREA_SQL)
+    typed = g.staged_valid(g.staged_gifts(gifts_js))
+    assert dict(typed.dtypes)["recv_ts"] == "timestamp" and dict(typed.dtypes)["event_time"] == "timestamp"
+    assert typed.count() == g.valid_gifts(gifts_pq).count()
