@@ -268,6 +268,12 @@ def approx_heavy_broadcasts(spark: SparkSession, root: str, min_share: float = 0
     return sketches.heavy_keys(gifts.select("vid"), "vid", min_share)
 
 
+APPROX_HEAVY_BROADCASTS_SQL = """
+SELECT vid FROM gift_events WHERE vid IS NOT NULL GROUP BY vid
+HAVING count(*) >= 0.0075 * (SELECT count(*) FROM gift_events WHERE vid IS NOT NULL)
+"""
+
+
 def gift_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Gifts the ingest rejected for invalid gold, with their original values."""
     gifts, _ = _logs(spark, root)

@@ -150,6 +150,11 @@ def approx_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return top.select("word", F.col("count").alias("est_count"))
 
 
+APPROX_TOP_WORDS_SQL = f"""
+SELECT word, count AS est_count FROM ({WORD_COUNT_SPACE_SQL}) ORDER BY count DESC, word LIMIT 20
+"""
+
+
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     return sketches.distinct_estimate(w.tokens(_lines(spark, root), " "), "word")
 

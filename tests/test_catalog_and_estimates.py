@@ -85,3 +85,10 @@ def test_top_words_and_distinct_words(spark, sf001):
     assert all(exact[w] >= c20 - 0.001 * n_tokens and abs(exact[w] - est) <= 0.001 * n_tokens for w, est in got.items())
     est = words.approx_distinct_words(spark, sf001).collect()[0].distinct_est
     assert abs(est - len(exact)) <= 0.02 * len(exact)
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_exact_estimates_match_their_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same(gifts.approx_heavy_broadcasts(spark, root), duck(root), gifts.APPROX_HEAVY_BROADCASTS_SQL)
+    assert_same(words.approx_top_words(spark, root), duck(root), words.APPROX_TOP_WORDS_SQL)
