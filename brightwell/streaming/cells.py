@@ -4,9 +4,10 @@ Edits may arrive in any split and order, but take effect in
 ``(batch_id, seq)`` order. A cell's state depends only on its own edits and
 its row's ``delete_row`` edits, so each micro-batch:
 
-1. appends its edits to the edit log (``log/batch=<id>``) and its edits of
-   undeclared families to the quarantine;
-2. recomputes, from the whole log, only the rows the batch touched;
+1. appends its edits to the edit log (``log/batch=<id>``, bucketed by row
+   key) and its edits of undeclared families to the quarantine;
+2. recomputes only the rows the batch touched, from their buckets of the
+   whole log (partition pruning skips the other buckets);
 3. writes the new table state (``state/batch=<id>``): the previous state
    without those rows, plus their recomputed cells.
 
@@ -38,6 +39,12 @@ EDIT_SCHEMA = T.StructType(
 )
 
 
+# The edit log is bucketed by a hash of the row key, so a micro-batch reads
+# only the buckets of the rows it touched.
+LOG_BUCKETS = 64
+BUCKET = "bucket"
+
+
 def apply_stream(
     spark: SparkSession,
     edits_path: str,
@@ -51,14 +58,17 @@ def apply_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        common.write_batch(batch, log_dir, batch_id)
+        bucket = F.pmod(F.hash(F.col("row_key")), F.lit(LOG_BUCKETS))
+        common.write_batch(batch.withColumn(BUCKET, bucket), log_dir, batch_id, [BUCKET])
         _, bad = c.split_known_families(batch, caps)
         common.write_batch(bad.drop("cap"), quarantine_dir, batch_id)
-        # Every finished attempt of every batch: a replayed batch repeats its
-        # edits, and copies of an edit (same batch_id and seq) apply once.
-        log = session.read.parquet(log_dir)
-        log = log.where(F.col(common.BATCH) <= F.lit(batch_id)).select(*EDIT_SCHEMA.fieldNames())
         touched = batch.select("row_key").distinct()
+        buckets = [r[0] for r in touched.select(bucket.alias("b")).distinct().collect()]
+        # Every finished attempt of every batch, in the touched buckets only:
+        # a replayed batch repeats its edits, and copies of an edit (same
+        # batch_id and seq) apply once.
+        log = session.read.parquet(log_dir).where(F.col(BUCKET).isin(buckets))
+        log = log.where(F.col(common.BATCH) <= F.lit(batch_id)).select(*EDIT_SCHEMA.fieldNames())
         recomputed, _ = c.apply_edits(log.join(touched, "row_key", "left_semi"), caps)
         previous = _state_before(session, state_dir, batch_id)
         kept = previous.join(touched, "row_key", "left_anti") if previous is not None else None
