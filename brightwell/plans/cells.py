@@ -30,10 +30,11 @@ def write_state(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.parquet(folder)
 
 
-def apply_edit_log(spark: SparkSession, edits: DataFrame, caps: DataFrame) -> DataFrame:
-    """Apply the edit log; write the quarantine and the new state; return it."""
-    table, quarantine = c.apply_edits(edits, caps)
-    quarantine.write.parquet(workspace.new_dir(spark, "cell_quarantine"))
+def apply_edit_log(spark: SparkSession, edits: DataFrame, caps: DataFrame, quarantine: bool = True) -> DataFrame:
+    """Apply the edit log; write the new state (and the quarantine); return it."""
+    table, rejected = c.apply_edits(edits, caps)
+    if quarantine:
+        rejected.write.parquet(workspace.new_dir(spark, "cell_quarantine"))
     return write_state(table, workspace.new_dir(spark, "cells"))
 
 
@@ -71,8 +72,9 @@ DELETE_KEYS = ["u0", "u5", "u404404404"]
 
 
 def _state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The cell table the read jobs work on: the applied edit log."""
     edits, caps = _tables(spark, root)
-    return apply_edit_log(spark, edits, caps), caps
+    return apply_edit_log(spark, edits, caps, quarantine=False), caps
 
 
 def cells_get_row(spark: SparkSession, root: str) -> DataFrame:
