@@ -13,8 +13,7 @@ carry an ``index`` next to their ``data``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from brightwell.sources import fs
 
@@ -85,12 +84,13 @@ SEQUENCE_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 WHOLE_FILES = {"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)}
 
 
-def _records_by_container(spark: SparkSession, files: list[str], dirs: list[str]):
-    """An RDD of (dir, name, content) over the given container files.
+def _records_by_container(spark: SparkSession, files: list[str], dirs: list[str], with_pos: bool = False):
+    """An RDD of (dir, name, content[, pos]) over the given container files.
 
     The files are one comma-separated input, in the given order and never
     split, so input split ``i`` (partition ``i``) is ``files[i]`` and its
-    records belong to ``dirs[i]``. One read serves every container.
+    records belong to ``dirs[i]``. One read serves every container. With
+    ``with_pos`` each record also gets its 1-based position in its file.
     """
     sc = spark.sparkContext
     if not files:
@@ -98,6 +98,10 @@ def _records_by_container(spark: SparkSession, files: list[str], dirs: list[str]
     pairs = sc.newAPIHadoopFile(",".join(files), SEQUENCE_INPUT, TEXT, TEXT, conf=WHOLE_FILES)
     if pairs.getNumPartitions() != len(files):
         raise RuntimeError("container files were split or skipped; cannot tell their folders apart")
+    if with_pos:
+        return pairs.mapPartitionsWithIndex(
+            lambda i, kvs: ((dirs[i], k, v, pos) for pos, (k, v) in enumerate(kvs, start=1))
+        )
     return pairs.mapPartitionsWithIndex(lambda i, kvs: ((dirs[i], k, v) for k, v in kvs))
 
 
@@ -117,10 +121,12 @@ def scan_sequence_files(spark: SparkSession, folder: str, with_dir: bool = False
 
 
 def scan_map_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the MapFiles below ``folder`` with their 1-based key position."""
+    """Records of the MapFiles below ``folder`` with their 1-based key position.
+
+    A MapFile keeps its records in key order and each is read whole as one
+    partition, so a record's position is its index in that partition.
+    """
     tokens = _container_dirs(spark, folder)
     files = [f"{folder}/{t}/data" for t in tokens]
-    rdd = _records_by_container(spark, files, [dir_from_token(t) for t in tokens])
-    records = spark.createDataFrame(rdd, "dir string, name string, content string")
-    in_dir = Window.partitionBy("dir").orderBy("name")
-    return records.withColumn("pos", F.row_number().over(in_dir).cast("int"))
+    rdd = _records_by_container(spark, files, [dir_from_token(t) for t in tokens], with_pos=True)
+    return spark.createDataFrame(rdd, "dir string, name string, content string, pos int")
