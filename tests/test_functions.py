@@ -7,6 +7,8 @@ from collections import Counter
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tests.compare import folders
 from pyspark.sql import functions as F
@@ -146,3 +148,44 @@ def test_routed_raw_records(spark, data_dir, folder):
     assert gift_rows.columns == ["uid", "vid", "good_id", "gold", "timestamp", "type"]
     assert dict(videos.dtypes)["watch_num"] == "bigint" and dict(gift_rows.dtypes)["timestamp"] == "bigint"
     assert len(lines) == sum(kinds.values())
+
+
+def _java_split(text: str, delimiter: str) -> list[str]:
+    if text == "":
+        return [""]
+    parts = text.split(delimiter)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _strict_int32(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text, flags=re.ASCII):
+        return None
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+_texts = st.lists(st.text(alphabet=st.sampled_from(["a", "b", " ", "\t", "\r", "é", "\U0001F600", "+", "-", "0", "7", "9"]), max_size=12), min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_texts)
+def test_scalar_functions_match_plain_python(spark, texts):
+    from brightwell.functions import int32_or_null
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select(
+        "v",
+        split_fields(F.col("v"), " ").alias("sp"),
+        split_fields(F.col("v"), "\t").alias("tab"),
+        utf16_length(F.col("v")).alias("n"),
+        int32_or_null(F.col("v")).alias("i"),
+    ).collect()
+    for r in rows:
+        assert r.sp == _java_split(r.v, " ")
+        assert r.tab == _java_split(r.v, "\t")
+        assert r.n == len(r.v.encode("utf-16-le")) // 2
+        assert r.i == _strict_int32(r.v)
