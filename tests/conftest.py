@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from brightwell import workspace
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -37,11 +39,13 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # The session's own checkpoint folder is used when it names one;
+    # otherwise the library makes a private temporary one.
+    workspace.shared_root(session)
     yield session
     session.stop()

@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from brightwell import workspace
 from brightwell.plans import files
 from brightwell.sources import containers
 from tests.compare import folders
@@ -66,7 +67,7 @@ def test_mapfile_orders_by_bytes(spark):
     records = spark.createDataFrame(
         [("d", "f2", "x"), ("d", "f10", "y"), ("d", "f1", "z"), ("e", "b c.txt", "w")], "dir string, name string, content string"
     )
-    out = f"{spark.conf.get('spark.checkpoint.dir')}/mapfile-order"
+    out = workspace.new_dir(spark, "mapfile-order")
     containers.pack_map_files(records, out)
     got = sorted((r.dir, r.pos, r.name) for r in containers.scan_map_files(spark, out).collect())
     assert got == [("d", 1, "f1"), ("d", 2, "f10"), ("d", 3, "f2"), ("e", 1, "b c.txt")]
