@@ -371,6 +371,24 @@ def delete_latest(table: DataFrame, family: str, qualifier: str) -> DataFrame:
     return table.join(newest, [*CELL, "ts"], "left_anti")
 
 
+# Row-key comparisons a row filter can apply, by name.
+ROW_KEY_COMPARISONS = {
+    "<": lambda c, k: c < k,
+    "<=": lambda c, k: c <= k,
+    "=": lambda c, k: c == k,
+    "!=": lambda c, k: c != k,
+    ">=": lambda c, k: c >= k,
+    ">": lambda c, k: c > k,
+}
+
+
+def row_key_filter(comparison: str, key: str) -> Column:
+    """A bytewise comparison of ``row_key`` with ``key`` (``<``, ``<=``, ...)."""
+    if comparison not in ROW_KEY_COMPARISONS:
+        raise ValueError(f"unknown comparison {comparison!r}; use one of {sorted(ROW_KEY_COMPARISONS)}")
+    return ROW_KEY_COMPARISONS[comparison](F.col("row_key"), F.lit(key))
+
+
 def scan(
     table: DataFrame,
     start: str | None = None,
@@ -380,7 +398,7 @@ def scan(
     """Latest cells of rows with ``start <= row_key < stop`` (bytes).
 
     An omitted bound is open. ``row_filter`` is an extra predicate on
-    ``row_key`` such as ``F.col("row_key") <= "u3"``. Key predicates run
+    ``row_key``, such as ``row_key_filter("<=", "u3")``. Key predicates run
     before the version reduction so they reach the Parquet scan.
     """
     cond = F.lit(True)

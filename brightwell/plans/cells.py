@@ -115,7 +115,7 @@ def cells_range_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def cells_row_filter(spark: SparkSession, root: str) -> DataFrame:
     table, _ = _state(spark, root)
-    return c.scan(table, "u1", "u5", row_filter=F.col("row_key") <= F.lit("u3"))
+    return c.scan(table, "u1", "u5", row_filter=c.row_key_filter("<=", "u3"))
 
 
 def _batch_ts() -> int:

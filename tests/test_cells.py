@@ -202,3 +202,19 @@ def test_merge_imported_cells_into_existing_table(spark):
     merged = sorted(tuple(r) for r in c.merge_cells(base, new, caps).collect())
     assert merged == [("r", "info", "q", 2, "b"), ("r", "info", "q", 3, "c"), ("s", "info", "q", 3, "d")]
     assert sorted(tuple(r) for r in c.merge_cells(None, new, caps).collect()) == sorted(tuple(r) for r in new.collect())
+
+
+def test_row_key_filter_comparisons(spark):
+    keys = ["u1", "u10", "u2", "u3", "u9"]
+    table = spark.createDataFrame([(k, "info", "q", 1, "v") for k in keys], c.CELL_SCHEMA)
+    got = {op: sorted(r.row_key for r in c.scan(table, row_filter=c.row_key_filter(op, "u2")).collect()) for op in c.ROW_KEY_COMPARISONS}
+    assert got == {
+        "<": ["u1", "u10"],
+        "<=": ["u1", "u10", "u2"],
+        "=": ["u2"],
+        "!=": ["u1", "u10", "u3", "u9"],
+        ">=": ["u2", "u3", "u9"],
+        ">": ["u3", "u9"],
+    }
+    with pytest.raises(ValueError):
+        c.row_key_filter("~", "u2")
