@@ -300,6 +300,18 @@ def retain_versions(puts: DataFrame, caps: DataFrame) -> DataFrame:
     )
 
 
+def trim_to_caps(table: DataFrame, caps: DataFrame) -> DataFrame:
+    """A cell table cut to each family's (possibly new) cap, newest kept."""
+    newest = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
+    return (
+        table.join(_caps(caps), "family", "inner")
+        .withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") <= F.lit(_max_cap(caps)))
+        .where(F.col("_rank") <= F.col("cap"))
+        .select(*CELL_COLUMNS)
+    )
+
+
 def latest(table: DataFrame) -> DataFrame:
     """The newest version of every cell (a partial aggregate per cell)."""
     return (

@@ -78,6 +78,17 @@ def create_cell_table(spark: SparkSession, name: str, caps: DataFrame) -> None:
     )
 
 
+def set_cell_table_caps(spark: SparkSession, name: str, caps: DataFrame) -> None:
+    """Record new family caps with an existing cell table (its rows are untouched).
+
+    Apply :func:`brightwell.operators.cells.trim_to_caps` to the rows when a
+    cap shrinks.
+    """
+    declared = caps.select("family", "max_versions").collect()
+    props = ", ".join(f"'{CAP_PREFIX}{r['family']}' = '{int(r['max_versions'])}'" for r in declared)
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({props})")
+
+
 def cell_table_caps(spark: SparkSession, name: str) -> DataFrame:
     """The family caps recorded with a cell table: ``family, max_versions``."""
     props = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}")

@@ -218,3 +218,16 @@ def test_row_key_filter_comparisons(spark):
     }
     with pytest.raises(ValueError):
         c.row_key_filter("~", "u2")
+
+
+def test_changing_a_cap(spark):
+    from brightwell.sources import catalog
+
+    caps = spark.createDataFrame([("info", 3), ("level", 2)], "family string, max_versions int")
+    catalog.create_cell_table(spark, "cap_change", caps)
+    smaller = spark.createDataFrame([("info", 1), ("level", 2)], "family string, max_versions int")
+    catalog.set_cell_table_caps(spark, "cap_change", smaller)
+    assert {tuple(r) for r in catalog.cell_table_caps(spark, "cap_change").collect()} == {("info", 1), ("level", 2)}
+    table, _ = _one_row_history(spark)
+    trimmed = sorted((r.qualifier, r.ts) for r in c.trim_to_caps(table, smaller).collect())
+    assert trimmed == [("age", 3), ("class", 1), ("sex", 1)]
