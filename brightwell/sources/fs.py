@@ -64,3 +64,19 @@ def latest_completed(spark: SparkSession, folder: str, prefix: str) -> str | Non
     """Path of the newest finished ``prefix...`` child of ``folder``, if any."""
     done = completed_children(spark, folder, prefix)
     return f"{folder.rstrip('/')}/{done[-1]}" if done else None
+
+
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """(path, modification time in ms) of every zero-length file below ``folder``.
+
+    Walks the listing as an iterator and keeps only the empty files, so
+    memory grows with their number, not with all files.
+    """
+    p, fs_ = _path(spark, folder)
+    found = []
+    files = fs_.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0:
+            found.append((status.getPath().toString(), int(status.getModificationTime())))
+    return found

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightwell.functions import valid_utf8_text
+from brightwell.sources import fs
 
 
 def small_file_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -31,6 +32,21 @@ def small_file_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def scan_small_files(spark: SparkSession, folder: str, keep_empty: bool = False) -> DataFrame:
-    """Read every file below ``folder`` (recursively) as small-file records."""
+    """Read every file below ``folder`` (recursively) as small-file records.
+
+    Spark's ``binaryFile`` source yields no row for a zero-length file, so
+    with ``keep_empty`` those files come from the file listing instead.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    if keep_empty:
+        empty = spark.createDataFrame(
+            [(path, ms, 0, bytearray()) for path, ms in fs.empty_files(spark, folder)],
+            "path string, modificationTime bigint, length bigint, content binary",
+        ).select(
+            "path",
+            F.timestamp_millis(F.col("modificationTime")).alias("modificationTime"),
+            "length",
+            "content",
+        )
+        files = files.unionByName(empty)
     return small_file_records(files, keep_empty)

@@ -48,3 +48,22 @@ def test_json_lines_infer_sorted_columns(spark, tmp_path):
     df = read_json_lines(spark, str(folder))
     assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("age", "bigint"), ("name", "string"), ("sex", "string")]
     assert sorted((r.name, r.age) for r in df.collect()) == [(" b", None), ("a", 19)]
+
+
+def test_scan_small_files_from_a_folder(spark, tmp_path):
+    from brightwell.sources.small_files import scan_small_files
+
+    # Made-up landing files for the test, one with an invalid UTF-8 byte.
+    day = tmp_path / "landing" / "day=2026-03-01"
+    day.mkdir(parents=True)
+    (day / "a.txt").write_bytes(b"w1\tw2\r\nw3\n")
+    (day / "b c.log").write_bytes(b"x\xffy")
+    (day / "empty.txt").write_bytes(b"")
+    (day / "_hidden.txt").write_bytes(b"h")
+    (day / ".dot.txt").write_bytes(b"d")
+    got = sorted((r.name, r.content) for r in scan_small_files(spark, str(tmp_path / "landing")).collect())
+    assert got == [("a.txt", "w1\tw2\r\nw3\n"), ("b c.log", "x�y")]
+    dirs = {r.dir for r in scan_small_files(spark, str(tmp_path / "landing")).collect()}
+    assert len(dirs) == 1 and dirs.pop().endswith("/landing/day=2026-03-01")
+    kept = sorted(r.name for r in scan_small_files(spark, str(tmp_path / "landing"), keep_empty=True).collect())
+    assert kept == ["a.txt", "b c.log", "empty.txt"]
