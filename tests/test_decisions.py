@@ -150,3 +150,16 @@ def test_bulk_load_rerun_replaces_output(spark, tmp_path):
     cell_plans.bulk_load(spark, lines, caps, folder, 1)
     again = cell_plans.bulk_load(spark, lines.limit(1), caps, folder, 2)
     assert [(r.row_key, r.ts) for r in again.collect()] == [("r1", 2)]
+
+
+def test_word_count_command_end_to_end(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "a.txt").write_text("b\ta\tb\nc\n")
+    out = str(tmp_path / "out")
+    assert word_plans.main([str(src), out]) == 0
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    text = b"".join(open(os.path.join(out, f), "rb").read() for f in parts)
+    assert text == b"a\t1\nb\t2\nc\t1\n"
+    with pytest.raises(Exception):
+        word_plans.main([str(src), out])
