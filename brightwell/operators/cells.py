@@ -237,6 +237,18 @@ def _largest_cell(log: DataFrame) -> int:
     return int(top or 0)
 
 
+def _has_hot_cell(log: DataFrame, threshold: int) -> bool:
+    """Whether some cell of ``log`` holds more than ``threshold`` edits.
+
+    A log with no more edits than the threshold cannot have such a cell;
+    its row count needs no column data, so small logs skip the per-cell
+    count.
+    """
+    if log.count() <= threshold:
+        return False
+    return _largest_cell(log) > threshold
+
+
 def apply_edits(
     edits: DataFrame,
     caps: DataFrame,
@@ -265,7 +277,7 @@ def apply_edits(
         log = prior.unionByName(log)
     known, quarantine = split_known_families(log, caps)
     pending = _after_last_row_delete(known)
-    if _largest_cell(log) > hot_cell_edits:
+    if _has_hot_cell(log, hot_cell_edits):
         events = _compressed_split(pending, _max_cap(caps))
     else:
         events = _compressed_per_cell(pending)
