@@ -58,11 +58,20 @@ MAX_BROADCAST_FAMILIES = 10_000
 _VERSION = T.StructType([T.StructField("ts", T.LongType()), T.StructField("value", T.StringType())])
 
 
-def _caps(caps: DataFrame) -> DataFrame:
+def _cap_table(caps: DataFrame) -> tuple[DataFrame, int]:
+    """(``family, cap`` to join, broadcast when proven small; the largest cap).
+
+    One small aggregate gives both the row count that bounds the broadcast
+    and the largest cap used as a literal ranking bound.
+    """
     small = caps.select("family", F.col("max_versions").cast("int").alias("cap"))
-    if small.limit(MAX_BROADCAST_FAMILIES + 1).count() <= MAX_BROADCAST_FAMILIES:
-        return F.broadcast(small)
-    return small
+    rows, top = small.agg(F.count(F.lit(1)), F.max("cap")).collect()[0]
+    table = F.broadcast(small) if rows <= MAX_BROADCAST_FAMILIES else small
+    return table, int(top or 0)
+
+
+def _caps(caps: DataFrame) -> DataFrame:
+    return _cap_table(caps)[0]
 
 
 def split_known_families(edits: DataFrame, caps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,9 +107,8 @@ def _after_last_row_delete(edits: DataFrame) -> DataFrame:
 
 
 def _max_cap(caps: DataFrame) -> int:
-    """The largest version cap of any family (caps are a few rows)."""
-    top = caps.agg(F.max("max_versions")).collect()[0][0]
-    return int(top or 0)
+    """The largest version cap of any family."""
+    return _cap_table(caps)[1]
 
 
 # A cell as non-null grouping keys: the family of a cell edit is always a
@@ -297,7 +305,8 @@ def retain_versions(puts: DataFrame, caps: DataFrame) -> DataFrame:
     value; per cell the ``cap`` largest ts remain. Puts naming an undeclared
     family are left out.
     """
-    known = puts.where(F.col("op") == PUT).join(_caps(caps), "family", "inner")
+    cap_table, max_cap = _cap_table(caps)
+    known = puts.where(F.col("op") == PUT).join(cap_table, "family", "inner")
     per_version = known.groupBy(*CELL, "ts").agg(
         F.max(F.struct("batch_id", "seq", "value")).alias("_last"), F.first("cap").alias("cap")
     )
@@ -306,7 +315,7 @@ def retain_versions(puts: DataFrame, caps: DataFrame) -> DataFrame:
     # before the shuffle; the family's own cap then applies.
     return (
         per_version.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") <= F.lit(_max_cap(caps)))
+        .where(F.col("_rank") <= F.lit(max_cap))
         .where(F.col("_rank") <= F.col("cap"))
         .select(*CELL, "ts", F.col("_last.value").alias("value"))
     )
@@ -315,10 +324,11 @@ def retain_versions(puts: DataFrame, caps: DataFrame) -> DataFrame:
 def trim_to_caps(table: DataFrame, caps: DataFrame) -> DataFrame:
     """A cell table cut to each family's (possibly new) cap, newest kept."""
     newest = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
+    cap_table, max_cap = _cap_table(caps)
     return (
-        table.join(_caps(caps), "family", "inner")
+        table.join(cap_table, "family", "inner")
         .withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") <= F.lit(_max_cap(caps)))
+        .where(F.col("_rank") <= F.lit(max_cap))
         .where(F.col("_rank") <= F.col("cap"))
         .select(*CELL_COLUMNS)
     )
