@@ -188,3 +188,18 @@ def test_replayed_cell_batches_apply_once(spark, data_dir):
     got = Counter(tuple(r) for r in stream_cells.current_table(spark, f"{base}/t").collect())
     edits = [tuple(r) for r in spark.read.parquet(f"{root}/cell_edits.parquet").select(*EDIT_SCHEMA_COLS).collect()]
     assert got == model(edits, {r.family: r.max_versions for r in caps.collect()})
+
+
+def test_bounded_dedup_state_on_arrival_order(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    staging = os.path.join(tempfile.mkdtemp(prefix="dedup-src-"), "parts")
+    gifts_df = spark.read.parquet(f"{root}/gift_events.parquet")
+    gifts_df.withColumn("_slice", F.ntile(3).over(Window.orderBy("recv_ts"))).write.partitionBy("_slice").parquet(staging)
+    landing = tempfile.mkdtemp(prefix="dedup-arrivals-")
+    base = tempfile.mkdtemp(prefix="dedup-bounded-")
+    for part in range(1, 4):
+        folder = os.path.join(staging, f"_slice={part}")
+        _arrive(landing, [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".parquet")])
+        stream_gifts.ingest(spark, landing, f"{base}/out", f"{base}/ck", dedup=True, dedup_horizon="1 hour")
+    table, _ = stream_gifts.ingested_tables(spark, f"{base}/out")
+    assert_same(table, duck(root), streams.STREAM_GIFT_DEDUP_SQL)
