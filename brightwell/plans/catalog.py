@@ -71,6 +71,7 @@ SCORE_SAVE_APPEND_SQL = f"{SCORE_TABLE_SQL} UNION ALL {SCORE_TABLE_SQL}"
 
 
 def score_insert_values(spark: SparkSession, root: str) -> DataFrame:
+    """Save the score rows as a table, then append one literal row through SQL."""
     name = workspace.unique_name("student_score_back")
     catalog.save_overwrite(_scores(spark, root), name)
     catalog.insert_values(spark, name, TEST_ROW)
@@ -81,6 +82,7 @@ SCORE_INSERT_VALUES_SQL = f"{SCORE_TABLE_SQL} UNION ALL SELECT -1, 'tester', 'ma
 
 
 def score_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Save the score rows as a catalog table and read the whole table back."""
     name = workspace.unique_name("student_score_back")
     catalog.save_overwrite(_scores(spark, root), name)
     return spark.table(name)

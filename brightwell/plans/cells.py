@@ -39,6 +39,7 @@ def apply_edit_log(spark: SparkSession, edits: DataFrame, caps: DataFrame, quara
 
 
 def cells_apply_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The cell table after applying the whole edit log (quarantine written beside it)."""
     edits, caps = _tables(spark, root)
     return apply_edit_log(spark, edits, caps)
 
@@ -50,6 +51,7 @@ def cells_put(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cells_retain_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The put history trimmed to each family's version cap."""
     edits, caps = _tables(spark, root)
     return c.retain_versions(edits, caps)
 
@@ -78,42 +80,50 @@ def _state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def cells_get_row(spark: SparkSession, root: str) -> DataFrame:
+    """Latest cell of every column of the requested rows."""
     table, _ = _state(spark, root)
     return c.get_rows(table, c.key_frame(spark, GET_KEYS))
 
 
 def cells_get_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Latest cells of the requested rows, for the chosen columns only."""
     table, _ = _state(spark, root)
     return c.get_columns(table, c.key_frame(spark, GET_KEYS), GET_COLUMNS)
 
 
 def cells_get_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per row that has info:age, the value of its newest version."""
     table, _ = _state(spark, root)
     return c.get_value(table, "info", "age")
 
 
 def cells_get_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per row that has info:age, its two newest retained versions."""
     table, caps = _state(spark, root)
     return c.get_versions(table, caps, "info", "age", 2)
 
 
 def cells_delete_row(spark: SparkSession, root: str) -> DataFrame:
+    """The table state with every cell of the given rows removed."""
     table, _ = _state(spark, root)
     remaining = c.delete_rows(table, c.key_frame(spark, DELETE_KEYS))
     return write_state(remaining, workspace.new_dir(spark, "cells"))
 
 
 def cells_delete_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The table state with the newest info:age version removed in every row."""
     table, _ = _state(spark, root)
     return write_state(c.delete_latest(table, "info", "age"), workspace.new_dir(spark, "cells"))
 
 
 def cells_range_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Latest cells of the rows with keys in [u1, u2) by bytes."""
     table, _ = _state(spark, root)
     return c.scan(table, "u1", "u2")
 
 
 def cells_row_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Latest cells of the rows in [u1, u5) whose key is also <= u3."""
     table, _ = _state(spark, root)
     return c.scan(table, "u1", "u5", row_filter=c.row_key_filter("<=", "u3"))
 
@@ -168,6 +178,7 @@ def read_bulk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cells_bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    """Import lines as key-range-partitioned, sorted cell files, read back."""
     lines = spark.read.parquet(workspace.table_path(root, "import_lines"))
     caps = spark.read.parquet(workspace.table_path(root, "family_caps"))
     return bulk_load(spark, lines, caps, workspace.new_dir(spark, "bulk_cells"), _batch_ts())

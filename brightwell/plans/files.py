@@ -20,6 +20,7 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def small_files_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every kept small file as (dir, name, text content)."""
     return _records(spark, root)
 
 
@@ -51,6 +52,7 @@ def mapfile_pack(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mapfile_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Records of per-folder MapFiles packed from the table, with key positions."""
     return containers.scan_map_files(spark, _packed_map_files(spark, root))
 
 
@@ -75,4 +77,5 @@ def count_packed_words(spark: SparkSession, packed: str, output: str, split_line
 
 
 def word_count_packed(spark: SparkSession, root: str) -> DataFrame:
+    """Tab-split word counts over the contents of packed small files."""
     return count_packed_words(spark, _packed_sequence_files(spark, root), workspace.new_dir(spark, "packed_word_counts"))

@@ -57,6 +57,7 @@ FROM ({_VALID_GIFTS_SQL}) WHERE gold IS NOT NULL
 
 
 def gift_gold_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Each gift's gold as written, as a 32-bit integer, and whether it is valid."""
     gifts, _ = _logs(spark, root)
     return g.parse_gold(gifts)
 
@@ -67,6 +68,7 @@ SELECT gold, {_GOLD_SQL} AS gold_int, ({_GOLD_SQL}) IS NOT NULL AS valid FROM gi
 
 
 def gift_totals_per_broadcast(spark: SparkSession, root: str) -> DataFrame:
+    """Valid gold sum and gift count per broadcast vid."""
     gifts, _ = _logs(spark, root)
     return g.gift_totals_per_broadcast(g.valid_gifts(gifts))
 
@@ -78,6 +80,7 @@ FROM ({_VALID_GIFTS_SQL}) WHERE gold IS NOT NULL AND vid IS NOT NULL GROUP BY vi
 
 
 def gift_broadcast_join(spark: SparkSession, root: str) -> DataFrame:
+    """One row per valid gift and broadcast row with the same vid."""
     gifts, broadcasts = _logs(spark, root)
     return g.gift_broadcast_pairs(g.valid_gifts(gifts), broadcasts)
 
@@ -89,6 +92,7 @@ FROM ({_VALID_GIFTS_SQL}) v JOIN broadcasts b ON v.vid = b.vid WHERE v.gold IS N
 
 
 def broadcast_gold_preaggregated(spark: SparkSession, root: str) -> DataFrame:
+    """Each broadcast row with its vid's valid gold, summed before the join."""
     gifts, broadcasts = _logs(spark, root)
     return g.broadcast_gold(g.valid_gifts(gifts), broadcasts)
 
@@ -102,6 +106,7 @@ FROM broadcasts b JOIN (
 
 
 def streamer_gold_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Valid gold per (streamer uid, area), the input of the area report."""
     gifts, broadcasts = _logs(spark, root)
     return g.streamer_gold_by_area(g.valid_gifts(gifts), broadcasts).select("uid", "area", "gold_sum")
 
@@ -144,6 +149,7 @@ TOP_STREAMERS_BY_AREA_SQL = _top_n_sql(4, "area", None)
 
 
 def daily_top_streamers_by_area(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    """Per UTC day of the gift and area, the four best-earning streamers."""
     gifts, broadcasts = _logs(spark, root)
     return g.daily_top_streamers_by_area(g.valid_gifts(gifts), broadcasts, n)
 
@@ -222,6 +228,7 @@ def raw_log_tables(spark: SparkSession, ingested: str) -> dict[str, DataFrame]:
 
 
 def raw_log_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level uid, vid, area, gold and type of raw lines that hold one JSON object."""
     lines = spark.read.parquet(workspace.table_path(root, "raw_log_lines"))
     return raw.log_fields(lines, ["uid", "vid", "area", "gold", "type"])
 

@@ -30,6 +30,7 @@ def _score_order():
 
 
 def top_scores_per_subject(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Per subject, the three highest-scoring rows (ties by id; nulls left out)."""
     scored = _scores(spark, root).where(F.col("score").isNotNull())
     top = top_n_per_group(scored, ["sub"], [F.col("score").desc(), F.col("id").asc()], n)
     return top.select("sub", F.col("rank").cast("int").alias("rank"), "id", "score")
@@ -43,6 +44,7 @@ SELECT sub, CAST(rk AS INTEGER) AS rank, id, score FROM (
 
 
 def scores_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Every score row with its 1-based position, highest score first."""
     return with_position(_scores(spark, root), _score_order()).select("pos", "id", "name", "sub", "score")
 
 
@@ -52,6 +54,7 @@ SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, id, sub, name) AS pos,
 
 
 def score_key_swap_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """(score, id) pairs with their position, highest score first."""
     swapped = _scores(spark, root).select("score", "id")
     return with_position(swapped, [F.col("score").desc_nulls_last(), F.col("id").asc()]).select("pos", "score", "id")
 
@@ -76,6 +79,7 @@ TAKE_TOP_SCORES_SQL = f"SELECT * FROM ({SCORES_SORTED_SQL}) WHERE pos <= 10"
 
 
 def subject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count per subject."""
     return _scores(spark, root).groupBy("sub").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -83,6 +87,7 @@ SUBJECT_COUNTS_SQL = "SELECT sub, count(*) AS count FROM scores GROUP BY sub"
 
 
 def distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct subjects."""
     return _scores(spark, root).select("sub").distinct()
 
 
@@ -90,6 +95,7 @@ DISTINCT_SUBJECTS_SQL = "SELECT DISTINCT sub FROM scores"
 
 
 def subject_ids_gathered(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject, all its student ids, sorted, duplicates kept."""
     return _scores(spark, root).groupBy("sub").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
 
@@ -97,6 +103,7 @@ SUBJECT_IDS_GATHERED_SQL = "SELECT sub, list(id ORDER BY id) AS ids FROM scores
 
 
 def subject_students_gathered(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject, all its (id, score) pairs, sorted, duplicates kept."""
     pairs = F.collect_list(F.struct(F.col("id").alias("id"), F.col("score").alias("score")))
     return _scores(spark, root).groupBy("sub").agg(F.sort_array(pairs).alias("students"))
 
@@ -107,6 +114,7 @@ SELECT sub, list({'id': id, 'score': score} ORDER BY id, score NULLS FIRST) AS s
 
 
 def score_reduce_sum(spark: SparkSession, root: str) -> DataFrame:
+    """The 64-bit total of all scores."""
     return _scores(spark, root).agg(F.sum(F.col("score").cast("bigint")).alias("total"))
 
 
@@ -114,6 +122,7 @@ SCORE_REDUCE_SUM_SQL = "SELECT CAST(sum(score) AS BIGINT) AS total FROM scores"
 
 
 def score_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """The number of score rows."""
     return _scores(spark, root).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -130,6 +139,7 @@ SCORE_ACCUMULATED_SUM_SQL = "SELECT count(*) AS rows, CAST(coalesce(sum(score),
 
 
 def score_doubled(spark: SparkSession, root: str) -> DataFrame:
+    """Each score row with twice its score."""
     return _scores(spark, root).select("id", "sub", (F.col("score") * F.lit(2)).alias("doubled"))
 
 
@@ -137,6 +147,7 @@ SCORE_DOUBLED_SQL = "SELECT id, sub, score * 2 AS doubled FROM scores"
 
 
 def even_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows whose score is even."""
     return _scores(spark, root).where(F.col("score") % F.lit(2) == F.lit(0))
 
 
@@ -152,6 +163,7 @@ SCORE_TIMES_FACTOR_SQL = "SELECT id, sub, score * 3 AS scaled FROM scores"
 
 
 def score_key_by(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows keyed by (subject, id) with the score as value."""
     return _scores(spark, root).select(
         F.struct(F.col("sub").alias("sub"), F.col("id").alias("id")).alias("key"), F.col("score").alias("value")
     )
@@ -181,6 +193,7 @@ FOR_EACH_SCORE_VISIT_SQL = "SELECT count(*) AS visited FROM scores"
 
 
 def subject_count_text_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Per-subject counts written as (sub,count) text lines, read back."""
     out = workspace.new_dir(spark, "subject_counts_text")
     sinks.write_lines(pair_text(F.col("sub"), F.col("count")), subject_counts(spark, root), out)
     return sinks.read_lines(spark, out)

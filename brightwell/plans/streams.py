@@ -22,6 +22,7 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_gift_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The typed gift table built by streaming the gift log."""
     out, checkpoint = _folders(spark, "stream_gift_ingest")
     stream_gifts.ingest(spark, workspace.table_path(root, "gift_events"), out, checkpoint)
     table, _quarantine = stream_gifts.ingested_tables(spark, out)
@@ -29,6 +30,7 @@ def stream_gift_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_gift_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The typed gift table built by streaming, each distinct record once."""
     out, checkpoint = _folders(spark, "stream_gift_dedup")
     stream_gifts.ingest(spark, workspace.table_path(root, "gift_events"), out, checkpoint, dedup=True)
     table, _quarantine = stream_gifts.ingested_tables(spark, out)
@@ -36,6 +38,7 @@ def stream_gift_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_area_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The current per-area top-four report kept by the stream."""
     out, checkpoint = _folders(spark, "stream_area_leaderboard")
     broadcasts = stream_gifts.static_broadcasts(spark, workspace.table_path(root, "broadcasts"))
     stream_gifts.leaderboard(spark, workspace.table_path(root, "gift_events"), broadcasts, out, checkpoint)
@@ -43,6 +46,7 @@ def stream_area_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_broadcast_gold_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Gold per broadcast in ten-minute event-time windows from the stream."""
     base = workspace.new_dir(spark, "stream_gold_windows")
     out, quarantine, checkpoint = f"{base}/out", f"{base}/quarantine", f"{base}/checkpoint"
     stream_gifts.gold_windows(spark, workspace.table_path(root, "gift_events"), out, quarantine, checkpoint)
@@ -50,12 +54,14 @@ def stream_broadcast_gold_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """The current word counts kept by streaming the text lines."""
     out, checkpoint = _folders(spark, "stream_word_count")
     stream_words.word_counts(spark, workspace.table_path(root, "word_lines"), out, checkpoint)
     return stream_words.current_counts(spark, out)
 
 
 def stream_cell_edits_apply(spark: SparkSession, root: str) -> DataFrame:
+    """The cell table kept by streaming the edit log."""
     folder, checkpoint = _folders(spark, "stream_cell_edits")
     caps = spark.read.parquet(workspace.table_path(root, "family_caps"))
     stream_cells.apply_stream(spark, workspace.table_path(root, "cell_edits"), caps, folder, checkpoint)

@@ -34,6 +34,7 @@ TAB_TOKENS_SQL = _tokens_sql("chr(9)")
 
 
 def word_count_space(spark: SparkSession, root: str) -> DataFrame:
+    """Count of every space-split token."""
     return w.word_count(_lines(spark, root), " ")
 
 
@@ -50,6 +51,7 @@ def count_tab_words(spark: SparkSession, lines: DataFrame, output: str) -> DataF
 
 
 def word_count_tab(spark: SparkSession, root: str) -> DataFrame:
+    """Tab-split word counts written as sorted word<TAB>count lines, read back."""
     return count_tab_words(spark, _lines(spark, root), workspace.new_dir(spark, "word_count_tab"))
 
 
@@ -72,6 +74,7 @@ def main(argv: list[str] | None = None) -> int:
 
 
 def flat_map_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """One row per space-split token."""
     return w.tokens(_lines(spark, root), " ", out="token")
 
 
@@ -79,6 +82,7 @@ FLAT_MAP_TOKENS_SQL = f"SELECT word AS token FROM ({SPACE_TOKENS_SQL})"
 
 
 def split_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Each line with its tab-split fields."""
     return w.split_lines(_lines(spark, root), "\t")
 
 
@@ -89,6 +93,7 @@ FROM (SELECT value, regexp_replace(value, '(' || chr(9) || ')+$', '') AS s FROM
 
 
 def line_length(spark: SparkSession, root: str) -> DataFrame:
+    """Each line with its length in UTF-16 code units."""
     return w.line_lengths(_lines(spark, root))
 
 
@@ -98,6 +103,7 @@ LINE_LENGTH_SQL = f"SELECT value, CAST({_UTF16_SQL} AS INTEGER) AS length FROM w
 
 
 def total_line_length(spark: SparkSession, root: str) -> DataFrame:
+    """The summed UTF-16 length of all lines."""
     return w.total_line_length(_lines(spark, root))
 
 
@@ -123,6 +129,7 @@ def count_words_from_checkpoint(spark: SparkSession, lines: DataFrame, checkpoin
 
 
 def checkpoint_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Space-split word counts from checkpointed lines, saved as text."""
     checkpoint = workspace.new_dir(spark, "word_lines_checkpoint")
     output = workspace.new_dir(spark, "word_counts_text")
     return count_words_from_checkpoint(spark, _lines(spark, root), checkpoint, output)
@@ -156,6 +163,7 @@ SELECT word, count AS est_count FROM ({WORD_COUNT_SPACE_SQL}) ORDER BY count DES
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct space-split tokens."""
     return sketches.distinct_estimate(w.tokens(_lines(spark, root), " "), "word")
 
 

@@ -51,8 +51,10 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "p
 
 
 def read_broadcasts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The broadcast log with its declared schema."""
     return read_log(spark, path, BROADCAST_SCHEMA, fmt)
 
 
 def read_gifts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The gift log with its declared schema."""
     return read_log(spark, path, GIFT_SCHEMA, fmt)

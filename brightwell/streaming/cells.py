@@ -53,6 +53,7 @@ def apply_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Merge the streamed edit log into the cell table below ``folder``."""
     edits = common.reader(spark, EDIT_SCHEMA, max_files_per_trigger).parquet(common.stream_path(spark, edits_path))
     log_dir, state_dir, quarantine_dir = f"{folder}/log", f"{folder}/state", f"{folder}/quarantine"
 
@@ -86,4 +87,5 @@ def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFra
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest cell-table state written by :func:`apply_stream`."""
     return common.latest_batch(spark, f"{folder}/state").select(*c.CELL_COLUMNS)

@@ -22,6 +22,7 @@ WINDOW = "10 minutes"
 
 
 def gift_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The gift log at ``path`` as a stream with the declared schema."""
     return common.reader(spark, GIFT_SCHEMA, max_files_per_trigger).parquet(common.stream_path(spark, path))
 
 
@@ -99,6 +100,7 @@ def leaderboard(
 
 
 def current_leaderboard(spark: SparkSession, out: str) -> DataFrame:
+    """The newest report snapshot written by :func:`leaderboard`."""
     return common.latest_batch(spark, out)
 
 
@@ -161,6 +163,7 @@ WINDOW_COLUMNS = ["vid", "window_start", "window_end", "gold_sum", "gifts"]
 
 
 def closed_windows(spark: SparkSession, out: str) -> DataFrame | None:
+    """Windows emitted so far by :func:`gold_windows`, or None."""
     rows = common.read_batches(spark, out)
     return None if rows is None else rows.select(*WINDOW_COLUMNS)
 
@@ -194,4 +197,5 @@ def all_windows(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
 
 
 def static_broadcasts(spark: SparkSession, path: str) -> DataFrame:
+    """The broadcast table, read once, for joins with a stream."""
     return spark.read.schema(BROADCAST_SCHEMA).parquet(path)

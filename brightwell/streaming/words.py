@@ -41,4 +41,5 @@ def word_counts(
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The newest word-count snapshot written by :func:`word_counts`."""
     return common.latest_batch(spark, out)
