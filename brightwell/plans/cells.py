@@ -73,6 +73,68 @@ GET_COLUMNS = [("info", "age"), ("level", "class")]
 DELETE_KEYS = ["u0", "u5", "u404404404"]
 
 
+# DuckDB: the edit log applied one edit at a time. Copies (same batch_id and
+# seq) count once; a row's last delete_row wipes its earlier edits; then a
+# recursive step applies each cell's edits in order to a list of versions,
+# newest first, cut to the family's cap.
+CELLS_APPLY_EDITS_SQL = """
+WITH RECURSIVE
+e0 AS (SELECT DISTINCT ON (batch_id, seq) * FROM cell_edits),
+resets AS (SELECT row_key, max((batch_id, seq)) AS r FROM e0 WHERE op = 'delete_row' GROUP BY row_key),
+ev AS (
+  SELECT e.row_key, e.family, e.qualifier, e.ts, e.value, e.op, f.max_versions AS cap,
+         row_number() OVER (PARTITION BY e.row_key, e.family, e.qualifier ORDER BY e.batch_id, e.seq) AS n
+  FROM e0 e JOIN family_caps f ON e.family = f.family
+  LEFT JOIN resets r ON r.row_key = e.row_key
+  WHERE e.op IN ('put', 'delete') AND (r.r IS NULL OR (e.batch_id, e.seq) > r.r)),
+st(row_key, family, qualifier, n, state) AS (
+  SELECT DISTINCT row_key, family, qualifier, 0::BIGINT, []::STRUCT(ts BIGINT, value VARCHAR)[] FROM ev
+  UNION ALL
+  SELECT s.row_key, s.family, s.qualifier, s.n + 1,
+    CASE WHEN e.op = 'put'
+      THEN list_slice(list_reverse(list_sort(list_append(list_filter(s.state, lambda x: x.ts <> e.ts), {'ts': e.ts, 'value': e.value}))), 1, e.cap)
+      ELSE list_slice(s.state, 2, e.cap) END
+  FROM st s JOIN ev e ON e.row_key = s.row_key AND e.family = s.family AND e.qualifier IS NOT DISTINCT FROM s.qualifier AND e.n = s.n + 1),
+final AS (SELECT row_key, family, qualifier, arg_max(state, n) AS state FROM st GROUP BY ALL)
+SELECT row_key, family, qualifier, v.ts AS ts, v.value AS value FROM (SELECT row_key, family, qualifier, unnest(state) AS v FROM final)
+"""
+
+
+def _latest_sql(where: str) -> str:
+    return f"""
+SELECT row_key, family, qualifier, max(ts) AS ts, arg_max_null(value, ts) AS value
+FROM ({CELLS_APPLY_EDITS_SQL}) WHERE {where} GROUP BY row_key, family, qualifier
+"""
+
+
+_GET_KEYS_SQL = ", ".join(f"'{k}'" for k in GET_KEYS)
+_DELETE_KEYS_SQL = ", ".join(f"'{k}'" for k in DELETE_KEYS)
+CELLS_GET_ROW_SQL = _latest_sql(f"row_key IN ({_GET_KEYS_SQL})")
+CELLS_GET_COLUMNS_SQL = _latest_sql(
+    f"row_key IN ({_GET_KEYS_SQL}) AND ((family = 'info' AND qualifier = 'age') OR (family = 'level' AND qualifier = 'class'))"
+)
+CELLS_GET_VALUE_SQL = f"""
+SELECT row_key, arg_max_null(value, ts) AS value FROM ({CELLS_APPLY_EDITS_SQL})
+WHERE family = 'info' AND qualifier = 'age' GROUP BY row_key
+"""
+CELLS_GET_VERSIONS_SQL = f"""
+SELECT row_key, CAST(rn AS INTEGER) AS version, ts, value FROM (
+  SELECT t.*, f.max_versions, row_number() OVER (PARTITION BY row_key ORDER BY ts DESC) AS rn
+  FROM ({CELLS_APPLY_EDITS_SQL}) t JOIN family_caps f ON t.family = f.family
+  WHERE t.family = 'info' AND t.qualifier = 'age')
+WHERE rn <= least(2, max_versions)
+"""
+CELLS_DELETE_ROW_SQL = f"SELECT * FROM ({CELLS_APPLY_EDITS_SQL}) WHERE row_key NOT IN ({_DELETE_KEYS_SQL})"
+CELLS_DELETE_LATEST_SQL = f"""
+WITH t AS ({CELLS_APPLY_EDITS_SQL}),
+d AS (SELECT row_key, family, qualifier, max(ts) AS ts FROM t WHERE family = 'info' AND qualifier = 'age' GROUP BY ALL)
+SELECT t.* FROM t ANTI JOIN d USING (row_key, family, qualifier, ts)
+"""
+CELLS_RANGE_SCAN_SQL = _latest_sql("row_key >= 'u1' AND row_key < 'u2'")
+CELLS_ROW_FILTER_SQL = _latest_sql("row_key >= 'u1' AND row_key < 'u5' AND row_key <= 'u3'")
+CELLS_DROP_TABLE_SQL = f"SELECT count(*) AS cells_before, false AS exists_after FROM ({CELLS_APPLY_EDITS_SQL})"
+
+
 def _state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The cell table the read jobs work on: the applied edit log."""
     edits, caps = _tables(spark, root)

@@ -231,3 +231,24 @@ def test_changing_a_cap(spark):
     table, _ = _one_row_history(spark)
     trimmed = sorted((r.qualifier, r.ts) for r in c.trim_to_caps(table, smaller).collect())
     assert trimmed == [("age", 3), ("class", 1), ("sex", 1)]
+
+
+SQL_CASES = [
+    (plans.cells_apply_edits, plans.CELLS_APPLY_EDITS_SQL),
+    (plans.cells_get_row, plans.CELLS_GET_ROW_SQL),
+    (plans.cells_get_columns, plans.CELLS_GET_COLUMNS_SQL),
+    (plans.cells_get_value, plans.CELLS_GET_VALUE_SQL),
+    (plans.cells_get_versions, plans.CELLS_GET_VERSIONS_SQL),
+    (plans.cells_delete_row, plans.CELLS_DELETE_ROW_SQL),
+    (plans.cells_delete_latest, plans.CELLS_DELETE_LATEST_SQL),
+    (plans.cells_range_scan, plans.CELLS_RANGE_SCAN_SQL),
+    (plans.cells_row_filter, plans.CELLS_ROW_FILTER_SQL),
+    (plans.cells_drop_table, plans.CELLS_DROP_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
+@pytest.mark.parametrize("folder", folders())
+def test_cell_jobs_match_expected_sql(spark, data_dir, job, sql, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same(job(spark, root), duck(root), sql)
