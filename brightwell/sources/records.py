@@ -52,13 +52,22 @@ def records_to_frame(spark: SparkSession, records, record_type: type) -> DataFra
     return spark.createDataFrame(as_tuples, schema_of(record_type))
 
 
+def record_by_position(record_type: type):
+    """A function turning a row into ``record_type``, fields taken by position."""
+    return lambda row: record_type(*row)
+
+
+def record_by_name(record_type: type):
+    """A function turning a row into ``record_type``, fields taken by name."""
+    names = [f.name for f in dataclasses.fields(record_type)]
+    return lambda row: record_type(**{n: row[n] for n in names})
+
+
 def rows_by_position(df: DataFrame, record_type: type):
     """An RDD of ``record_type`` built from each row's fields by position."""
-    return df.rdd.map(lambda row: record_type(*row))
+    return df.rdd.map(record_by_position(record_type))
 
 
 def rows_by_name(df: DataFrame, record_type: type):
     """An RDD of ``record_type`` built from each row's fields by name."""
-    names = [f.name for f in dataclasses.fields(record_type)]
-    return df.rdd.map(lambda row: record_type(**{n: row[n] for n in names}))
-
+    return df.rdd.map(record_by_name(record_type))
