@@ -13,6 +13,10 @@ Subpackages:
 - ``plans``: one function per named job, taking ``(spark, root)`` where
   ``root`` is the folder that holds the input tables.
 - ``streaming``: Structured Streaming versions of the ingest and report jobs.
+
+Modules ``workspace`` (where jobs write intermediate and output folders: below
+the session's ``spark.checkpoint.dir``) and ``settings`` (session settings
+sized for large inputs) support them.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
