@@ -70,3 +70,11 @@ def test_cell_edit_reduction_shuffles_once_per_side(spark, sf001):
     # One exchange routes edits to their cell; the other feeds the per-row
     # delete aggregate. The replay reuses the per-cell partitioning.
     assert plan.count("Exchange hashpartitioning") <= 3, plan
+
+
+def test_hot_cell_path_limits_runs_inside_tasks(spark, sf001):
+    edits, caps = cells._tables(spark, sf001)
+    table, _ = c.apply_edits(edits, caps, hot_cell_edits=0)
+    plan = final_plan(table)
+    assert "WindowGroupLimit" in plan, plan
+    assert not any(node in plan for node in PYTHON_NODES)
