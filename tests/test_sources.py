@@ -67,3 +67,20 @@ def test_scan_small_files_from_a_folder(spark, tmp_path):
     assert len(dirs) == 1 and dirs.pop().endswith("/landing/day=2026-03-01")
     kept = sorted(r.name for r in scan_small_files(spark, str(tmp_path / "landing"), keep_empty=True).collect())
     assert kept == ["a.txt", "b c.log", "empty.txt"]
+
+
+def test_sorted_pairs_round_trip_awkward_keys(spark, tmp_path):
+    from brightwell.sources import sinks
+
+    # Made-up word counts whose words carry a carriage return, spaces, an
+    # empty word and non-ASCII letters.
+    rows = [("b\r", 2), ("a b", 1), ("", 5), ("é", 3), ("\U0001F600", 1), ("B", 4)]
+    df = spark.createDataFrame(rows, "word string, count bigint")
+    out = str(tmp_path / "pairs")
+    sinks.write_sorted_pairs(df, "word", "count", out)
+    back = sorted(tuple(r) for r in sinks.read_pairs(spark, out, "word", "count").collect())
+    assert back == sorted(rows)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    text = b"".join(open(os.path.join(out, f), "rb").read() for f in parts)
+    words = [line.rsplit(b"\t", 1)[0] for line in text.split(b"\n") if line]
+    assert words == sorted(w.encode() for w, _ in rows)
