@@ -92,3 +92,11 @@ def test_exact_estimates_match_their_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_same(gifts.approx_heavy_broadcasts(spark, root), duck(root), gifts.APPROX_HEAVY_BROADCASTS_SQL)
     assert_same(words.approx_top_words(spark, root), duck(root), words.APPROX_TOP_WORDS_SQL)
+
+
+def test_append_uses_the_tables_own_format(spark):
+    rows = spark.createDataFrame([(1, "a")], "id int, name string")
+    catalog.save_overwrite(rows, "csv_append_check", fmt="csv")
+    catalog.save_append(rows.select("name", "id"), "csv_append_check")
+    assert catalog.table_format(spark, "csv_append_check") == "csv"
+    assert sorted(tuple(r) for r in spark.table("csv_append_check").collect()) == [(1, "a"), (1, "a")]
