@@ -445,6 +445,27 @@ def scan(
     return latest(table.where(cond))
 
 
+def scan_versions(
+    table: DataFrame,
+    start: str | None = None,
+    stop: str | None = None,
+    row_filter: Column | None = None,
+) -> DataFrame:
+    """Every retained version of the cells of rows in ``[start, stop)``.
+
+    Same bounds and filter as :func:`scan`, without reducing to the latest
+    version, so the key predicates go straight to the Parquet scan.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("row_key") >= F.lit(start))
+    if stop is not None:
+        cond = cond & (F.col("row_key") < F.lit(stop))
+    if row_filter is not None:
+        cond = cond & row_filter
+    return table.where(cond).select(*CELL_COLUMNS)
+
+
 def parse_import_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """Lines of exactly four tab-separated fields as cells (without ts).
 

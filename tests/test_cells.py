@@ -252,3 +252,10 @@ SQL_CASES = [
 def test_cell_jobs_match_expected_sql(spark, data_dir, job, sql, folder):
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_scan_versions_keeps_every_retained_version(spark):
+    table, _ = _one_row_history(spark)
+    rows = sorted((r.qualifier, r.ts) for r in c.scan_versions(table, "r", "s").collect())
+    assert rows == [("age", 1), ("age", 2), ("age", 3), ("class", 1), ("sex", 1)]
+    assert c.scan_versions(table, "s").count() == 0
