@@ -7,10 +7,16 @@ Every function takes the session and a folder that holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brightwell.llm import exact_dedup, simhash
+from brightwell.llm import exact_dedup, mixing, packing, quality, simhash
+from brightwell.llm.sampling import bounded_sample, fold
+from brightwell.llm.tokens import tokenizer_path
 from brightwell.workspace import table_path
 
+# Labelled documents that a classifier is fitted to, at most.
+LABELLED_ROWS = 8000
+
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each set of equal texts."""
@@ -20,3 +26,31 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word-shingle fingerprints differ in 3 bits or fewer."""
     return simhash.near_duplicates(spark.read.parquet(table_path(root, "documents")), shingle_words=3, max_distance=3)
+
+
+def quality_model(spark: SparkSession, root: str) -> quality.QualityModel:
+    """Fitted to up to LABELLED_ROWS labelled documents outside the held-out third."""
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "quality")
+    sample = bounded_sample(labels.where(fold("doc_id", 3) != 1).where("quality in (0, 1)"), "doc_id", LABELLED_ROWS)
+    texts = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
+    return quality.train(texts.join(sample, "doc_id"), "text", "quality")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score; a third is held out from training."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    score = quality.quality_score(F.col("text"), quality_model(spark, root))
+    scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_mix_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Rates at which to repeat or drop documents so that every language brings equally many tokens."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    model = mixing.train_domains(docs, "text", "lang")
+    return mixing.document_rates(docs, mixing.fit_mixture(docs, model))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of up to 1024 tokens."""
+    return packing.pack(spark.read.parquet(table_path(root, "documents")), tokenizer_path())
