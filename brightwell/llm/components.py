@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brightwell.llm.store import written
+from brightwell.llm.store import dealt_out, written
 
 _FOREST_EDGES = 4_000_000
 
@@ -74,7 +74,7 @@ def components(edges: DataFrame) -> DataFrame:
         seen = state
         both = stars.unionAll(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
         low = both.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("low"))
-        low = low.select("hub", F.least("hub", "low").alias("low"))
+        low = dealt_out(low.select("hub", F.least("hub", "low").alias("low")))
         larger = (
             both.join(low, both["node"] == low["hub"])
             .where("root > node")
@@ -82,7 +82,7 @@ def components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         least = larger.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("low"))
-        moved = larger.join(least, larger["node"] == least["hub"]).where("root > low")
+        moved = larger.join(dealt_out(least), larger["node"] == least["hub"]).where("root > low")
         smaller = moved.select(F.col("root").alias("node"), F.col("low").alias("root"))
         own = least.select(F.col("hub").alias("node"), F.col("low").alias("root"))
         stars = written(smaller.unionAll(own).distinct(), "links")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brightwell.llm.store import text_or_empty, written
+from brightwell.llm.store import dealt_out, text_or_empty, written
 
 
 def one_space(text: Column) -> Column:
@@ -42,7 +42,7 @@ def exact_duplicates(
     body = one_space(text_or_empty(text_col))
     texts = docs.select(F.col(id_col).alias("id"), body.alias("body")).withColumn("digest", digest(F.col("body")))
     groups = texts.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-    sized = texts.join(groups, "digest").select(
+    sized = texts.join(dealt_out(groups), "digest").select(
         "id",
         F.hex("digest").alias("digest"),
         "first_id",
@@ -58,13 +58,14 @@ def exact_duplicates(
         .groupBy(F.col("digest").alias("model_digest"))
         .agg(F.min("body").alias("model"))
     )
+    model = dealt_out(model)
     compared = several.join(model, several["digest"] == model["model_digest"]).select(
         "id", "text_sha256", "digest", F.when(F.col("body") != F.col("model"), F.col("body")).alias("other")
     )
     key = F.concat("digest", F.coalesce(F.concat(F.lit(":"), "other"), F.lit("")))
     compared = compared.select("id", "text_sha256", key.alias("same_text"))
     classes = compared.groupBy("same_text").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = compared.join(classes, "same_text").select("id", "keep_id", "group_size", "text_sha256")
+    repeated = compared.join(dealt_out(classes), "same_text").select("id", "keep_id", "group_size", "text_sha256")
     single = sized.where("n = 1").select("id", F.col("id").alias("keep_id"), F.col("n").alias("group_size"), "text_sha256")
     return single.unionAll(repeated).select(
         F.col("id").alias(id_col),

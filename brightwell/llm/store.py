@@ -22,6 +22,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt_out(df: DataFrame) -> DataFrame:
+    """The same rows over all partitions, for a join with rows that share few keys.
+
+    An aggregate leaves its rows placed by key. A join on that key would keep
+    them so and hold each key of the other side in one task; joined with these
+    rows, adaptive execution can split a hot key.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is among those of ``kept``; null matches null."""
     ids = kept.select(F.col(id_col).alias("__kept_id"))
