@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwell.llm import exact_dedup, mixing, packing, quality, simhash
+from brightwell.llm import caps, exact_dedup, mixing, packing, quality, simhash
 from brightwell.llm.sampling import bounded_sample, fold
 from brightwell.llm.tokens import tokenizer_path
 from brightwell.workspace import table_path
@@ -54,3 +54,8 @@ def language_mix_rates(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of up to 1024 tokens."""
     return packing.pack(spark.read.parquet(table_path(root, "documents")), tokenizer_path())
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more, and each one's number of links."""
+    return caps.near_duplicate_vectors(spark.read.parquet(table_path(root, "embeddings")), similarity=0.9)

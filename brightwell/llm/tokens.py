@@ -7,10 +7,13 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from string import punctuation
 
+import numpy as np
 from tokenizers import Tokenizer
 
-_CACHED = 1_000_000
+_CACHED = 400_000
+_ENDS = "".join(c for c in punctuation if c != "'")
 _TEXTS_AT_ONCE = 64
 # Unicode's White_Space characters.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -47,22 +50,32 @@ class Encoder:
         self._known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, units: set[str]) -> None:
-        """Encode the units not met before; an ending full stop or comma is a word of its own."""
+        """Encode the units not met before.
+
+        A word and the punctuation after it are encoded apart. All go through the
+        tokenizer as the lines of one text, which is much faster than one by one.
+        """
         if len(self._known) > _CACHED:
             self._known.clear()
         known = self._known
         new = units.difference(known)
-        ended = [u for u in new if u[-1] in ".," and u[-2:-1].isalpha()]
-        plain = new.difference(ended)
-        plain.update(stem for u in ended if (stem := u[:-1]) not in known)
-        plain.update({".", ","}.difference(known))
-        words = list(plain)
-        known.update(zip(words, self._ids(words)))
-        for u in ended:
-            known[u] = known[u[:-1]] + known[u[-1]]
+        blank = [u for u in new if u.isspace()]
+        known.update(zip(blank, self._ids(blank)))
+        new.difference_update(blank)
+        ended = {u: stem for u in new if (stem := u.rstrip(_ENDS)) != u and stem[-1:].isalpha()}
+        new.difference_update(ended)
+        new.update(ended.values(), (u[len(stem) :] for u, stem in ended.items()))
+        if words := [u for u in new if u not in known]:
+            line_end = self._ids(["\n"])[0]
+            ids = np.frombuffer(self._ids(["\n".join(words)])[0], np.uint32)
+            cuts = np.flatnonzero(ids == np.frombuffer(line_end, np.uint32)[0]) * 4
+            raw = ids.tobytes()
+            known.update(zip(words, map(raw.__getitem__, map(slice, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)]))))
+        for u, stem in ended.items():
+            known[u] = known[stem] + known[u[len(stem) :]]
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as unsigned 32-bit integers in this machine's byte order."""
