@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwell.llm import caps, exact_dedup, mixing, packing, quality, simhash
+from brightwell.llm import caps, exact_dedup, mixing, packing, quality, simhash, toxicity
 from brightwell.llm.sampling import bounded_sample, fold
 from brightwell.llm.tokens import tokenizer_path
 from brightwell.workspace import table_path
@@ -59,3 +59,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more, and each one's number of links."""
     return caps.near_duplicate_vectors(spark.read.parquet(table_path(root, "embeddings")), similarity=0.9)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score; a fifth is held out from training."""
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
+    sample = bounded_sample(labels.where(fold("doc_id", 5) != 0).where("toxic in (0, 1)"), "doc_id", LABELLED_ROWS)
+    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
+    model = toxicity.train(docs.join(sample, "doc_id"), "text", "toxic")
+    scored = toxicity.toxicity(docs, model)
+    scored = scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

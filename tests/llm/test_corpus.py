@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from brightwell.llm import mixing, packing, quality, queries, words
+from brightwell.llm import mixing, packing, quality, queries, toxicity, words
 from brightwell.llm.tokens import encoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, score double, id string, n int"
@@ -142,3 +142,25 @@ def test_plan_fills_windows():
         for n, s, o in zip(length, sequence, offset):
             filled[s, o : o + n] += 1
         assert filled.max() == 1 and (np.diff(filled, axis=1) <= 0).all() and filled[:, 0].all()
+
+
+def test_toxicity_on_held_out_documents(spark, sf001):
+    found = queries.document_toxicity(spark, sf001)
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
+    rows = found.join(labels, "doc_id").where("held_out and toxic is not null").select("predicted", "toxic").collect()
+    assert sum(p == q for p, q in rows) >= 0.93 * len(rows) > 50
+    assert found.count() == spark.read.parquet(os.path.join(sf001, "documents.parquet")).count()
+
+
+def test_toxicity_of_odd_rows(spark):
+    """The rude sentences are made up for the test."""
+    rude = [(i, f"Listen you utter blockhead number {i}", None) for i in range(40)]
+    kind = [(i, f"Listen to the pleasant music number {i}", None) for i in range(40, 80)]
+    labelled = table(spark, rude + kind).withColumn("toxic", (F.col("doc_id") < 40).cast("int"))
+    model = toxicity.train(labelled)
+    said = table(spark, [(1, "What a blockhead you are", "en"), (2, "What pleasant music", "en"), (3, "You bl0ckhead", "en")])
+    scores = {r.doc_id: r.score for r in toxicity.toxicity(said, model).collect()}
+    assert scores[1] > 0.5 > scores[2] and model.lexicon.features("You bl0ckhead")[4] == 0.5
+    for fitted in (model, toxicity.train(labelled.where("toxic = 1")), toxicity.train(labelled.limit(0))):
+        rows = toxicity.toxicity(table(spark, ODD), fitted).collect()
+        assert len(rows) == len(ODD) and all(0 <= r.score <= 1 for r in rows)
