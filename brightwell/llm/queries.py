@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwell.llm import caps, exact_dedup, mixing, packing, quality, simhash, toxicity
+from brightwell.llm import caps, exact_dedup, html_text, mixing, packing, quality, simhash, toxicity
 from brightwell.llm.sampling import bounded_sample, fold
 from brightwell.llm.tokens import tokenizer_path
 from brightwell.workspace import table_path
@@ -70,3 +70,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.toxicity(docs, model)
     scored = scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every web page."""
+    pages = spark.read.parquet(table_path(root, "pages"))
+    return pages.select("page_id", html_text.html_text(F.col("html")).alias("text"))
