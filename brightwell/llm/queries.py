@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwell.llm import caps, exact_dedup, html_text, mixing, packing, quality, simhash, toxicity
+from brightwell.llm import caps, exact_dedup, html_text, language_model, mixing, packing, quality, simhash, toxicity, wavelet
 from brightwell.llm.sampling import bounded_sample, fold
 from brightwell.llm.tokens import tokenizer_path
-from brightwell.workspace import table_path
+from brightwell.workspace import new_dir, table_path
 
 # Labelled documents that a classifier is fitted to, at most.
 LABELLED_ROWS = 8000
@@ -76,3 +76,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every web page."""
     pages = spark.read.parquet(table_path(root, "pages"))
     return pages.select("page_id", html_text.html_text(F.col("html")).alias("text"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token ids in wavelet matrix files, read back from them."""
+    path = new_dir(spark, "token-files")
+    wavelet.write_token_files(spark.read.parquet(table_path(root, "documents")), tokenizer_path(), path, end_id=0)
+    return wavelet.read_documents(spark, path)
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a model learned from four fifths of them."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    model = language_model.train(docs.where(fold("doc_id", 5) != 1))
+    scored = language_model.score(docs, model)
+    return scored.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scored.columns[1:])
