@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ COMMON = 1 / 256
 _END = np.uint64(0)
 _CHUNK_BYTES = 1 << 21
 _STRENGTH = 5.0
+SUMS = ("n_tokens", "n_known", "base_score", "score")
 _ENTRY = np.int64(CONTEXTS)
 
 
@@ -84,9 +86,12 @@ def seat(count: np.ndarray, weight: np.ndarray, discount: float, random: np.rand
     """Tables taken by ``count`` customers of one dish each, seated one after the other.
 
     ``weight`` is how much a new table with the dish attracts the next customer;
-    the tables there attract with their customers, each less the discount.
+    the tables there attract with their customers, each less the discount. After
+    64 customers they come in groups, each a sixteenth of those seated, who find
+    the tables as they were when the group came.
     """
-    tables = np.minimum(count, 1).astype(np.int64)
+    count = count.astype(np.int64)
+    tables = np.minimum(count, 1)
     weight = np.broadcast_to(weight, count.shape)
     active, seated = np.flatnonzero(count > 1), 1
     while len(active) and seated < 64:
@@ -94,17 +99,13 @@ def seat(count: np.ndarray, weight: np.ndarray, discount: float, random: np.rand
         tables[active] += random.random(len(active)) * (mine + seated - discount * tables[active]) < mine
         seated += 1
         active = active[count[active] > seated]
-    for at in active:
-        n, total, mine, taken = seated, int(count[at]), float(weight[at]), int(tables[at])
-        while n < total:
-            ahead = np.arange(n, min(n + 4096, total))
-            new = random.random(len(ahead)) * (mine + ahead - discount * taken) < mine
-            first = int(new.argmax())
-            if new[first]:
-                taken, n = taken + 1, n + first + 1
-            else:
-                n += len(ahead)
-        tables[at] = taken
+    while len(active):
+        group = np.minimum(max(seated // 16, 1), count[active] - seated)
+        mine = weight[active]
+        chance = mine / (mine + seated - discount * tables[active])
+        tables[active] += random.binomial(group, chance)
+        seated += max(seated // 16, 1)
+        active = active[count[active] > seated]
     return tables
 
 
@@ -153,7 +154,7 @@ class Predictions:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Chunks of whole texts: word and context of every token, the text it is in, and the texts' rows (id, chosen).
+    """Chunks of whole texts: word and context of every token, the text it is in, and the texts' rows (id, whether it is null).
 
     Every text ends with a token of its own.
     """
@@ -172,9 +173,8 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
     parts, last, owner, rows, size = [], [], [], [], 0
     for batch in batches:
-        ids, chosen = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-        for doc, text, taken in zip(ids, text_bytes(batch.column(1)), chosen):
-            rows.append((doc or 0, taken, doc is None))
+        for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+            rows.append((doc or 0, doc is None))
             for piece in pieces(text):
                 parts.append(piece)
                 last.append(False)
@@ -234,7 +234,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> La
                 bounds = np.array([0, len(found.at)])
                 yield pa.RecordBatch.from_arrays([pa.array([one], pa.int32()), *(_lists(c, bounds) for c in columns)], ["shard", "word", "context", "count"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"), F.lit(True).alias("chosen"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     parts = rows.mapInArrow(count, _COUNTS).repartition(shards, "shard").sortWithinPartitions("shard")
     counts = written(parts.mapInArrow(merge, _COUNTS), "word-counts")
 
@@ -242,11 +242,13 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> La
         """Column sums of what ``step`` returns for the counts of each shard."""
 
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = np.zeros(2 * CONTEXTS + 5)
             for batch in batches:
                 for k in range(batch.num_rows):
                     one = batch.slice(k, 1)
-                    found = np.asarray(step(_read_counts(*(one.column(c) for c in (1, 2, 3))), one.column(0)[0].as_py()), np.float64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["cell", "total"])
+                    mine = step(_read_counts(*(one.column(c) for c in (1, 2, 3))), one.column(0)[0].as_py())
+                    found[: len(mine)] += mine
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["cell", "total"])
 
         found = np.zeros(2 * CONTEXTS + 5)
         for cell, total in counts.mapInArrow(each, "cell long, total double").groupBy("cell").agg(F.sum("total")).collect():
@@ -294,21 +296,22 @@ def _discount(once: float, twice: float) -> float:
 
 
 def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per id: n_tokens, n_known, train_tokens, base_score, score.
+    """One row per row of ``docs``: id, n_tokens, n_known, train_tokens, base_score, score.
 
     ``score`` is the model's log10 probability of the text and its end,
     ``base_score`` that of its words' smoothed frequencies alone, and ``n_known``
-    counts tokens that the training texts have. A null text is empty. The texts
-    of rows that repeat an id, or have none, count as parts of one text.
+    counts tokens that the training texts have. A null text is empty.
 
     Tokens go to the task that has their word's counts; every task knows the
-    few most common words, whose tokens are dealt over all.
+    few most common words, whose tokens are dealt over all. The sums of a chunk
+    of texts then meet again by the chunk's number.
     """
     shards, totals, common = model.shards, model.totals, model.common
     base_total = np.log10(model.tokens + 0.5 * (totals.words + 1))
     hot = common.counts.word
 
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
         for k, (word, context, text, rows) in enumerate(_tokens(batches)):
             shard = ((word >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
             often = np.isin(word, hot)
@@ -316,41 +319,55 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
             order = np.lexsort((word, shard))
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
             columns = [word[order].view(np.int64), context[order].astype(np.int16), text[order].astype(np.int32)]
-            ids = pa.array([rows[:, 0]] * shards, pa.list_(pa.int64()))
-            none = pa.array([rows[:, 2]] * shards, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *(_lists(c, bounds) for c in columns), ids, none], names)
+            chunk = pa.array(np.full(shards, task + k))
+            # One of the chunk's rows carries its ids.
+            carrier = np.where(np.arange(shards + 1) > k % shards, len(rows), 0)
+            ids = pa.ListArray.from_arrays(pa.array(carrier.astype(np.int32)), pa.array(rows[:, 0], mask=rows[:, 1].astype(bool)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *(_lists(c, bounds) for c in columns), chunk, ids], names)
 
-    names = ["shard", "word", "context", "count", "ids", "none"]
-    schema = _COUNTS + ", ids array<long>, none array<long>"
+    names = ["shard", "word", "context", "count", "chunk", "ids"]
+    sums_schema = "chunk long, ids array<long>, text array<int>, n_tokens array<int>, n_known array<int>, base_score array<double>, score array<double>"
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ask_parent = totals.new_table() / (_STRENGTH + totals.customers)
         unknown = totals.parent(np.zeros(1), np.zeros(1))[0]
+        nothing = Counts.merged(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0))
         for table in whole_runs(batches, ["shard"]):
             shards_here, mine = table.column("shard").to_numpy(), None
             for k, row in enumerate(table.combine_chunks().to_batches(max_chunksize=1)):
                 if not k or shards_here[k] != shards_here[k - 1]:
-                    mine = Predictions.of(Counts.merged(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0)), totals, 1, 1)
-                if not row.column("ids")[0].is_valid:
+                    mine = Predictions.of(nothing, totals, 1, 1)
+                if not row.column("chunk")[0].is_valid:
                     mine = Predictions.of(_read_counts(*(row.column(c) for c in names[1:4])), totals, 4, int(shards_here[k]))
                     continue
                 word, context, text = (row.column(c).flatten().to_numpy() for c in names[1:4])
-                if not len(word):
-                    continue
                 word, context = word.view(np.uint64), context.astype(np.int64)
-                here, there = mine.look_up(word, context), common.look_up(word, context)
-                count, seen, parent = (np.where(there[0] > 0, b, a) for a, b in zip(here, there))
+                count, seen, parent = mine.look_up(word, context)
+                often = np.flatnonzero(np.isin(word, hot))
+                for all_words, some in zip((count, seen, parent), common.look_up(word[often], context[often])):
+                    all_words[often] = some
                 likely = seen + ask_parent[context] * np.where(count > 0, parent, unknown)
-                docs, at = np.unique(text, return_inverse=True)
-                sums = [np.bincount(at, v, minlength=len(docs)) for v in (np.ones(len(at)), count > 0, np.log10(count + 0.5) - base_total, np.log10(likely))]
-                ids, none = (row.column(c).flatten().to_numpy()[docs] for c in ("ids", "none"))
-                columns = [pa.array(ids, mask=none.astype(bool)), *(pa.array(s.astype(np.int64)) for s in sums[:2]), *map(pa.array, sums[2:])]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base_score", "score"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"), F.lit(True).alias("chosen"))
-    none = F.lit(None).cast("array<long>")
-    both = model.counts.withColumn("ids", none).withColumn("none", none).unionAll(rows.mapInArrow(events, schema))
-    both = both.withColumn("is_event", F.col("ids").isNotNull()).repartition(shards, "shard").sortWithinPartitions("shard", "is_event")
-    parts = both.drop("is_event").mapInArrow(scored, "id long, n_tokens long, n_known long, base_score double, score double")
-    sums = parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+                texts, at = np.unique(text, return_inverse=True)
+                values = np.ones(len(at)), count > 0, np.log10(count + 0.5) - base_total, np.log10(likely)
+                sums = [np.bincount(at, v, minlength=len(texts)).astype(t) for v, t in zip(values, (np.int32, np.int32, float, float))]
+                whole = np.array([0, len(texts)])
+                columns = [row.column("chunk"), row.column("ids"), *(_lists(c, whole) for c in (texts.astype(np.int32), *sums))]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "text", *SUMS])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, ["chunk"]):
+            chunks = table.column("chunk").to_numpy()
+            for chunk in np.unique(chunks):
+                mine = table.slice(int(np.searchsorted(chunks, chunk)), int((chunks == chunk).sum())).combine_chunks()
+                ids, text, *parts = (mine.column(c).combine_chunks().flatten() for c in ("ids", "text", *SUMS))
+                sums = [np.bincount(text.to_numpy(), p.to_numpy(), minlength=len(ids)) for p in parts]
+                columns = [ids, *(pa.array(s.astype(np.int64)) for s in sums[:2]), *map(pa.array, sums[2:])]
+                yield pa.RecordBatch.from_arrays(columns, ["id", *SUMS])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
+    found = rows.mapInArrow(events, _COUNTS + ", chunk long, ids array<long>").withColumn("is_event", F.lit(True))
+    learned = model.counts.select("*", F.lit(None).cast("long").alias("chunk"), F.lit(None).cast("array<long>").alias("ids"), F.lit(False).alias("is_event"))
+    both = learned.unionAll(found).repartition(shards, "shard").sortWithinPartitions("shard", "is_event")
+    parts = both.drop("is_event").mapInArrow(scored, sums_schema).repartition(shards, "chunk").sortWithinPartitions("chunk")
+    sums = parts.mapInArrow(joined, "id long, n_tokens long, n_known long, base_score double, score double")
     return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

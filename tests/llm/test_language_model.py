@@ -37,20 +37,21 @@ def test_scores_of_all_documents(spark, sf001):
 
 
 def test_probabilities_add_up(spark):
-    docs = spark.createDataFrame([(i, "a b a c " * (i % 3 + 1) + "d" * (i % 5)) for i in range(40)], "doc_id long, text string")
+    drawn = np.random.default_rng(3).zipf(1.3, (400, 100)) % 5000
+    docs = spark.createDataFrame([(i, " ".join(f"w{w}" for w in row)) for i, row in enumerate(drawn.tolist())], "doc_id long, text string")
     model = lm.train(docs)
-    words = ["a", "b", "c", "", "dd", "ddd", "dddd", "d", "cd", "never"]
+    words = ["w1", "w2", "", "w77", "never"]
     found = lm.score(spark.createDataFrame([(i, "a " + w) for i, w in enumerate(words)], "doc_id long, text string"), model)
     assert found.count() == len(words)
     counts = [lm.Counts.merged(*(np.array(r[c]).astype(np.int64) for c in ("word", "context", "count"))) for r in model.counts.collect()]
     counts = [lm.Counts(c.word.view(np.uint64), c.context, c.count, c.at) for c in counts]
-    for context in (0, 17):
+    for context in np.argsort(-model.totals.customers)[:3]:
         parent, seen = model.totals.parent(np.zeros(1), np.zeros(1))[0], 0.0
         for shard, one in enumerate(counts):
-            made = lm.Predictions.of(one, model.totals, 200, shard)
+            made = lm.Predictions.of(one, model.totals, 20, shard)
             parent, seen = parent + made.parent.sum(), seen + made.seen[one.context == context].sum()
         ask = model.totals.new_table()[context] / (lm._STRENGTH + model.totals.customers[context])
-        assert seen + ask * parent == pytest.approx(1, abs=0.1)
+        assert seen + ask * parent == pytest.approx(1, abs=0.05)
 
 
 def test_tables_follow_the_restaurant_process():
@@ -71,9 +72,9 @@ def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 2), (3, "same words", 3), (3, "same words", 3), (None, "no id", 4), (None, None, 5), (4, "very long " * 300_000, 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id int").selectExpr("*", "1 as shard", "'x' as word")
     model = lm.train(docs)
-    got = {r.doc_id: r.n_tokens for r in lm.score(docs, model).collect()}
-    assert got == {1: 1, 2: 1, 3: 6, None: 4, 4: 600_001}
+    got = sorted((str(r.doc_id), r.n_tokens) for r in lm.score(docs, model).collect())
+    assert got == [("1", 1), ("2", 1), ("3", 3), ("3", 3), ("4", 600_001), ("None", 1), ("None", 3)]
     none = docs.limit(0)
     assert lm.score(none, lm.train(none)).collect() == []
     unknown = lm.score(docs, lm.train(none)).collect()
-    assert len(unknown) == 5 and all(r.n_known == 0 and math.isfinite(r.score) for r in unknown)
+    assert len(unknown) == 7 and all(r.n_known == 0 and math.isfinite(r.score) for r in unknown)
