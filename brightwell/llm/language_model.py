@@ -29,6 +29,8 @@ COMMON = 1 / 256
 _END = np.uint64(0)
 _CHUNK_BYTES = 1 << 21
 _STRENGTH = 5.0
+# Gibbs sweeps before tables are used.
+BURN_IN = 2
 SUMS = ("n_tokens", "n_known", "base_score", "score")
 _ENTRY = np.int64(CONTEXTS)
 
@@ -112,8 +114,9 @@ def seat(count: np.ndarray, weight: np.ndarray, discount: float, random: np.rand
 def sweeps(counts: Counts, totals: Totals, rounds: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Gibbs sweeps over these words: tables by entry, and by word at the parent; the parent's probability."""
     random = np.random.default_rng(seed)
-    tables = np.ones(len(counts.count), np.int64)
     weight = totals.new_table()[counts.context]
+    share = counts.by_word(counts.count) / max(totals.customers.sum(), 1)
+    tables = seat(counts.count, weight * share[counts.at], totals.discount, random)
     spare = (_STRENGTH + totals.parent_discount * totals.parent_tables) / (totals.words + 1)
     for _ in range(rounds):
         customers = counts.by_word(tables)
@@ -135,8 +138,8 @@ class Predictions:
     @classmethod
     def of(cls, counts: Counts, totals: Totals, samples: int, seed: int) -> "Predictions":
         seen, parent = np.zeros(len(counts.count)), np.zeros(len(counts.word))
-        for k, (tables, _, likely) in enumerate(sweeps(counts, totals, samples + 1, seed)):
-            if k:
+        for k, (tables, _, likely) in enumerate(sweeps(counts, totals, samples + BURN_IN, seed)):
+            if k >= BURN_IN:
                 seen += (counts.count - totals.discount * tables) / samples
                 parent += likely / samples
         return cls(counts, seen / (_STRENGTH + totals.customers[counts.context]), parent, counts.by_word(counts.count))
@@ -268,12 +271,13 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> La
     totals = Totals(customers, tables, int(words), _discount(once, twice), _discount(one_context, two_contexts), tables.sum(), words)
 
     def again(counts: Counts, shard: int) -> np.ndarray:
-        *_, (tables, above, _) = sweeps(counts, totals, 3, shard)
+        *_, (tables, above, _) = sweeps(counts, totals, BURN_IN + 1, shard)
         return np.concatenate([by_context(counts, tables), [above.sum()]])
 
-    found = summed(again)
-    totals.tables, totals.parent_tables = found[:CONTEXTS], found[CONTEXTS]
-    totals.parent_customers = totals.tables.sum()
+    for _ in range(2):
+        found = summed(again)
+        totals.tables, totals.parent_tables = found[:CONTEXTS], found[CONTEXTS]
+        totals.parent_customers = totals.tables.sum()
 
     tokens = int(customers.sum())
 
