@@ -28,6 +28,8 @@ GIFT_LOG_COLUMNS = ["uid", "vid", "good_id", "gold", "timestamp", "type", "recv_
 
 VALID = "valid"
 QUARANTINE = "quarantine"
+# Epoch seconds of the first and last moment of the years 1 to 9999.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def parse_gold(gifts: DataFrame) -> DataFrame:
@@ -45,6 +47,11 @@ def valid_gifts(gifts: DataFrame) -> DataFrame:
     return gifts.withColumn("gold", int32_or_null(F.col("gold"))).where(F.col("gold").isNotNull())
 
 
+def rejected_gifts(gifts: DataFrame) -> DataFrame:
+    """Gifts whose gold is no strict 32-bit integer, as they came."""
+    return gifts.where(int32_or_null(F.col("gold")).isNull())
+
+
 def typed_gifts(gifts: DataFrame) -> DataFrame:
     """Valid gifts as table rows: gold INT and ``event_time`` from epoch seconds."""
     return valid_gifts(gifts).select(
@@ -52,7 +59,7 @@ def typed_gifts(gifts: DataFrame) -> DataFrame:
         "vid",
         "good_id",
         "gold",
-        F.timestamp_seconds(_epoch_seconds()).alias("event_time"),
+        event_time(_epoch_seconds()).alias("event_time"),
         "type",
         _recv_ts(),
     )
@@ -63,6 +70,11 @@ def _epoch_seconds() -> Column:
     return F.col("timestamp").try_cast("bigint")
 
 
+def event_time(epoch_seconds: Column) -> Column:
+    """Epoch seconds as TIMESTAMP; null when outside the years 1 to 9999."""
+    return F.when(epoch_seconds.between(*TIMESTAMP_SECONDS), F.timestamp_seconds(epoch_seconds))
+
+
 def _recv_ts() -> Column:
     """The collector's receive time as TIMESTAMP (text input is parsed)."""
     return F.col("recv_ts").try_cast("timestamp").alias("recv_ts")
@@ -84,7 +96,7 @@ def staged_gifts(gifts: DataFrame) -> DataFrame:
         parsed.alias("gold"),
         F.when(parsed.isNull(), F.col("gold")).alias("gold_text"),
         _epoch_seconds().alias("timestamp"),
-        F.timestamp_seconds(_epoch_seconds()).alias("event_time"),
+        event_time(_epoch_seconds()).alias("event_time"),
         "type",
         _recv_ts(),
         F.when(parsed.isNull(), F.lit(QUARANTINE)).otherwise(F.lit(VALID)).alias("quality"),
@@ -165,8 +177,13 @@ def area_report(streamer_gold: DataFrame, n: int = 4, group_keys: tuple[str, ...
 
 
 def utc_day(epoch_seconds: Column) -> Column:
-    """The UTC calendar date of epoch seconds, independent of session time zone."""
-    return F.date_from_unix_date(F.floor(epoch_seconds.try_cast("bigint") / F.lit(86400)).cast("int"))
+    """The UTC calendar date of epoch seconds, independent of session time zone.
+
+    Null when outside the years 1 to 9999.
+    """
+    seconds = epoch_seconds.try_cast("bigint")
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))
+    return F.when(seconds.between(*TIMESTAMP_SECONDS), day)
 
 
 def top_streamers_by_area(valid: DataFrame, broadcasts: DataFrame, n: int = 4) -> DataFrame:

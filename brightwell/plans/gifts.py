@@ -119,15 +119,15 @@ WHERE v.gold IS NOT NULL GROUP BY b.uid, b.area
 
 
 def top_streamers_by_area(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
-    """The flagship report: ingest gifts (quarantining bad gold), rank, write.
+    """The flagship report: set aside gifts with bad gold, rank, write.
 
-    The gift table is written once; the report reads only its ``vid`` and
-    ``gold`` columns, and is itself written to a folder and read back.
+    The report scans only ``vid`` and ``gold`` of the gift log. It and the
+    rejected gifts are written, each to a folder of its own.
     """
     gifts, broadcasts = _logs(spark, root)
-    valid, _quarantine = ingest_gift_log(gifts, workspace.new_dir(spark, "gift_log"))
+    g.rejected_gifts(gifts).write.parquet(workspace.new_dir(spark, "rejected_gifts"))
     report_dir = workspace.new_dir(spark, "area_report")
-    g.top_streamers_by_area(valid.select("vid", "gold"), broadcasts, n).write.parquet(report_dir)
+    g.top_streamers_by_area(g.valid_gifts(gifts.select("vid", "gold")), broadcasts, n).write.parquet(report_dir)
     return spark.read.parquet(report_dir)
 
 

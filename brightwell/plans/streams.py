@@ -50,7 +50,7 @@ def stream_broadcast_gold_windows(spark: SparkSession, root: str) -> DataFrame:
     base = workspace.new_dir(spark, "stream_gold_windows")
     out, quarantine, checkpoint = f"{base}/out", f"{base}/quarantine", f"{base}/checkpoint"
     stream_gifts.gold_windows(spark, workspace.table_path(root, "gift_events"), out, quarantine, checkpoint)
-    return stream_gifts.all_windows(spark, out, checkpoint)
+    return stream_gifts.all_windows(spark, out)
 
 
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:

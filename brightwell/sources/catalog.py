@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightwell.sources import fs
+from brightwell.sources.sinks import CSV_OPTIONS
 
 CAP_PREFIX = "cells.max_versions."
 
@@ -21,10 +22,8 @@ def _quote(name: str) -> str:
 
 def create_text_table(spark: SparkSession, name: str, columns_ddl: str) -> None:
     """Create a comma-delimited text table unless it exists (rows are kept)."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns_ddl}) USING csv "
-        "OPTIONS (sep ',', header 'false', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
-    )
+    options = ", ".join(f"{k} '{v}'" for k, v in CSV_OPTIONS.items()).replace("\\", "\\\\")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns_ddl}) USING csv OPTIONS (sep ',', {options})")
 
 
 def insert_into(df: DataFrame, name: str, overwrite: bool = False) -> None:

@@ -25,7 +25,7 @@ def read_partitioned(
     table = f"({query}) AS src"
     if bounds is None:
         row = spark.read.jdbc(url, f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {table}) AS b", properties=props).first()
-        lo, hi = (row["lo"], row["hi"]) if row is not None and row["lo"] is not None else (0, 0)
+        lo, hi = (row[0], row[1]) if row is not None and row[0] is not None else (0, 0)
     else:
         lo, hi = bounds
     return spark.read.jdbc(
@@ -41,4 +41,4 @@ def read_partitioned(
 
 def read_id_and_name(spark: SparkSession, url: str, table: str, num_partitions: int = 4, properties: dict[str, str] | None = None) -> DataFrame:
     """``id`` and ``name`` of a score table, split by ``id`` range."""
-    return read_partitioned(spark, url, f"SELECT id, name FROM {table}", "id", num_partitions, properties)
+    return read_partitioned(spark, url, f"SELECT id, name FROM {table}", "id", num_partitions, properties).toDF("id", "name")

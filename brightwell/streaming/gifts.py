@@ -32,7 +32,6 @@ def ingest(
     out: str,
     checkpoint: str,
     dedup: bool = False,
-    dedup_horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Stream the gift log into a typed table and a quarantine.
@@ -40,14 +39,10 @@ def ingest(
     Each micro-batch is written once to ``out/batch=<id>/quality=...``; the
     gift table is the ``valid`` rows and the quarantine the rest. With
     ``dedup`` a record equal in all seven columns to one seen before (nulls
-    equal) is dropped; the seen-set is streaming state. ``dedup_horizon``
-    bounds that state with a watermark on ``recv_ts`` (identical resends
-    share ``recv_ts``); without it the state keeps every distinct record.
+    equal) is dropped; the seen-set is streaming state with every distinct record.
     """
     stream = gift_stream(spark, gifts_path, max_files_per_trigger)
     if dedup:
-        if dedup_horizon:
-            stream = stream.withWatermark("recv_ts", dedup_horizon)
         stream = stream.dropDuplicates(list(GIFT_SCHEMA.fieldNames()))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -114,86 +109,46 @@ def gold_windows(
 ) -> None:
     """Sum valid gold per vid in ten-minute event-time windows.
 
-    A row is late, and left out, when it was received more than 30 minutes
-    after its event time. The watermark trails event time by the same 30
-    minutes, so a window is emitted once, when it can no longer change.
-    Invalid gold goes to ``quarantine`` through a second query on the same
-    source.
+    A gift is late, and left out, when it was received more than 30 minutes
+    after its event time. Each micro-batch writes its own sums to ``out`` and its
+    gifts with invalid gold to ``quarantine``; readers add the sums up. So the
+    result does not depend on the order in which gifts arrive.
     """
-    stream = gift_stream(spark, gifts_path, max_files_per_trigger)
-    event_time = F.timestamp_seconds(F.col("timestamp"))
-    counted = (
-        g.valid_gifts(stream)
-        .where(F.col("vid").isNotNull() & F.col("timestamp").isNotNull())
-        .withColumn("event_time", event_time)
-        .where(F.col("recv_ts") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}"))
-        .withWatermark("event_time", LATE_AFTER)
-    )
-    windows = counted.groupBy("vid", F.window("event_time", WINDOW).alias("w")).agg(
-        F.sum(F.col("gold").cast("bigint")).alias("gold_sum"), F.count(F.lit(1)).alias("gifts")
-    )
-    shaped = windows.select(
-        "vid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "gold_sum", "gifts"
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, out, batch_id)
-
-    common.run_until_drained(
-        lambda: shaped.writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{checkpoint}/windows")
-        .trigger(availableNow=True)
-        .start()
-    )
-    bad = stream.withColumn("_gold", int32_or_null(F.col("gold"))).where(F.col("_gold").isNull()).drop("_gold")
-
-    def bad_sink(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, quarantine, batch_id)
+        batch.persist()
+        timed = g.valid_gifts(batch).withColumn("event_time", g.event_time(F.col("timestamp")))
+        counted = timed.where(F.col("vid").isNotNull() & (F.col("recv_ts") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")))
+        sums = counted.groupBy("vid", F.window("event_time", WINDOW).alias("w")).agg(
+            F.sum(F.col("gold").cast("bigint")).alias("gold_sum"), F.count(F.lit(1)).alias("gifts"), F.max("recv_ts").alias("last_received")
+        )
+        shaped = sums.select(
+            "vid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "gold_sum", "gifts", "last_received"
+        )
+        common.write_batch(shaped, out, batch_id)
+        common.write_batch(g.rejected_gifts(batch), quarantine, batch_id)
+        batch.unpersist()
 
+    stream = gift_stream(spark, gifts_path, max_files_per_trigger)
     common.run_until_drained(
-        lambda: bad.writeStream.foreachBatch(bad_sink)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True)
-        .start()
+        lambda: stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
 WINDOW_COLUMNS = ["vid", "window_start", "window_end", "gold_sum", "gifts"]
 
 
-def closed_windows(spark: SparkSession, out: str) -> DataFrame | None:
-    """Windows emitted so far by :func:`gold_windows`, or None."""
-    rows = common.read_batches(spark, out)
-    return None if rows is None else rows.select(*WINDOW_COLUMNS)
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still held in the aggregation state (not yet past the watermark).
-
-    Read from the checkpoint with Spark's state data source; at the end of a
-    bounded input they complete the result of the emitted windows.
-    """
-    state = spark.read.format("statestore").load(f"{checkpoint}/windows")
-    # Keys are (vid, window); values are the aggregation buffers in the
-    # order of the aggregates: the gold sum, then the gift count.
-    key_fields = state.schema["key"].dataType.fieldNames()
-    value_fields = state.schema["value"].dataType.fieldNames()
-    window = F.col("key").getField(key_fields[1])
-    return state.select(
-        F.col("key").getField(key_fields[0]).alias("vid"),
-        window.getField("start").alias("window_start"),
-        window.getField("end").alias("window_end"),
-        F.col("value").getField(value_fields[0]).cast("bigint").alias("gold_sum"),
-        F.col("value").getField(value_fields[1]).cast("bigint").alias("gifts"),
-    )
+def all_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Every window's sums over all batches written by :func:`gold_windows`."""
+    keys = WINDOW_COLUMNS[:3]
+    return common.read_batches(spark, out).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in WINDOW_COLUMNS[3:]))
 
 
-def all_windows(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """Emitted windows plus those still open in the state."""
-    opened = open_windows(spark, checkpoint)
-    closed = closed_windows(spark, out)
-    return opened if closed is None else closed.unionByName(opened)
+def final_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Windows that no gift can change: one was received 30 minutes past their end."""
+    newest = common.read_batches(spark, out).agg(F.max("last_received").alias("newest"))
+    ended = F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}") < F.col("newest")
+    return all_windows(spark, out).join(F.broadcast(newest), ended).select(*WINDOW_COLUMNS)
 
 
 def static_broadcasts(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ checkpoint folder, so later calls in the same session reuse it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,6 +30,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a random child folder; work beside it.
         return current.rsplit("/", 1)[0]
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError(f"set {_CONF_KEY} to a folder that all machines share")
     root = tempfile.mkdtemp(prefix="brightwell-")
     sc.setCheckpointDir(root)
     return root

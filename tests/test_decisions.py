@@ -87,27 +87,43 @@ def test_small_file_rules(spark):
     assert len(small_file_records(df, keep_empty=True).collect()) == 3
 
 
-def test_recorded_tab_word_count(spark, tmp_path):
-    # Thirteen tab-separated lines holding 41 tokens, built for the test.
-    counts = {"Flink": 8, "HBase": 10, "Hadoop": 6, "Hive": 9, "Spark": 3, "Storm": 5}
-    tokens = [t for t, n in counts.items() for _ in range(n)]
-    sizes = [4, 3, 3, 4, 2, 5, 1, 3, 4, 3, 3, 4, 2]
-    lines, i = [], 0
-    for size in sizes:
-        lines.append("\t".join(tokens[i : i + size]))
-        i += size
+def test_tab_word_count_output(spark, tmp_path):
+    lines = ["fig\tplum\tfig", "plum", "apple\tfig\tZoo"]
     df = spark.createDataFrame([(x,) for x in lines], "value string")
-    assert w.total_line_length(df).collect()[0].total == 230
+    assert w.total_line_length(df).collect()[0].total == 29
     out = str(tmp_path / "wc")
     word_plans.count_tab_words(spark, df, out).collect()
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     text = b"".join(open(os.path.join(out, f), "rb").read() for f in parts)
-    assert text == b"Flink\t8\nHBase\t10\nHadoop\t6\nHive\t9\nSpark\t3\nStorm\t5\n"
-    assert len(text) == 49
+    assert text == b"Zoo\t1\napple\t1\nfig\t3\nplum\t2\n"
     with pytest.raises(Exception):
         word_plans.count_tab_words(spark, df, out)
 
 
+def test_log_lines_with_text_after_the_object_are_rejected(spark):
+    from brightwell.operators import raw_logs
+
+    good = '{"uid":"1","vid":"2","type":"video_info"}'
+    lines = [good, good + " ", good + "]", good + "] more", good + "],[1]", good + "," + good, good + "}", '{"a":1},"b":{']
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    kinds = {r.value: r.kind for r in raw_logs.classified_lines(df).collect()}
+    assert [kinds[x] for x in lines] == ["video_info"] * 2 + ["rejected"] * 6
+
+
+def test_csv_keeps_every_value(spark, tmp_path):
+    from brightwell.sources import catalog, sinks
+    from brightwell.workspace import unique_name
+
+    names = ["", None, " a ", 'say "x"', "back\\slash", "a,b", "two\nlines", "\\N.", '"', "é"]
+    df = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    sinks.append_csv(df, str(tmp_path / "csv"))
+    table = unique_name("names")
+    catalog.create_text_table(spark, table, "id INT, name STRING")
+    catalog.insert_into(df, table)
+    for back in (sinks.read_csv(spark, str(tmp_path / "csv"), df.schema), spark.table(table)):
+        assert dict(back.collect()) == dict(enumerate(names))
+
+
 def test_word_count_command_needs_two_paths(capsys):
     assert word_plans.main(["only-one"]) == 2
     assert "usage" in capsys.readouterr().err
@@ -121,12 +137,12 @@ def test_record_type_keeps_declaration_order(spark):
     assert [tuple(r) for r in df.collect()] == [("b", 20), (None, None)]
 
 
-def test_cluster_settings_scale_with_input():
+def test_cluster_settings_follow_the_task_slots():
     from brightwell.settings import cluster_settings
 
-    big = cluster_settings(100 * 2**40, 1000, 4)
-    small = cluster_settings(2**30, 2, 4)
-    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    big = cluster_settings(1000, 4)
+    small = cluster_settings(2, 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 12000
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 

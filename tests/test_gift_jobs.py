@@ -31,43 +31,25 @@ def test_matches_expected_sql(spark, data_dir, job, sql, folder):
     assert_same(job(spark, root), duck(root), sql)
 
 
-def _video_rows():
-    # Twenty made-up broadcasts: vid 1..20; videos 16..20 belong to
-    # streamers 1, 5, 8, 10 and 15; three areas.
-    area = {}
-    for s in (1, 4, 9, 12, 15):
-        area[s] = "US"
-    for s in (2, 5, 7, 10, 13):
-        area[s] = "ID"
-    for s in (3, 6, 8, 11, 14):
-        area[s] = "CN"
-    owner = {k: k for k in range(1, 16)}
-    owner.update({16: 1, 17: 5, 18: 8, 19: 10, 20: 15})
-    rows = []
-    for k in range(1, 21):
-        s = owner[k]
-        rows.append((str(8407173251000 + s), str(14943445328940000 + k), area[s], "1", "0", "1", 1, "0", "video_info"))
-    return rows
-
-
-def _gift_rows():
-    rows = []
-    for j in range(1, 41):
-        video = (j + 1) // 2
-        gold = 10 * ((j - 1) % 5 + 1)
-        rows.append(("1", str(14943445328940000 + video), "1", str(gold), 1, "gift_record", None))
-    return rows
-
-
 def test_worked_example_report(spark):
-    videos = spark.createDataFrame(_video_rows(), BROADCAST_SCHEMA)
-    gifts = spark.createDataFrame(_gift_rows(), GIFT_SCHEMA)
+    """Made-up streamers: five in the north, of whom the weakest is left out, and one in the south."""
+    owners = [("ann", "b1", "north"), ("bo", "b2", "north"), ("cy", "b3", "north"), ("di", "b4", "north"), ("ed", "b5", "north")]
+    owners += [("flo", "b6", "south"), ("ann", "b7", "north")]
+    videos = spark.createDataFrame([(u, v, a, "1", "0", "1", 1, "0", "video_info") for u, v, a in owners], BROADCAST_SCHEMA)
+    given = [("b1", "15"), ("b1", "4"), ("b7", "6"), ("b2", "25"), ("b3", "7"), ("b3", "1"), ("b4", "100"), ("b5", "3"), ("b6", "12"), ("b9", "50")]
+    gifts = spark.createDataFrame([("fan", v, "1", x, 1, "gift_record", None) for v, x in given], GIFT_SCHEMA)
     got = {r.area: r.top_n for r in g.top_streamers_by_area(g.valid_gifts(gifts), videos).collect()}
-    assert got == {
-        "CN": "8407173251008:120,8407173251003:60,8407173251014:50,8407173251006:30",
-        "ID": "8407173251005:160,8407173251010:140,8407173251002:70,8407173251007:70",
-        "US": "8407173251015:180,8407173251012:70,8407173251001:60,8407173251004:50",
-    }
+    assert got == {"north": "di:100,ann:25,bo:25,cy:8", "south": "flo:12"}
+
+
+def test_gifts_of_impossible_times_stay(spark):
+    times = [10**15, -(10**15), 1_772_323_200, None]
+    gifts = spark.createDataFrame([("fan", "v", "1", "2", t, "gift_record", None) for t in times], GIFT_SCHEMA)
+    for table in (g.typed_gifts(gifts), g.staged_gifts(gifts)):
+        assert sorted(str(r.event_time)[:10] for r in table.collect()) == ["2026-03-01", "None", "None", "None"]
+    videos = spark.createDataFrame([("u", "v", "A", "1", "0", "1", 1, "0", "video_info")], BROADCAST_SCHEMA)
+    days = g.daily_top_streamers_by_area(g.valid_gifts(gifts), videos).collect()
+    assert sorted((str(r.day), r.top_n) for r in days) == [("2026-03-01", "u:2"), ("None", "u:4")]
 
 
 def test_gold_validation_edges(spark):

@@ -106,22 +106,22 @@ def test_leaderboard_restarts_to_the_batch_report(spark, data_dir):
     assert_same(stream_gifts.current_leaderboard(spark, f"{base}/out"), duck(root), gifts.TOP_STREAMERS_BY_AREA_SQL)
 
 
-def test_windows_over_arrival_ordered_batches(spark, data_dir):
+def test_windows_over_unordered_batches(spark, data_dir):
+    """Four files in no order, one per batch; the first has a made-up gift dated a day ahead."""
     root = f"{data_dir}/sf0.01"
-    staging = os.path.join(tempfile.mkdtemp(prefix="arrivals-src-"), "parts")
-    # Cut the log into four arrival slices by receive time, as a collector
-    # would deliver it, and feed them one micro-batch at a time.
-    gifts_df = spark.read.parquet(f"{root}/gift_events.parquet")
-    ordered = gifts_df.withColumn("_slice", F.ntile(4).over(Window.orderBy("recv_ts")))
-    ordered.write.partitionBy("_slice").parquet(staging)
-    landing = tempfile.mkdtemp(prefix="arrivals-")
+    landing, files = _split_into_landing(spark, f"{root}/gift_events.parquet", 4, F.monotonically_increasing_id())
     base = tempfile.mkdtemp(prefix="windows-")
-    out, quarantine, checkpoint = f"{base}/out", f"{base}/q", f"{base}/ck"
-    for part in range(1, 5):
-        folder = os.path.join(staging, f"_slice={part}")
-        _arrive(landing, [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".parquet")])
-        stream_gifts.gold_windows(spark, landing, out, quarantine, checkpoint, max_files_per_trigger=1)
-    assert_same(stream_gifts.all_windows(spark, out, checkpoint), duck(root), streams.STREAM_BROADCAST_GOLD_WINDOWS_SQL)
+    ahead = spark.read.parquet(f"{root}/gift_events.parquet").where("vid is not null and timestamp is not null").orderBy("recv_ts").limit(1)
+    ahead = ahead.selectExpr("uid", "'ahead' as vid", "good_id", "'5' as gold", "timestamp + 86400 as timestamp", "type", "recv_ts")
+    ahead.coalesce(1).write.parquet(f"{base}/ahead")
+    first = [os.path.join(base, "ahead", f) for f in os.listdir(f"{base}/ahead") if f.endswith(".parquet")]
+    for some in (first, files[:2], files[2:]):
+        _arrive(landing, some)
+        stream_gifts.gold_windows(spark, landing, f"{base}/out", f"{base}/q", f"{base}/ck", max_files_per_trigger=1)
+    found = stream_gifts.all_windows(spark, f"{base}/out")
+    assert found.where("vid = 'ahead'").count() == 1
+    assert_same(found.where("vid <> 'ahead'"), duck(root), streams.STREAM_BROADCAST_GOLD_WINDOWS_SQL)
+    assert 0 < stream_gifts.final_windows(spark, f"{base}/out").count() <= found.count()
 
 
 def test_dedup_across_batches_and_restarts(spark, data_dir):
@@ -200,6 +200,6 @@ def test_bounded_dedup_state_on_arrival_order(spark, data_dir):
     for part in range(1, 4):
         folder = os.path.join(staging, f"_slice={part}")
         _arrive(landing, [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".parquet")])
-        stream_gifts.ingest(spark, landing, f"{base}/out", f"{base}/ck", dedup=True, dedup_horizon="1 hour")
+        stream_gifts.ingest(spark, landing, f"{base}/out", f"{base}/ck", dedup=True)
     table, _ = stream_gifts.ingested_tables(spark, f"{base}/out")
     assert_same(table, duck(root), streams.STREAM_GIFT_DEDUP_SQL)
