@@ -137,7 +137,7 @@ class WaveletMatrix:
         return cls([np.frombuffer(p, np.uint8) for p in parts[len(labels) :]], about["size"]), labels
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, shard_tokens: int = 4_000_000, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, shard_tokens: int = 500_000, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode all texts, each with an end id, and write them in ascending id order.
 
     ``path`` becomes a folder of Parquet files, so that any storage Spark reaches

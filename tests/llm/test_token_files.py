@@ -30,7 +30,7 @@ def test_matrix(size, highest):
         matrix.access(size)
 
 
-@pytest.mark.parametrize("shard", [4_000_000, 5000])
+@pytest.mark.parametrize("shard", [500_000, 5000])
 def test_documents_come_back(spark, sf0001, shard):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "text")
     odd = spark.createDataFrame([(None, "no id"), (-5, None), (-4, ""), (10**12, "word " * 20_000), (10**12, "again")], docs.schema)
