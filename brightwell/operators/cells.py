@@ -17,12 +17,11 @@ run on every cell in parallel:
 2. Within a run of consecutive puts to a cell, only the newest ``cap``
    distinct versions can survive, each with the value of its last put
    (trimmed versions never return). A run of deletes removes at most ``cap``
-   versions, so longer runs are cut to ``cap``. Usually one shuffle by cell
-   and a few windows do this; when a cell holds millions of edits, runs are
-   found from per-batch counts and ranked with a bounded window instead, so
-   no task has to sort that cell's whole history.
-3. What is left of a cell (short: bounded by its delete count) is replayed
-   in order by a SQL higher-order ``aggregate`` inside the JVM.
+   versions, so longer runs are cut to ``cap``. Runs are found from counts
+   per batch and ranked with a bounded window, so no task sorts the whole
+   history of a busy cell or row.
+3. What is left of a cell is applied in order, one edit at a time, by a task
+   that holds only the cell's current versions.
 
 Reads use aggregates (``max`` of ``(ts, value)`` per cell) rather than
 windows where they can, so a hot row is reduced in every map task.
@@ -30,8 +29,10 @@ windows where they can, so a hot row is reduced in every map task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import insort
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,8 +56,6 @@ PUT, DELETE, DELETE_ROW = "put", "delete", "delete_row"
 # they are joined without a broadcast.
 MAX_BROADCAST_FAMILIES = 10_000
 
-_VERSION = T.StructType([T.StructField("ts", T.LongType()), T.StructField("value", T.StringType())])
-
 
 def _cap_table(caps: DataFrame) -> tuple[DataFrame, int]:
     """(``family, cap`` to join, broadcast when proven small; the largest cap).
@@ -117,19 +116,29 @@ def _max_cap(caps: DataFrame) -> int:
 _CELL_KEYS = ["row_key", "family", "_qk", "_qn"]
 
 
-def _run_counts(edits: DataFrame) -> DataFrame:
-    """Each edit with ``_dels``/``_puts``: deletes/puts of its cell up to it.
+def _with_cell_keys(edits: DataFrame) -> DataFrame:
+    return (
+        edits.withColumn("_del", (F.col("op") == DELETE).cast("int"))
+        .withColumn("_qk", F.coalesce(F.col("qualifier"), F.lit("")))
+        .withColumn("_qn", F.col("qualifier").isNull())
+    )
+
+
+def _run_counts(pending: DataFrame, log: DataFrame) -> DataFrame:
+    """Each pending edit with ``_dels``/``_puts``: deletes/puts of its cell up to it.
 
     No task sorts a whole cell: per (cell, batch) counts are aggregated
     (partially, in every task), their running totals over a cell's batches
     give each batch's offset, and a window inside each (cell, batch) adds
-    the in-batch part. The big side stays partitioned by (cell, batch)
-    through the window and the join.
+    the in-batch part. Offsets come from the whole ``log``, so edits that a row
+    delete wiped count too. That can only cut a run in two, which keeps a few
+    more edits and changes no result.
+
+    The explicit repartition lets adaptive execution split a hot row in the
+    join before it, whose partitioning the windows would otherwise keep.
     """
-    e = edits.withColumn("_del", (F.col("op") == DELETE).cast("int")).withColumn(
-        "_qk", F.coalesce(F.col("qualifier"), F.lit(""))
-    ).withColumn("_qn", F.col("qualifier").isNull())
-    per_batch = e.groupBy(*_CELL_KEYS, "batch_id").agg(
+    cell_edits = _with_cell_keys(log.where(F.col("op").isin(PUT, DELETE)))
+    per_batch = cell_edits.groupBy(*_CELL_KEYS, "batch_id").agg(
         F.sum("_del").alias("_bd"), F.count(F.lit(1)).alias("_bn")
     )
     before = Window.partitionBy(*_CELL_KEYS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -140,8 +149,11 @@ def _run_counts(edits: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("_bn") - F.col("_bd")).over(before), F.lit(0)).alias("_p0"),
     )
     within = Window.partitionBy(*_CELL_KEYS, "batch_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    counted = e.withColumn("_dw", F.sum("_del").over(within)).withColumn(
-        "_pw", F.sum(F.lit(1) - F.col("_del")).over(within)
+    counted = (
+        _with_cell_keys(pending)
+        .repartition(*_CELL_KEYS, "batch_id")
+        .withColumn("_dw", F.sum("_del").over(within))
+        .withColumn("_pw", F.sum(F.lit(1) - F.col("_del")).over(within))
     )
     return (
         counted.join(offsets, [*_CELL_KEYS, "batch_id"], "inner")
@@ -151,8 +163,8 @@ def _run_counts(edits: DataFrame) -> DataFrame:
     )
 
 
-def _compressed_split(edits: DataFrame, max_cap: int) -> DataFrame:
-    """Per cell, the edits that can still matter, for logs with hot cells.
+def _compressed(pending: DataFrame, log: DataFrame, max_cap: int) -> DataFrame:
+    """Per cell, the pending edits of the log that can still matter.
 
     A put run is the puts between two deletes (same ``_dels``); only its
     ``cap`` newest distinct ts can survive, each with its last value. A
@@ -162,7 +174,7 @@ def _compressed_split(edits: DataFrame, max_cap: int) -> DataFrame:
     just the top ranks inside every task before the shuffle, so a hot cell
     is reduced where its edits are.
     """
-    runs = _run_counts(edits)
+    runs = _run_counts(pending, log)
     is_put = F.col("_del") == 0
     run = F.when(is_put, F.col("_dels")).otherwise(F.col("_puts"))
     # Puts rank by ts, newest first (equal ts share a rank); deletes by order.
@@ -180,97 +192,57 @@ def _compressed_split(edits: DataFrame, max_cap: int) -> DataFrame:
     return kept.select(*CELL, "cap", "batch_id", "seq", "op", "ts", "value")
 
 
-def _compressed_per_cell(edits: DataFrame) -> DataFrame:
-    """Per cell, the edits that can still matter, as ordered events.
+def _replay():
+    """Task function: final versions of cells, from their edits sorted by cell and order.
 
-    All windows refine the per-cell partitioning, so the log is shuffled
-    once and only re-sorted between windows. Each task sorts whole cells,
-    which suits logs without very hot cells.
+    Copies of an edit follow each other and take effect once. Being a closure, it
+    reaches Python workers that do not have this package.
     """
-    by_order = ["batch_id", "seq"]
-    is_delete = (F.col("op") == DELETE).cast("int")
-    w_cell = Window.partitionBy(*CELL).orderBy(*by_order).rowsBetween(Window.unboundedPreceding, 0)
-    runs = edits.withColumn("_del", is_delete).withColumn("_dels", F.sum("_del").over(w_cell)).withColumn(
-        "_puts", F.sum(F.lit(1) - F.col("_del")).over(w_cell)
-    )
-    # Puts of one run (same count of earlier deletes): the last put of each
-    # ts, and the rank of its ts among the run's distinct ts, newest first.
-    last_of_ts = Window.partitionBy(*CELL, "_dels", "_del", "ts").orderBy(
-        F.col("batch_id").desc(), F.col("seq").desc()
-    )
-    ts_rank = Window.partitionBy(*CELL, "_dels", "_del").orderBy(F.col("ts").desc())
-    # Deletes of one run (same count of earlier puts), in order; copies of
-    # a delete share a rank.
-    nth_delete = Window.partitionBy(*CELL, "_puts", "_del").orderBy(*by_order)
-    ranked = (
-        runs.withColumn("_last", F.row_number().over(last_of_ts))
-        .withColumn("_rank", F.dense_rank().over(ts_rank))
-        .withColumn("_nth", F.dense_rank().over(nth_delete))
-    )
-    keep_put = (F.col("_del") == 0) & (F.col("_last") == 1) & (F.col("_rank") <= F.col("cap"))
-    keep_delete = (F.col("_del") == 1) & (F.col("_nth") <= F.col("cap"))
-    return ranked.where(keep_put | keep_delete).select(*CELL, "cap", "batch_id", "seq", "op", "ts", "value")
-
-
-def _replay(events: Column, cap: Column) -> Column:
-    """Fold ordered events of one cell into its final versions, newest first."""
-    empty = F.array().cast(T.ArrayType(_VERSION))
-
-    def step(acc: Column, e: Column) -> Column:
-        added = F.sort_array(
-            F.concat(
-                F.filter(acc, lambda v: v["ts"] != e["ts"]),
-                F.array(F.struct(e["ts"].alias("ts"), e["value"].alias("value"))),
-            ),
-            asc=False,
-        )
-        return F.when(e["op"] == F.lit(PUT), F.slice(added, 1, cap)).otherwise(F.slice(acc, 2, cap))
-
-    return F.aggregate(events, empty, step)
-
 
-# Above this many edits in one cell, the log is reduced without sorting any
-# cell whole in one task.
-HOT_CELL_EDITS = 2_000_000
-
-
-def _largest_cell(log: DataFrame) -> int:
-    """Cell edits in the busiest cell of a log, counted on the raw log.
-
-    Only the key columns are scanned and counts are partial aggregates;
-    the result bounds the edits any cell has left after row deletes.
-    """
-    cell_edits = log.where(F.col("op").isin(PUT, DELETE)).select(*CELL)
-    top = cell_edits.groupBy(*CELL).count().agg(F.max("count")).collect()[0][0]
-    return int(top or 0)
-
-
-def _has_hot_cell(log: DataFrame, threshold: int) -> bool:
-    """Whether some cell of ``log`` holds more than ``threshold`` edits.
-
-    A log with no more edits than the threshold cannot have such a cell;
-    its row count needs no column data, so small logs skip the per-cell
-    count.
-    """
-    if log.count() <= threshold:
-        return False
-    return _largest_cell(log) > threshold
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, last, times, values = None, None, [], {}
+
+        def versions() -> list[tuple]:
+            return [(*cell, ts, values[ts]) for ts in times]
+
+        def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows) if rows else [()] * len(CELL_COLUMNS)
+            types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.string()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], CELL_COLUMNS)
+
+        for batch in batches:
+            rows = []
+            for *key, cap, batch_id, seq, op, ts, value in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != cell:
+                    rows += versions()
+                    cell, last, times, values = key, None, [], {}
+                if (batch_id, seq) == last:
+                    continue
+                last = (batch_id, seq)
+                if op == PUT:
+                    if ts not in values:
+                        insort(times, ts)
+                    values[ts] = value
+                    if len(times) > cap:
+                        del values[times.pop(0)]
+                elif times:
+                    del values[times.pop()]
+            yield as_batch(rows)
+        yield as_batch(versions())
+
+    return each
 
 
 def apply_edits(
     edits: DataFrame,
     caps: DataFrame,
     base: DataFrame | None = None,
-    hot_cell_edits: int = HOT_CELL_EDITS,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply an edit log in ``(batch_id, seq)`` order; return (table, quarantine).
 
     ``base`` is an existing cell table (already within its caps); its versions
     act as puts made before every edit. Edits naming an undeclared family go
-    to the quarantine and have no effect. When a cell holds more than
-    ``hot_cell_edits`` edits, the reduction splits cells across tasks (by
-    batch, with bounded per-run ranking); otherwise each cell is reduced by
-    one task after a single shuffle. Both give the same table.
+    to the quarantine and have no effect.
     """
     log = edits.select("row_key", "family", "qualifier", "ts", "value", "op", "batch_id", "seq")
     if base is not None:
@@ -284,17 +256,9 @@ def apply_edits(
         )
         log = prior.unionByName(log)
     known, quarantine = split_known_families(log, caps)
-    pending = _after_last_row_delete(known)
-    if _has_hot_cell(log, hot_cell_edits):
-        events = _compressed_split(pending, _max_cap(caps))
-    else:
-        events = _compressed_per_cell(pending)
-    # A set: copies of an edit (equal in batch_id and seq) collapse to one.
-    ordered = F.sort_array(F.collect_set(F.struct("batch_id", "seq", "op", "ts", "value")))
-    folded = events.groupBy(*CELL).agg(ordered.alias("_events"), F.first("cap").alias("_cap"))
-    table = folded.select(*CELL, F.explode(_replay(F.col("_events"), F.col("_cap"))).alias("_v")).select(
-        *CELL, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value")
-    )
+    events = _compressed(_after_last_row_delete(known), known, _max_cap(caps))
+    ordered = events.repartition(*CELL).sortWithinPartitions(*CELL, "batch_id", "seq")
+    table = ordered.mapInArrow(_replay(), CELL_SCHEMA)
     return table, quarantine
 
 
@@ -397,12 +361,10 @@ def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def delete_latest(table: DataFrame, family: str, qualifier: str) -> DataFrame:
     """The table with the newest version of one column removed in every row."""
-    newest = (
-        _column(table, family, qualifier)
-        .groupBy(*CELL)
-        .agg(F.max("ts").alias("ts"))
-    )
-    return table.join(newest, [*CELL, "ts"], "left_anti")
+    newest = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
+    in_column = F.col("family").eqNullSafe(F.lit(family)) & F.col("qualifier").eqNullSafe(F.lit(qualifier))
+    ranked = table.withColumn("_rank", F.row_number().over(newest))
+    return ranked.where(~in_column | (F.col("_rank") > 1)).drop("_rank")
 
 
 # Row-key comparisons a row filter can apply, by name.

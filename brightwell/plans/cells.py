@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightwell import workspace
@@ -30,11 +30,10 @@ def write_state(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.parquet(folder)
 
 
-def apply_edit_log(spark: SparkSession, edits: DataFrame, caps: DataFrame, quarantine: bool = True) -> DataFrame:
-    """Apply the edit log; write the new state (and the quarantine); return it."""
+def apply_edit_log(spark: SparkSession, edits: DataFrame, caps: DataFrame) -> DataFrame:
+    """Apply the edit log; write the new state and the quarantine; return the state."""
     table, rejected = c.apply_edits(edits, caps)
-    if quarantine:
-        rejected.write.parquet(workspace.new_dir(spark, "cell_quarantine"))
+    rejected.write.parquet(workspace.new_dir(spark, "cell_quarantine"))
     return write_state(table, workspace.new_dir(spark, "cells"))
 
 
@@ -135,33 +134,45 @@ CELLS_ROW_FILTER_SQL = _latest_sql("row_key >= 'u1' AND row_key < 'u5' AND row_k
 CELLS_DROP_TABLE_SQL = f"SELECT count(*) AS cells_before, false AS exists_after FROM ({CELLS_APPLY_EDITS_SQL})"
 
 
-def _state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The cell table the read jobs work on: the applied edit log."""
+def _state(spark: SparkSession, root: str, wanted: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The cell table that the edit log leaves, and the caps; nothing is written.
+
+    Cells do not affect each other, so a job that reads a few rows or columns
+    names them in ``wanted`` and only their edits are applied.
+    """
     edits, caps = _tables(spark, root)
-    return apply_edit_log(spark, edits, caps, quarantine=False), caps
+    return c.apply_edits(edits if wanted is None else edits.where(wanted), caps)[0], caps
+
+
+def _edits_of(*columns: tuple[str, str]) -> Column:
+    """Edits that can change one of these columns; a row delete changes all."""
+    found = F.col("op") == c.DELETE_ROW
+    for family, qualifier in columns:
+        found = found | ((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    return found
 
 
 def cells_get_row(spark: SparkSession, root: str) -> DataFrame:
     """Latest cell of every column of the requested rows."""
-    table, _ = _state(spark, root)
+    table, _ = _state(spark, root, F.col("row_key").isin(GET_KEYS))
     return c.get_rows(table, c.key_frame(spark, GET_KEYS))
 
 
 def cells_get_columns(spark: SparkSession, root: str) -> DataFrame:
     """Latest cells of the requested rows, for the chosen columns only."""
-    table, _ = _state(spark, root)
+    table, _ = _state(spark, root, F.col("row_key").isin(GET_KEYS) & _edits_of(*GET_COLUMNS))
     return c.get_columns(table, c.key_frame(spark, GET_KEYS), GET_COLUMNS)
 
 
 def cells_get_value(spark: SparkSession, root: str) -> DataFrame:
     """Per row that has info:age, the value of its newest version."""
-    table, _ = _state(spark, root)
+    table, _ = _state(spark, root, _edits_of(("info", "age")))
     return c.get_value(table, "info", "age")
 
 
 def cells_get_versions(spark: SparkSession, root: str) -> DataFrame:
     """Per row that has info:age, its two newest retained versions."""
-    table, caps = _state(spark, root)
+    table, caps = _state(spark, root, _edits_of(("info", "age")))
     return c.get_versions(table, caps, "info", "age", 2)
 
 
@@ -180,14 +191,15 @@ def cells_delete_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def cells_range_scan(spark: SparkSession, root: str) -> DataFrame:
     """Latest cells of the rows with keys in [u1, u2) by bytes."""
-    table, _ = _state(spark, root)
+    table, _ = _state(spark, root, (F.col("row_key") >= "u1") & (F.col("row_key") < "u2"))
     return c.scan(table, "u1", "u2")
 
 
 def cells_row_filter(spark: SparkSession, root: str) -> DataFrame:
     """Latest cells of the rows in [u1, u5) whose key is also <= u3."""
-    table, _ = _state(spark, root)
-    return c.scan(table, "u1", "u5", row_filter=c.row_key_filter("<=", "u3"))
+    up_to = c.row_key_filter("<=", "u3")
+    table, _ = _state(spark, root, (F.col("row_key") >= "u1") & (F.col("row_key") < "u5") & up_to)
+    return c.scan(table, "u1", "u5", row_filter=up_to)
 
 
 def _batch_ts() -> int:

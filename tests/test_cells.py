@@ -42,14 +42,13 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-@pytest.mark.parametrize("hot_cell_edits", [c.HOT_CELL_EDITS, 0], ids=["per_cell", "split"])
 @pytest.mark.parametrize("folder", folders())
-def test_apply_edits_matches_model(spark, data_dir, folder, hot_cell_edits):
+def test_apply_edits_matches_model(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     edits, caps = plans._tables(spark, root)
     cap_map = {r.family: r.max_versions for r in caps.collect()}
     want = model([tuple(r) for r in edits.select(*EDIT_SCHEMA_COLS).collect()], cap_map)
-    table, quarantine = c.apply_edits(edits, caps, hot_cell_edits=hot_cell_edits)
+    table, quarantine = c.apply_edits(edits, caps)
     assert _rows(table.select(*c.CELL_COLUMNS)) == want
     assert quarantine.where(F.col("family").isin(*cap_map)).count() == 0
 
@@ -67,8 +66,8 @@ _edit = st.tuples(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(_edit, max_size=30), st.sampled_from([c.HOT_CELL_EDITS, 0]))
-def test_random_edit_sequences(spark, raw, hot_cell_edits):
+@given(st.lists(_edit, max_size=30))
+def test_random_edit_sequences(spark, raw):
     edits = []
     for i, (rk, fam, q, ts, v, op) in enumerate(raw):
         if op == "delete_row":
@@ -80,10 +79,27 @@ def test_random_edit_sequences(spark, raw, hot_cell_edits):
     caps_rows = [("info", 3), ("level", 2)]
     df = spark.createDataFrame(edits, EDIT_SCHEMA)
     caps = spark.createDataFrame(caps_rows, "family string, max_versions int")
-    table, _ = c.apply_edits(df, caps, hot_cell_edits=hot_cell_edits)
+    table, _ = c.apply_edits(df, caps)
     assert _rows(table) == model(edits, dict(caps_rows))
 
 
+def test_cell_of_alternating_puts_and_deletes(spark):
+    n = 200_000
+    order = F.col("id")
+    edits = spark.range(n + 1).select(
+        F.lit("busy").alias("row_key"),
+        F.lit("info").alias("family"),
+        F.lit("state").alias("qualifier"),
+        order.alias("ts"),
+        order.cast("string").alias("value"),
+        F.when(order % 2 == 0, "put").otherwise("delete").alias("op"),
+        F.floor(order / 1000).alias("batch_id"),
+        order.alias("seq"),
+    )
+    caps = spark.createDataFrame([("info", 3)], "family string, max_versions int")
+    assert _rows(c.apply_edits(edits, caps)[0]) == {("busy", "info", "state", n, str(n)): 1}
+
+
 def test_retain_versions_matches_sql(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     assert_same(plans.cells_retain_versions(spark, root), duck(root), plans.CELLS_RETAIN_VERSIONS_SQL)

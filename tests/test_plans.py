@@ -3,13 +3,15 @@ shuffles, pruned scans and pushed-down key filters."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from brightwell.operators import cells as c
 from brightwell.operators import gifts as g
 from brightwell.plans import cells, gifts, scores, students, words
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "PythonUDF")
 
 RELATIONAL = [
     gifts.gift_totals_per_broadcast,
@@ -33,8 +35,6 @@ RELATIONAL = [
     scores.subject_students_gathered,
     students.student_age_counts,
     cells.cells_retain_versions,
-    cells.cells_get_row,
-    cells.cells_range_scan,
 ]
 
 
@@ -63,18 +63,19 @@ def test_report_reads_only_needed_columns(spark, sf001):
     assert "struct<uid:string,vid:string,area:string>" in plan
 
 
-def test_cell_edit_reduction_shuffles_once_per_side(spark, sf001):
+def test_hot_rows_are_split_after_the_row_delete_join(spark, sf001):
     edits, caps = cells._tables(spark, sf001)
-    table, _ = c.apply_edits(edits, caps)
-    plan = final_plan(table)
-    # One exchange routes edits to their cell; the other feeds the per-row
-    # delete aggregate. The replay reuses the per-cell partitioning.
-    assert plan.count("Exchange hashpartitioning") <= 3, plan
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = final_plan(c.apply_edits(edits, caps)[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Edits leave the join, which is by row, for tasks that hold one batch of one cell.
+    assert re.search(r"Exchange hashpartitioning\(row_key#\d+, family#\d+, _qk#\d+, _qn#\d+, batch_id#\d+L?, \d+\), REPARTITION_BY_COL", plan), plan
+    assert "WindowGroupLimit" in plan, plan
 
 
-def test_hot_cell_path_limits_runs_inside_tasks(spark, sf001):
-    edits, caps = cells._tables(spark, sf001)
-    table, _ = c.apply_edits(edits, caps, hot_cell_edits=0)
-    plan = final_plan(table)
-    assert "WindowGroupLimit" in plan, plan
-    assert not any(node in plan for node in PYTHON_NODES)
+def test_cell_reads_apply_only_the_edits_they_need(spark, sf001):
+    assert "In(row_key, [" in final_plan(cells.cells_get_row(spark, sf001))
+    assert "GreaterThanOrEqual(row_key,u1)" in final_plan(cells.cells_range_scan(spark, sf001))
