@@ -7,7 +7,7 @@ again as the next one's input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightwell.llm import exact_dedup, mixing, packing, quality, queries, simhash
@@ -15,22 +15,33 @@ from brightwell.llm.store import keep_rows, written
 from brightwell.llm.tokens import tokenizer_path
 from brightwell.workspace import table_path
 
+# Tells apart rows that share an id, from the first stage's result to the last duplicate filter.
+ROW = "row_number"
+
+
+def _order() -> Column:
+    """Which row stays: smaller ids first, null last; rows of one id by their number."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, each row with a number of its own."""
     model = queries.quality_model(spark, root)
-    return docs.where(quality.quality_score(docs["text"], model) >= 0.5)
+    return docs.where(quality.quality_score(docs["text"], model) >= 0.5).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each set of equal texts."""
-    return keep_rows(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    """One row of each set of equal texts, with the smallest id."""
+    found = exact_dedup.exact_duplicates(docs.withColumn("place", _order()), id_col="place")
+    return keep_rows(docs, found.where("kept").select(f"place.{ROW}"), ROW)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    return keep_rows(docs, groups.where("component_id is null or doc_id = component_id"))
+    """One row of each group of near duplicates, with the smallest id."""
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3, id_col=ROW)
+    placed = groups.join(docs.select(ROW, "doc_id"), ROW)
+    first = placed.groupBy("component_id").agg(F.min(_order()).alias("place"))
+    return keep_rows(docs, first.select(f"place.{ROW}"), ROW).drop(ROW)
 
 
 def balanced_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
