@@ -36,6 +36,8 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "caption"), ("table",))),
     "body": (("head",), ()),
 }
+# What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("head html base basefont bgsound link meta noframes noscript script style template title".split())
 WIDEST_COLUMN = 40
 
 _MARKUP = re.compile(
@@ -163,7 +165,13 @@ class Page:
                     found = at
         return found
 
+    def _leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.close(len(self.open) - 1)
+
     def start(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag in IMPLIED_ENDS and (at := self._find(*IMPLIED_ENDS[tag])):
             self.close(at)
         elif tag in BLOCKS and tag not in ("html", "body") and (at := self._find(("p",), ("table", *CELLS, "button"))):
@@ -235,6 +243,8 @@ class Page:
         return self.start("br", {}) if tag == "br" else None
 
     def text(self, text: str) -> None:
+        if text.strip(" \t\n\f\r"):
+            self._leave_head()
         top = self.open[-1]
         if top.hidden or not text:
             return

@@ -24,6 +24,8 @@ PAGES = [
     ("a < b <3 &lt;p&gt; </nothing>", "a < b <3 <p>"),
     ("text <a href='open", "text"),
     ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\nmeaning\nnext"),
+    ("<html><head><title>T</title>\n<meta charset=utf-8><p>Text<p>more", "Text\n\nmore"),
+    ("<head><title>T</title><noscript><img src=x>no</noscript> Text <b>more</b>", "Text more"),
 ]
 
 
