@@ -40,11 +40,15 @@ IMPLIED_ENDS = {
 IN_HEAD = frozenset("head html base basefont bgsound link meta noframes noscript script style template title".split())
 WIDEST_COLUMN = 40
 
+# A quote opens a value only right after an equals sign; elsewhere it is an ordinary character.
+_NAME, _EQUALS = r"[^ \t\n\f\r/>][^ \t\n\f\r/>=]*+", r"[ \t\n\f\r]*+=[ \t\n\f\r]*+"
 _MARKUP = re.compile(
-    r"<!--(?:.*?(?:-->|\Z))|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
+    r"<!--(?:.*?(?:-->|\Z))|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)"
+    rf"(?P<attributes>(?:[ \t\n\f\r/]++|{_NAME}(?:{_EQUALS}(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^ \t\n\f\r>\"'][^ \t\n\f\r>]*+|))?+)*+)"
+    r"(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S,
 )
-_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]+)))?")
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:{_EQUALS}(?:\"([^\"]*+)\"?|'([^']*+)'?|([^ \t\n\f\r>\"'][^ \t\n\f\r>]*+)|))?+")
 _BLANK = re.compile(r"[ \t\n\f\r]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _RULE = re.compile(r"([^{}]*)\{([^{}]*)\}")

@@ -25,6 +25,9 @@ PAGES = [
     ("text <a href='open", "text"),
     ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\nmeaning\nnext"),
     ("<html><head><title>T</title>\n<meta charset=utf-8><p>Text<p>more", "Text\n\nmore"),
+    ("a<img alt=\"24\" monitor\"> b <i class=\"x\">c</i> d", "a b c d"),
+    ("<a title=Bob's>one</a> two <a title='>'>three</a> it's", "one two three it's"),
+    ("<p hidden = \"a>b\">no<p title = '>'id=x>yes", "yes"),
     ("<head><title>T</title><noscript><img src=x>no</noscript> Text <b>more</b>", "Text more"),
 ]
 
@@ -41,7 +44,7 @@ def test_every_visible_word_stays_in_order():
 
 def test_odd_markup_takes_time_in_proportion():
     began = time.process_time()
-    for part in ("<a <b ", "<div>", "<p>", "<!--", "<td>", "<", "<b></i>", "<table>", "<a \"", "</p>"):
+    for part in ("<a <b ", "<div>", "<p>", "<!--", "<td>", "<", "<b></i>", "<table>", "<a \"", "<a b=\"", "<a b='c' =", "</p>"):
         visible_text(part * 20_000)
     assert time.process_time() - began < 20
 
