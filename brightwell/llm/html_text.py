@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -13,7 +14,12 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-UNSEEN = frozenset("head script style title template iframe noembed noframes datalist object audio video canvas svg math select".split())
+UNSEEN = frozenset("head script style title template iframe noembed noframes datalist object audio video canvas".split())
+# Parts of drawings and formulas that only serve others.
+UNDRAWN = {
+    "svg": frozenset("defs desc metadata symbol clippath mask marker pattern".split()),
+    "math": frozenset(("annotation", "annotation-xml")),
+}
 # Line breaks around each block, by tag: 1 begins a new line, 2 leaves an empty one.
 BLOCKS = {
     **dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split(), 2),
@@ -51,7 +57,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(rf"({_NAME})(?:{_EQUALS}(?:\"([^\"]*+)\"?|'([^']*+)'?|([^ \t\n\f\r>\"'][^ \t\n\f\r>]*+)|))?+")
 _BLANK = re.compile(r"[ \t\n\f\r]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-_RULE = re.compile(r"([^{}]*)\{([^{}]*)\}")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_FEATURE = re.compile(r"\(\s*(?:(min-|max-)?([a-z-]+)\s*(?::\s*([^()]+?))?|([^()]*[<>=][^()]*))\s*\)")
+_LENGTH = re.compile(r"([\d.]+)(px|em|rem|)")
+# A normal screen, with lengths in pixels.
+SCREEN = {
+    **{"width": 1280.0, "device-width": 1280.0, "height": 720.0, "device-height": 720.0},
+    **{"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine", "color": "8"},
+    **{"prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "prefers-contrast": "no-preference", "scripting": "enabled"},
+}
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)", re.I) for tag in RAW}
 
 
@@ -94,6 +108,7 @@ class Element:
     flow: Flow
     hidden: bool
     preserved: bool
+    drawn: bool = False
     marker: str = ""
     number: int = 0
     rows: list[list[str]] | None = None
@@ -133,6 +148,77 @@ def aligned(rows: list[list[str]]) -> str:
     return "\n".join(text)
 
 
+def _pixels(length: str) -> float | None:
+    found = _LENGTH.fullmatch(length.strip())
+    return float(found[1]) * (16 if "em" in found[2] else 1) if found and found[1].count(".") < 2 and found[1] != "." else None
+
+
+def _has_feature(term: str) -> bool | None:
+    """Whether SCREEN has a media feature; None if that is not known."""
+    found = _FEATURE.fullmatch(term)
+    if not found:
+        return None
+    bound, name, value, compared = found.groups()
+    if compared:
+        parts = re.split(r"\s*([<>]=?|=)\s*", compared.strip())
+        sides = [SCREEN.get(p, _pixels(p)) for p in parts[::2]]
+        if not all(isinstance(s, float) for s in sides):
+            return None
+        signs = {"<": float.__lt__, "<=": float.__le__, ">": float.__gt__, ">=": float.__ge__, "=": float.__eq__}
+        return all(signs[sign](a, b) for a, sign, b in zip(sides, parts[1::2], sides[1:]))
+    mine = SCREEN.get(name)
+    if mine is None or value is None:
+        return None if mine is None else True
+    if isinstance(mine, str):
+        return None if bound else mine == value
+    length = _pixels(value)
+    if length is None:
+        return None
+    return mine >= length if bound == "min-" else mine <= length if bound == "max-" else mine == length
+
+
+def on_screen(media: str) -> bool:
+    """Whether one of these media queries surely holds on a normal screen."""
+
+    def term(text: str) -> bool | None:
+        if text.startswith("not "):
+            held = term(text[4:].strip())
+            return None if held is None else not held
+        return text in ("all", "screen") if re.fullmatch(r"[a-z]+", text) else _has_feature(text)
+
+    def holds(query: str) -> bool:
+        whole = re.fullmatch(r"(not|only)\s+([a-z].*)", query, re.S)
+        either = [[term(t) for t in re.split(r"\s+and\s+", part)] for part in re.split(r"\s+or\s+", whole[2] if whole else query)]
+        if whole and whole[1] == "not":
+            return all(False in terms for terms in either)
+        return any(all(terms) for terms in either)
+
+    return not media.strip() or any(holds(q.strip()) for q in media.lower().split(","))
+
+
+def style_rules(sheet: str) -> Iterator[tuple[str, str]]:
+    """Selectors and declarations of the rules that hold on a normal screen."""
+    blocks, text = [["", True, ""]], ""
+    for part in re.split(r"([{}])", _COMMENT.sub(" ", sheet)):
+        if part == "{":
+            before, _, head = text.rpartition(";")
+            head, inside = head.strip(), blocks[-1]
+            if inside[0]:
+                inside[2] += before + ";"
+            # Rules inside other rules have longer selectors than they show.
+            holds = inside[1] and not inside[0]
+            if head.startswith("@"):
+                name, _, query = head[1:].replace("(", " (", 1).partition(" ")
+                holds = inside[1] and (name.lower() in ("layer", "supports") or name.lower() == "media" and on_screen(query))
+                head = inside[0]
+            blocks.append([head, holds, ""])
+        elif part == "}" and len(blocks) > 1:
+            selectors, holds, body = blocks.pop()
+            if holds and selectors:
+                yield selectors, body + text
+        text = "" if part in ("{", "}") else part
+
+
 def _number(value: str | None, most: int) -> int:
     return min(int(value), most) if value and value.isascii() and value.isdigit() else 1
 
@@ -148,12 +234,14 @@ class Page:
 
     def style(self, sheet: str) -> None:
         """Remember the tags, classes and ids that a style sheet hides."""
-        for selectors, body in _RULE.findall(sheet):
+        for selectors, body in style_rules(sheet):
             if _HIDING.search(body):
                 self.hiding.update(s.strip() for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s))
 
     def _is_hidden(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in UNSEEN or "hidden" in attributes or _HIDING.search(attributes.get("style", "")):
+        if tag in UNSEEN or any(tag in parts and self.count[kind] for kind, parts in UNDRAWN.items()):
+            return True
+        if "hidden" in attributes or _HIDING.search(attributes.get("style", "")):
             return True
         names = {tag, "#" + attributes.get("id", ""), *("." + c for c in attributes.get("class", "").split())}
         return not self.hiding.isdisjoint(names)
@@ -178,7 +266,7 @@ class Page:
             self._leave_head()
         if tag in IMPLIED_ENDS and (at := self._find(*IMPLIED_ENDS[tag])):
             self.close(at)
-        elif tag in BLOCKS and tag not in ("html", "body") and (at := self._find(("p",), ("table", *CELLS, "button"))):
+        elif tag in BLOCKS and tag not in ("html", "body", "option", "optgroup") and (at := self._find(("p",), ("table", *CELLS, "button"))):
             self.close(at)
         if tag in CELLS and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
             self.start("tr", {})
@@ -190,7 +278,12 @@ class Page:
             if tag == "hr" and not above.hidden:
                 above.flow.block(BLOCKS[tag])
             return
+        if tag == "text" and self.count["svg"] and not above.hidden:
+            # Each label of a drawing has a place of its own.
+            above.flow.space = True
         mine = Element(tag, above.flow, above.hidden or self._is_hidden(tag, attributes), above.preserved or tag in ("pre", "textarea"))
+        # In drawings and formulas a tag can end itself.
+        mine.drawn = tag in ("svg", "math") or above.drawn and tag != "foreignobject"
         if not mine.hidden:
             if tag in BLOCKS:
                 above.flow.block(self._breaks(tag))
@@ -266,7 +359,7 @@ def visible_text(html: str) -> str:
     after an empty line; list items have a dash or their number, and table cells
     stand in columns. Hidden are elements that browsers never render as text, and
     those hidden by an attribute, an inline style or a simple rule of a style
-    sheet before them. Broken markup is read as far as it goes.
+    sheet before them that holds on a normal screen. Broken markup is read as far as it goes.
     """
     page, at = Page(), 0
     while found := _MARKUP.search(html, at):
@@ -278,10 +371,15 @@ def visible_text(html: str) -> str:
         elif tag:
             attributes = {k.lower(): unescape(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(found["attributes"])}
             page.start(tag, attributes)
-            if tag in RAW:
+            if page.open[-1].drawn and page.open[-1].tag == tag and found["attributes"].endswith("/") and _ATTRIBUTE.sub("", found["attributes"]).endswith("/"):
+                page.end(tag)
+            elif tag in RAW:
                 stop = _RAW_END[tag].search(html, at)
                 inside = html[at : stop.start() if stop else len(html)]
-                page.style(inside) if tag == "style" else page.text(inside)
+                if tag != "style":
+                    page.text(inside)
+                elif on_screen(attributes.get("media", "")):
+                    page.style(inside)
                 at = stop.start() if stop else len(html)
     page.text(html[at:])
     page.close(1)

@@ -28,6 +28,10 @@ PAGES = [
     ("a<img alt=\"24\" monitor\"> b <i class=\"x\">c</i> d", "a b c d"),
     ("<a title=Bob's>one</a> two <a title='>'>three</a> it's", "one two three it's"),
     ("<p hidden = \"a>b\">no<p title = '>'id=x>yes", "yes"),
+    ("area <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math>", "area a=2"),
+    ("<svg><defs/><title>no</title><text x=1>Jan</text><text>F<tspan>eb</tspan></text></svg> end", "Jan Feb end"),
+    ("<p>Size: <select><option>S<option>M</select> each</p>", "Size:\nS\nM\neach"),
+    ("<style>@media print{.x{display:none}} .y{display:none}</style><i class=x>a</i><i class=y>b</i>", "a"),
     ("<head><title>T</title><noscript><img src=x>no</noscript> Text <b>more</b>", "Text more"),
 ]
 
@@ -37,6 +41,27 @@ def test_layout(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "media,holds",
+    [
+        ("screen", True),
+        ("print", False),
+        ("print, screen and (min-width: 40em)", True),
+        ("only screen and (max-width: 600px)", False),
+        ("not print", True),
+        ("not all and (monochrome)", False),
+        ("(400px <= width < 900px)", False),
+        ("(width>=900px)", True),
+        ("(max-width: 600px) or (orientation: landscape)", True),
+        ("(unheard-of: 1)", False),
+    ],
+)
+def test_rules_for_other_media_hide_nothing(media, holds):
+    sheet = f"/* }} */ @media {media} {{ b {{ color: red }} .x {{ display: none }} }} .y {{ display: none }}"
+    assert visible_text(f"<style>{sheet}</style><i class=x>a</i><i class=y>b</i>c") == ("c" if holds else "ac")
+    assert visible_text(f"<style media='{media}'>.x {{display: none}}</style><i class=x>a</i>c") == ("c" if holds else "ac")
+
+
 def test_every_visible_word_stays_in_order():
     html = "<div>" + "".join(f"<p>w{i}<span>v{i}</span><ul><li>x{i}</ul><table><tr><td>y{i}</table>" for i in range(200))
     assert re.findall(r"[vwxy]\d+", visible_text(html)) == [f"{c}{i}" for i in range(200) for c in "wvxy"]
