@@ -1,12 +1,14 @@
 """Text probabilities from a hierarchical Pitman-Yor model of words.
 
-Words follow contexts. A context is the word before, or rather one of CONTEXTS
-classes of it, and has a restaurant whose tables are customers of one parent
-that all share. So a word not yet seen after another is as likely as the parent
-has it. Tables are sampled by Gibbs sweeps, and probabilities averaged over them.
-
-Counts are kept by word, so a task has all contexts of its words and needs only
-the contexts' totals from others: two numbers for each of a fixed number.
+Words follow contexts. A context is the word before, and has a restaurant whose
+tables are customers of one parent that all share. So a word not yet seen after
+another is as likely as the parent has it. Tables are sampled by Gibbs sweeps,
+and probabilities averaged over them.
+
+Counts are kept by word. Each context's tables are sampled where its own word is
+kept, and their number is sent back to the words that follow it. A text's score
+is a sum over its words and over its pairs of neighbours, each looked up by hash,
+so no task needs all words or all contexts.
 """
 
 from __future__ import annotations
@@ -21,25 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brightwell.llm.store import text_bytes, text_or_empty, whole_runs, written
-from brightwell.llm.words import pieces, word_hashes
+from brightwell.llm.words import mixed, pieces, word_hashes
 
-CONTEXTS = 4096
-# A word with more than this share of all tokens is looked up in every task.
+# What every task knows of words and pairs with more than this share of all tokens.
 COMMON = 1 / 256
 _END = np.uint64(0)
 _CHUNK_BYTES = 1 << 21
 _STRENGTH = 5.0
 # Gibbs sweeps before tables are used.
 BURN_IN = 2
+SAMPLES = 4
 SUMS = ("n_tokens", "n_known", "base_score", "score")
-_ENTRY = np.int64(CONTEXTS)
 
 
 @dataclass
 class Counts:
     """Words by hash, and for each of their contexts how often they followed it.
 
-    Entries are sorted by word, then context.
+    Entries are sorted by word, then context; ``at`` is the place of their word.
     """
 
     word: np.ndarray
@@ -51,9 +52,11 @@ class Counts:
     def merged(cls, word: np.ndarray, context: np.ndarray, count: np.ndarray) -> "Counts":
         """From a word, context and count per entry, in any order and with repeats."""
         words, at = np.unique(word, return_inverse=True)
-        keys, entry = np.unique(at * _ENTRY + context, return_inverse=True)
+        contexts, place = np.unique(context, return_inverse=True)
+        size = max(len(contexts), 1)
+        keys, entry = np.unique(at * size + place, return_inverse=True)
         total = np.bincount(entry, count, minlength=len(keys)).astype(np.int64)
-        return cls(words, keys % _ENTRY, total, keys // _ENTRY)
+        return cls(words, contexts[keys % size], total, keys // size)
 
     def by_word(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.at, values, minlength=len(self.word))
@@ -61,27 +64,26 @@ class Counts:
 
 @dataclass
 class Totals:
-    """Customers and tables of every context, and those of their parent."""
+    """Sizes of the whole model."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    tokens: int
     words: int
-    discount: float = 0.8
-    parent_discount: float = 0.8
-    parent_customers: float = 0.0
-    parent_tables: float = 0.0
+    discount: float
+    parent_discount: float
+    parent_customers: float
+    parent_tables: float
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The parent's probability of words with these customers and tables there.
+    def spare(self) -> float:
+        """The parent's weight of a new table with one word; all words and one unknown word are equally likely."""
+        return (_STRENGTH + self.parent_discount * self.parent_tables) / (self.words + 1)
 
-        Below it all words and one unknown word are equally likely.
-        """
-        spare = (_STRENGTH + self.parent_discount * self.parent_tables) / (self.words + 1)
-        return (customers - self.parent_discount * tables + spare) / (_STRENGTH + self.parent_customers)
+    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The parent's probability of words with these customers and tables there."""
+        return (customers - self.parent_discount * tables + self.spare()) / (_STRENGTH + self.parent_customers)
 
-    def new_table(self) -> np.ndarray:
-        """Each context's weight of asking the parent for the next word."""
-        return _STRENGTH + self.discount * self.tables
+    def new_table(self, tables: np.ndarray) -> np.ndarray:
+        """The weight with which contexts of so many tables ask the parent for the next word."""
+        return _STRENGTH + self.discount * tables
 
 
 def seat(count: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -111,49 +113,44 @@ def seat(count: np.ndarray, weight: np.ndarray, discount: float, random: np.rand
     return tables
 
 
-def sweeps(counts: Counts, totals: Totals, rounds: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Gibbs sweeps over these words: tables by entry, and by word at the parent; the parent's probability."""
+def context_tables(context: np.ndarray, count: np.ndarray, likely: np.ndarray, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's number of tables, in order of contexts, and the place of every entry's context.
+
+    ``likely`` is the parent's probability of the entry's word.
+    """
     random = np.random.default_rng(seed)
-    weight = totals.new_table()[counts.context]
-    share = counts.by_word(counts.count) / max(totals.customers.sum(), 1)
-    tables = seat(counts.count, weight * share[counts.at], totals.discount, random)
-    spare = (_STRENGTH + totals.parent_discount * totals.parent_tables) / (totals.words + 1)
-    for _ in range(rounds):
-        customers = counts.by_word(tables)
-        above = seat(customers, np.float64(spare), totals.parent_discount, random)
-        likely = totals.parent(customers, above)
-        yield tables, above, likely
-        tables = seat(counts.count, weight * likely[counts.at], totals.discount, random)
+    contexts, at = np.unique(context, return_inverse=True)
+    tables = np.bincount(at, minlength=len(contexts))
+    for _ in range(2 * (BURN_IN + 1)):
+        seated = seat(count, totals.new_table(tables)[at] * likely, totals.discount, random)
+        tables = np.bincount(at, seated, minlength=len(contexts)).astype(np.int64)
+    return tables, at
 
 
-@dataclass
-class Predictions:
-    """Averaged probabilities of some words: in the contexts they were seen in, and at the parent."""
+def predictions(counts: Counts, tables: np.ndarray, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parent's probability of each word, and by what factor each entry's context raises it.
 
-    counts: Counts
-    seen: np.ndarray
-    parent: np.ndarray
-    total: np.ndarray
+    ``tables`` are those of the entries' contexts. The factor is on top of the
+    context's probability of asking the parent.
+    """
+    random = np.random.default_rng(seed)
+    weight = totals.new_table(tables)
+    likely = (counts.by_word(counts.count) / max(totals.tokens, 1))[counts.at]
+    seen, parent = np.zeros(len(counts.count)), np.zeros(len(counts.word))
+    for k in range(BURN_IN + SAMPLES):
+        seated = seat(counts.count, weight * likely, totals.discount, random)
+        customers = counts.by_word(seated)
+        now = totals.parent(customers, seat(customers, np.float64(totals.spare()), totals.parent_discount, random))
+        likely = now[counts.at]
+        if k >= BURN_IN:
+            seen += (counts.count - totals.discount * seated) / SAMPLES
+            parent += now / SAMPLES
+    return parent, 1 + seen / (weight * parent[counts.at])
 
-    @classmethod
-    def of(cls, counts: Counts, totals: Totals, samples: int, seed: int) -> "Predictions":
-        seen, parent = np.zeros(len(counts.count)), np.zeros(len(counts.word))
-        for k, (tables, _, likely) in enumerate(sweeps(counts, totals, samples + BURN_IN, seed)):
-            if k >= BURN_IN:
-                seen += (counts.count - totals.discount * tables) / samples
-                parent += likely / samples
-        return cls(counts, seen / (_STRENGTH + totals.customers[counts.context]), parent, counts.by_word(counts.count))
-
-    def look_up(self, word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count, probability of being seen in the context, and the parent's probability; 0 for other words."""
-        if not len(self.counts.word):
-            return np.zeros(len(word), np.int64), np.zeros(len(word)), np.zeros(len(word))
-        at = np.minimum(np.searchsorted(self.counts.word, word), len(self.counts.word) - 1)
-        known = self.counts.word[at] == word
-        keys = self.counts.at * _ENTRY + self.counts.context
-        entry = np.minimum(np.searchsorted(keys, at * _ENTRY + context), len(keys) - 1)
-        met = known & (keys[entry] == at * _ENTRY + context)
-        return self.total[at] * known, self.seen[entry] * met, self.parent[at] * known
+
+def pair_hashes(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word together with the word before."""
+    return mixed(mixed(context + np.uint64(0x9E3779B97F4A7C15)) * np.uint64(3) + word)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -172,7 +169,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         word = np.insert(words, after, _END)
         text = np.insert(np.array(owner)[part], after, np.array(owner)[ends])
         before = np.concatenate([[_END], word[:-1]])
-        return word, (before % np.uint64(CONTEXTS)).astype(np.int64), text, np.array(rows, np.int64)
+        return word, before, text, np.array(rows, np.int64)
 
     parts, last, owner, rows, size = [], [], [], [], 0
     for batch in batches:
@@ -195,103 +192,162 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
 
 
-_COUNTS = "shard int, word array<long>, context array<short>, count array<int>"
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
+
+
+def _by_shard(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts by shard, and where each shard begins and ends in it."""
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.Table]]:
+    """All rows of each key, from batches sorted by it."""
+    for table in whole_runs(batches, [key]):
+        keys = table.column(key).to_numpy()
+        for one in np.unique(keys):
+            start, stop = np.searchsorted(keys, one), np.searchsorted(keys, one, side="right")
+            yield int(one), table.slice(int(start), int(stop - start)).combine_chunks()
+
+
+def _flat(table, column: str) -> np.ndarray:
+    """The values of all lists in a column, one after the other; hashes are unsigned."""
+    values = table.column(column)
+    values = (values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values).flatten().to_numpy(zero_copy_only=False)
+    return values.view(np.uint64) if column in ("word", "context", "pair") else values
+
+
+def _read_counts(table) -> Counts:
+    return Counts.merged(*(_flat(table, c) for c in ("word", "context", "count")))
+
+
+_COUNTS = "shard int, word array<long>, context array<long>, count array<int>"
+_VALUES = "shard int, word array<long>, count array<int>, likely array<double>, ask array<double>, pair array<long>, gain array<float>"
 
 
 @dataclass
 class LanguageModel:
-    """Counts by word, one row for each shard of words, with the totals of all contexts."""
+    """Values of words and of pairs, by shards of their hashes; common ones are in every shard."""
 
-    counts: DataFrame
+    values: DataFrame
     shards: int
     totals: Totals
-    tokens: int
-    common: Predictions
-
-
-def _read_counts(word, context, count) -> Counts:
-    return Counts.merged(word.flatten().to_numpy().view(np.uint64), context.flatten().to_numpy().astype(np.int64), count.flatten().to_numpy())
+    common_words: np.ndarray
+    common_pairs: np.ndarray
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
     """Count the words of all ``docs`` by context and sample the restaurants' tables."""
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = ["shard", "word", "context", "count"]
+
+    def columns(found: Counts, order: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        values = found.word[found.at][order].view(np.int64), found.context[order].view(np.int64), found.count[order].astype(np.int32)
+        return [_lists(v, bounds) for v in values]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for word, context, _, _ in _tokens(batches):
             found = Counts.merged(word, context, np.ones(len(word), np.int64))
-            words = found.word[found.at]
-            shard = (words >> np.uint64(20)) % np.uint64(shards)
-            order = np.argsort(shard, kind="stable")
-            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            columns = [words[order].view(np.int64), found.context[order].astype(np.int16), found.count[order].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *(_lists(c, bounds) for c in columns)], ["shard", "word", "context", "count"])
+            order, bounds = _by_shard(_shard(found.word, shards)[found.at], shards)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *columns(found, order, bounds)], names)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, ["shard"]):
-            shard = table.column("shard").to_numpy()
-            for one in np.unique(shard):
-                mine = table.slice(int(np.searchsorted(shard, one)), int((shard == one).sum())).combine_chunks()
-                found = _read_counts(*(mine.column(c).combine_chunks() for c in ("word", "context", "count")))
-                columns = [found.word[found.at].view(np.int64), found.context.astype(np.int16), found.count.astype(np.int32)]
-                bounds = np.array([0, len(found.at)])
-                yield pa.RecordBatch.from_arrays([pa.array([one], pa.int32()), *(_lists(c, bounds) for c in columns)], ["shard", "word", "context", "count"])
+        for shard, table in _runs(batches, "shard"):
+            found = _read_counts(table)
+            whole = np.array([0, len(found.at)])
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *columns(found, np.arange(len(found.at)), whole)], names)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     parts = rows.mapInArrow(count, _COUNTS).repartition(shards, "shard").sortWithinPartitions("shard")
     counts = written(parts.mapInArrow(merge, _COUNTS), "word-counts")
 
-    def summed(step) -> np.ndarray:
-        """Column sums of what ``step`` returns for the counts of each shard."""
-
-        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = np.zeros(2 * CONTEXTS + 5)
-            for batch in batches:
-                for k in range(batch.num_rows):
-                    one = batch.slice(k, 1)
-                    mine = step(_read_counts(*(one.column(c) for c in (1, 2, 3))), one.column(0)[0].as_py())
-                    found[: len(mine)] += mine
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["cell", "total"])
-
-        found = np.zeros(2 * CONTEXTS + 5)
-        for cell, total in counts.mapInArrow(each, "cell long, total double").groupBy("cell").agg(F.sum("total")).collect():
-            found[cell] = total
-        return found
-
-    def by_context(counts: Counts, values: np.ndarray) -> np.ndarray:
-        return np.bincount(counts.context, values, minlength=CONTEXTS)
-
-    def first(counts: Counts, _: int) -> np.ndarray:
-        kinds = counts.by_word(np.ones(len(counts.at)))
-        some = [len(counts.word), (counts.count == 1).sum(), (counts.count == 2).sum(), (kinds == 1).sum(), (kinds == 2).sum()]
-        return np.concatenate([by_context(counts, counts.count), by_context(counts, np.ones(len(counts.at))), some])
-
-    found = summed(first)
-    customers, tables, (words, once, twice, one_context, two_contexts) = found[:CONTEXTS], found[CONTEXTS:-5], found[-5:]
-    totals = Totals(customers, tables, int(words), _discount(once, twice), _discount(one_context, two_contexts), tables.sum(), words)
-
-    def again(counts: Counts, shard: int) -> np.ndarray:
-        *_, (tables, above, _) = sweeps(counts, totals, BURN_IN + 1, shard)
-        return np.concatenate([by_context(counts, tables), [above.sum()]])
-
-    for _ in range(2):
-        found = summed(again)
-        totals.tables, totals.parent_tables = found[:CONTEXTS], found[CONTEXTS]
-        totals.parent_customers = totals.tables.sum()
-
-    tokens = int(customers.sum())
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Counts]]:
         for batch in batches:
             for k in range(batch.num_rows):
-                found = _read_counts(*(batch.slice(k, 1).column(c) for c in (1, 2, 3)))
-                kept = (found.by_word(found.count) > tokens * COMMON)[found.at]
-                columns = found.word[found.at][kept].view(np.int64), found.context[kept], found.count[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "context", "count"])
-
-    common = counts.mapInArrow(frequent, "word long, context long, count long").toArrow()
-    common = Counts.merged(*(common.column(c).to_numpy().view(t) for c, t in (("word", np.uint64), ("context", np.int64), ("count", np.int64))))
-    return LanguageModel(counts, shards, totals, tokens, Predictions.of(common, totals, 4, 1))
+                yield batch.column(0)[k].as_py(), _read_counts(batch.slice(k, 1))
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in each_shard(batches):
+            kinds = found.by_word(np.ones(len(found.at)))
+            some = [found.count.sum(), len(found.word), len(found.at), *((v == n).sum() for v in (found.count, kinds) for n in (1, 2))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(7)), pa.array(np.array(some, np.int64))], ["cell", "total"])
+
+    found = dict(counts.mapInArrow(sizes, "cell long, total long").groupBy("cell").agg(F.sum("total")).collect())
+    tokens, words, entries, once, twice, one_context, two_contexts = (found.get(k, 0) for k in range(7))
+    totals = Totals(tokens, words, _discount(once, twice), _discount(one_context, two_contexts), entries, words)
+
+    def above(found: Counts, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """Customers and tables of words at the parent while each context has one table for each word."""
+        kinds = found.by_word(np.ones(len(found.at))).astype(np.int64)
+        return kinds, seat(kinds, np.float64(totals.spare()), totals.parent_discount, np.random.default_rng(shard))
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, found in each_shard(batches):
+            often = found.word[found.by_word(found.count) > tokens * COMMON]
+            pair = np.flatnonzero(found.count > tokens * COMMON)
+            pairs = pair_hashes(found.word[found.at[pair]], found.context[pair])
+            columns = [pa.array([int(above(found, shard)[1].sum())]), *(_lists(v.view(np.int64), np.array([0, len(v)])) for v in (often, pairs))]
+            yield pa.RecordBatch.from_arrays(columns, ["tables", "word", "pair"])
+
+    found = counts.mapInArrow(common, "tables long, word array<long>, pair array<long>").toArrow()
+    common_words, common_pairs = (np.sort(_flat(found, c)) for c in ("word", "pair"))
+    totals.parent_tables = float(sum(found.column("tables").to_pylist()))
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every entry's count, to where its context's own word is."""
+        for shard, found in each_shard(batches):
+            likely = totals.parent(*above(found, shard))[found.at] * (found.count > 1)
+            order, bounds = _by_shard(_shard(found.context, shards), shards)
+            values = found.context[order].view(np.int64), found.count[order].astype(np.int32), likely[order].astype(np.float32)
+            columns = [pa.array(np.arange(shards, dtype=np.int32)), pa.array(np.full(shards, shard, np.int32)), *(_lists(v, bounds) for v in values)]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "asker", "context", "count", "likely"])
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The contexts' tables for every entry asked about, and last for the shard's own words."""
+        for shard, table in _runs(batches, "shard"):
+            tables, at = context_tables(_flat(table, "context"), _flat(table, "count"), _flat(table, "likely").astype(float), totals, shard)
+            sizes = table.column("context").combine_chunks().value_lengths().to_numpy()
+            bounds = np.concatenate([[0], np.cumsum(sizes), [len(at) + len(tables)]])
+            to = np.append(table.column("asker").to_numpy(), shard).astype(np.int32)
+            home = np.append(np.full(len(sizes), shard), shards).astype(np.int32)
+            total = np.append(np.zeros(len(sizes), np.int64), tables.sum())
+            values = _lists(np.concatenate([tables[at], tables]).astype(np.int32), bounds)
+            yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(home), pa.array(total), values], ["shard", "home", "total", "tables"])
+
+    asks = counts.mapInArrow(asked, "shard int, asker int, context array<long>, count array<int>, likely array<float>")
+    asks = asks.repartition(shards, "shard").sortWithinPartitions("shard", "asker")
+    answers = written(asks.mapInArrow(answered, "shard int, home int, total long, tables array<int>"), "context-tables")
+    totals.parent_customers = float(answers.agg(F.sum("total")).first()[0] or 0)
+
+    def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def everywhere(hashes: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Places of these hashes by shard, with common ones in each."""
+            hot = np.isin(hashes, often)
+            some, all_over = np.flatnonzero(~hot), np.flatnonzero(hot)
+            order, bounds = _by_shard(np.concatenate([_shard(hashes[some], shards), np.tile(np.arange(shards), len(all_over))]), shards)
+            return np.concatenate([some, np.repeat(all_over, shards)])[order], bounds
+
+        for shard, table in _runs(batches, "shard"):
+            found, given = _read_counts(table), _flat(table, "tables")
+            order, _ = _by_shard(_shard(found.context, shards), shards)
+            tables = np.empty(len(order), np.int64)
+            tables[order] = given[: len(order)]
+            parent, gain = predictions(found, tables, totals, shard)
+            # A word is followed as often as it occurs, as every text ends with a token that begins the next.
+            total = found.by_word(found.count)
+            ask = totals.new_table(given[len(order) :]) / (_STRENGTH + total)
+            word, bounds = everywhere(found.word, common_words)
+            values = found.word[word].view(np.int64), total[word].astype(np.int32), np.log10(parent[word]), np.log10(ask[word])
+            columns = [_lists(v, bounds) for v in values]
+            pairs = pair_hashes(found.word[found.at], found.context)
+            pair, bounds = everywhere(pairs, common_pairs)
+            columns += [_lists(v, bounds) for v in (pairs[pair].view(np.int64), np.log10(gain[pair]).astype(np.float32))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *columns], ["shard", "word", "count", "likely", "ask", "pair", "gain"])
+
+    both = counts.withColumn("home", F.lit(-1)).unionByName(answers.drop("total"), allowMissingColumns=True)
+    both = both.repartition(shards, "shard").sortWithinPartitions("shard", "home")
+    return LanguageModel(both.mapInArrow(valued, _VALUES), shards, totals, common_words, common_pairs)
 
 
 def _discount(once: float, twice: float) -> float:
@@ -299,6 +355,15 @@ def _discount(once: float, twice: float) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
 
 
+def _look_up(hashes: np.ndarray, known: np.ndarray, values: list[np.ndarray], otherwise: list[float]) -> list[np.ndarray]:
+    """Each column's values for these hashes, given for the sorted ``known`` ones."""
+    if not len(known):
+        return [np.full(len(hashes), o) for o in otherwise]
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    met = known[at] == hashes
+    return [np.where(met, v[at], o) for v, o in zip(values, otherwise)]
+
+
 def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -306,54 +371,51 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     ``base_score`` that of its words' smoothed frequencies alone, and ``n_known``
     counts tokens that the training texts have. A null text is empty.
 
-    Tokens go to the task that has their word's counts; every task knows the
-    few most common words, whose tokens are dealt over all. The sums of a chunk
-    of texts then meet again by the chunk's number.
+    Tokens go to the task that has their word's values, and once more to the one
+    that has their pair's; common ones are dealt over all tasks. The sums of a
+    chunk of texts then meet again by the chunk's number.
     """
-    shards, totals, common = model.shards, model.totals, model.common
-    base_total = np.log10(model.tokens + 0.5 * (totals.words + 1))
-    hot = common.counts.word
+    shards, totals = model.shards, model.totals
+    common_words, common_pairs = model.common_words, model.common_pairs
+    base_total = np.log10(totals.tokens + 0.5 * (totals.words + 1))
 
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for k, (word, context, text, rows) in enumerate(_tokens(batches)):
-            shard = ((word >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
-            often = np.isin(word, hot)
-            shard[often] = (text[often] + k) % shards
-            order = np.lexsort((word, shard))
-            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            columns = [word[order].view(np.int64), context[order].astype(np.int16), text[order].astype(np.int32)]
+            columns = []
+            for hashes, often in ((word, common_words), (pair_hashes(word, context), common_pairs)):
+                hot = np.isin(hashes, often)
+                shard = np.where(hot, (text + k) % shards, _shard(hashes, shards))
+                order = np.lexsort((hashes, shard))
+                bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+                columns += [_lists(hashes[order].view(np.int64), bounds), _lists(text[order].astype(np.int32), bounds)]
             chunk = pa.array(np.full(shards, task + k))
             # One of the chunk's rows carries its ids.
             carrier = np.where(np.arange(shards + 1) > k % shards, len(rows), 0)
             ids = pa.ListArray.from_arrays(pa.array(carrier.astype(np.int32)), pa.array(rows[:, 0], mask=rows[:, 1].astype(bool)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *(_lists(c, bounds) for c in columns), chunk, ids], names)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *columns, chunk, ids], names)
 
-    names = ["shard", "word", "context", "count", "chunk", "ids"]
+    names = ["shard", "word", "text", "pair", "pair_text", "chunk", "ids"]
+    events_schema = "shard int, word array<long>, text array<int>, pair array<long>, pair_text array<int>, chunk long, ids array<long>"
     sums_schema = "chunk long, ids array<long>, text array<int>, n_tokens array<int>, n_known array<int>, base_score array<double>, score array<double>"
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ask_parent = totals.new_table() / (_STRENGTH + totals.customers)
-        unknown = totals.parent(np.zeros(1), np.zeros(1))[0]
-        nothing = Counts.merged(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0))
-        for table in whole_runs(batches, ["shard"]):
-            shards_here, mine = table.column("shard").to_numpy(), None
-            for k, row in enumerate(table.combine_chunks().to_batches(max_chunksize=1)):
-                if not k or shards_here[k] != shards_here[k - 1]:
-                    mine = Predictions.of(nothing, totals, 1, 1)
-                if not row.column("chunk")[0].is_valid:
-                    mine = Predictions.of(_read_counts(*(row.column(c) for c in names[1:4])), totals, 4, int(shards_here[k]))
-                    continue
-                word, context, text = (row.column(c).flatten().to_numpy() for c in names[1:4])
-                word, context = word.view(np.uint64), context.astype(np.int64)
-                count, seen, parent = mine.look_up(word, context)
-                often = np.flatnonzero(np.isin(word, hot))
-                for all_words, some in zip((count, seen, parent), common.look_up(word[often], context[often])):
-                    all_words[often] = some
-                likely = seen + ask_parent[context] * np.where(count > 0, parent, unknown)
-                texts, at = np.unique(text, return_inverse=True)
-                values = np.ones(len(at)), count > 0, np.log10(count + 0.5) - base_total, np.log10(likely)
-                sums = [np.bincount(at, v, minlength=len(texts)).astype(t) for v, t in zip(values, (np.int32, np.int32, float, float))]
+        unknown = float(np.log10(totals.parent(np.zeros(1), np.zeros(1))[0]))
+        for _, table in _runs(batches, "shard"):
+            learned = table.column("chunk").null_count
+            mine = table.slice(0, learned)
+            words, pairs = _flat(mine, "word"), _flat(mine, "pair")
+            order, pair_order = np.argsort(words), np.argsort(pairs)
+            words, pairs = words[order], pairs[pair_order]
+            values = [_flat(mine, "count")[order], (_flat(mine, "likely") + _flat(mine, "ask"))[order]]
+            gains = [_flat(mine, "gain")[pair_order].astype(float)]
+            for row in table.slice(learned).to_batches(max_chunksize=1):
+                count, likely = _look_up(_flat(row, "word"), words, values, [0, unknown])
+                (gain,) = _look_up(_flat(row, "pair"), pairs, gains, [0.0])
+                texts, at = np.unique(np.concatenate([_flat(row, "text"), _flat(row, "pair_text")]), return_inverse=True)
+                sums = [np.bincount(at[: len(count)], v, minlength=len(texts)) for v in (np.ones(len(count)), count > 0, np.log10(count + 0.5) - base_total)]
+                sums.append(np.bincount(at, np.concatenate([likely, gain]), minlength=len(texts)))
+                sums = [v.astype(t) for v, t in zip(sums, (np.int32, np.int32, float, float))]
                 whole = np.array([0, len(texts)])
                 columns = [row.column("chunk"), row.column("ids"), *(_lists(c, whole) for c in (texts.astype(np.int32), *sums))]
                 yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "text", *SUMS])
@@ -369,9 +431,8 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
                 yield pa.RecordBatch.from_arrays(columns, ["id", *SUMS])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    found = rows.mapInArrow(events, _COUNTS + ", chunk long, ids array<long>").withColumn("is_event", F.lit(True))
-    learned = model.counts.select("*", F.lit(None).cast("long").alias("chunk"), F.lit(None).cast("array<long>").alias("ids"), F.lit(False).alias("is_event"))
-    both = learned.unionAll(found).repartition(shards, "shard").sortWithinPartitions("shard", "is_event")
-    parts = both.drop("is_event").mapInArrow(scored, sums_schema).repartition(shards, "chunk").sortWithinPartitions("chunk")
+    both = model.values.unionByName(rows.mapInArrow(events, events_schema), allowMissingColumns=True)
+    both = both.repartition(shards, "shard").sortWithinPartitions("shard", F.col("chunk").asc_nulls_first())
+    parts = both.mapInArrow(scored, sums_schema).repartition(shards, "chunk").sortWithinPartitions("chunk")
     sums = parts.mapInArrow(joined, "id long, n_tokens long, n_known long, base_score double, score double")
-    return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")

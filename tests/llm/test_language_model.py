@@ -43,15 +43,25 @@ def test_probabilities_add_up(spark):
     words = ["w1", "w2", "", "w77", "never"]
     found = lm.score(spark.createDataFrame([(i, "a " + w) for i, w in enumerate(words)], "doc_id long, text string"), model)
     assert found.count() == len(words)
-    counts = [lm.Counts.merged(*(np.array(r[c]).astype(np.int64) for c in ("word", "context", "count"))) for r in model.counts.collect()]
-    counts = [lm.Counts(c.word.view(np.uint64), c.context, c.count, c.at) for c in counts]
-    for context in np.argsort(-model.totals.customers)[:3]:
-        parent, seen = model.totals.parent(np.zeros(1), np.zeros(1))[0], 0.0
-        for shard, one in enumerate(counts):
-            made = lm.Predictions.of(one, model.totals, 20, shard)
-            parent, seen = parent + made.parent.sum(), seen + made.seen[one.context == context].sum()
-        ask = model.totals.new_table()[context] / (lm._STRENGTH + model.totals.customers[context])
-        assert seen + ask * parent == pytest.approx(1, abs=0.05)
+    ask, parent, total, gain = {}, {}, {}, {}
+    for r in model.values.collect():
+        ask.update(zip(r.word, r.ask))
+        parent.update(zip(r.word, r.likely))
+        total.update(zip(r.word, r["count"]))
+        gain.update(zip(r.pair, r.gain))
+    known = np.array(list(parent), np.int64).view(np.uint64)
+    unknown = model.totals.parent(np.zeros(1), np.zeros(1))[0]
+    for context in sorted(total, key=total.get)[-3:]:
+        pairs = lm.pair_hashes(known, np.full(1, context, np.int64).view(np.uint64)).view(np.int64).tolist()
+        likely = sum(10 ** (p + gain.get(k, 0)) for p, k in zip(parent.values(), pairs))
+        assert 10 ** ask[context] * (likely + unknown) == pytest.approx(1, abs=0.05)
+
+
+def test_every_word_is_a_context_of_its_own(spark):
+    """Words that always follow one other word are likely after it, however many such words there are."""
+    docs = spark.range(20_000).selectExpr("id as doc_id", "repeat(concat('a', id, ' b', id, ' '), 20) as text")
+    found = lm.score(docs, lm.train(docs)).selectExpr("sum(score) / sum(n_tokens) as mean").first()
+    assert found["mean"] > -0.45
 
 
 def test_tables_follow_the_restaurant_process():
