@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwell.llm import caps, exact_dedup, html_text, language_model, mixing, packing, quality, simhash, toxicity, wavelet
+from brightwell.llm import (
+    caps,
+    exact_dedup,
+    fill_in_middle,
+    host_reputation,
+    html_text,
+    language_model,
+    merkle,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    wavelet,
+)
 from brightwell.llm.sampling import bounded_sample, fold
 from brightwell.llm.tokens import tokenizer_path
 from brightwell.workspace import new_dir, table_path
@@ -91,3 +105,69 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     model = language_model.train(docs.where(fold("doc_id", 5) != 1))
     scored = language_model.score(docs, model)
     return scored.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scored.columns[1:])
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Half of all documents rearranged for infilling; digests of each output and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(spark.read.parquet(table_path(root, "documents")))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's leaf, its language's root, the dataset's root, and whether its proof holds.
+
+    Each seventh document is checked with a changed length, which its proof must reveal.
+    """
+    docs = spark.read.parquet(table_path(root, "documents"))
+    changed = F.when(fold("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    rows = docs.select(
+        "doc_id",
+        "lang",
+        merkle.row_digest(*map(F.col, fields)).alias("leaf"),
+        merkle.row_digest(*[changed if f == "n_chars" else F.col(f) for f in fields]).alias("seen_leaf"),
+    )
+    proofs = merkle.merkle_proofs(rows, leaf_col="leaf", group_col="lang", order_col="doc_id")
+    checked = proofs.withColumn("folded_root", merkle.folded(F.col("row.seen_leaf"), F.col("steps")))
+    return checked.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("steps")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+# Which hosts to take pages from, whatever their reputation.
+URL_RULES = [
+    host_reputation.Rule("net", "/", host_reputation.BLOCK),
+    host_reputation.Rule("example.net", "/en/", host_reputation.ALLOW),
+    host_reputation.Rule("example.com", "/de/", host_reputation.BLOCK),
+    host_reputation.Rule("org", "/fr/", host_reputation.ALLOW),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to take each web page, by rules and by its host's share of good pages.
+
+    A page's path ends in the number of the document it shows. Where that document
+    is labelled, the page is good if the text is of good quality and not toxic.
+    """
+    pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url")
+    document = F.regexp_extract(host_reputation.url_path(F.col("url")), r"/([0-9]+)(?:\.[a-z]+)?/?$", 1).try_cast("bigint")
+    labels = spark.read.parquet(table_path(root, "labels")).groupBy("doc_id").agg(
+        F.min((F.col("quality") == 1) & ~F.coalesce(F.col("toxic") == 1, F.lit(False))).cast("int").alias("good")
+    )
+    known = pages.withColumn("document", document).join(labels.withColumnRenamed("doc_id", "document"), "document", "left")
+    return host_reputation.judge_urls(known, URL_RULES)
