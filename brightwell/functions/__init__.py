@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs. All of them stay inside the JVM."""
 
 from brightwell.functions.json import json_fields, json_object_fields
-from brightwell.functions.numbers import digits_to_long, int32_or_null, require_int32
+from brightwell.functions.numbers import digits_to_long, int32_or_null, known_seconds, require_int32
 from brightwell.functions.ranking import format_ranked_list
 from brightwell.functions.text import (
     pair_text,
@@ -16,6 +16,7 @@ __all__ = [
     "int32_or_null",
     "json_fields",
     "json_object_fields",
+    "known_seconds",
     "pair_text",
     "require_int32",
     "split_fields",

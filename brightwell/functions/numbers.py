@@ -34,3 +34,12 @@ def require_int32(text: Column, what: str = "value") -> Column:
 def digits_to_long(text: Column) -> Column:
     """ASCII digits only (no sign) as a 64-bit number, else null."""
     return F.when(text.rlike(DIGITS_ONLY), text.try_cast("bigint"))
+
+
+# Epoch seconds that count as a known time: up to the year 5138.
+END_OF_TIME = 100_000_000_000
+
+
+def known_seconds(seconds: Column) -> Column:
+    """Epoch seconds from 0 to below ``END_OF_TIME``, else null."""
+    return F.when((seconds >= 0) & (seconds < END_OF_TIME), seconds)

@@ -105,7 +105,7 @@ def _after_last_row_delete(edits: DataFrame) -> DataFrame:
     )
 
 
-def _max_cap(caps: DataFrame) -> int:
+def max_cap(caps: DataFrame) -> int:
     """The largest version cap of any family."""
     return _cap_table(caps)[1]
 
@@ -113,10 +113,10 @@ def _max_cap(caps: DataFrame) -> int:
 # A cell as non-null grouping keys: the family of a cell edit is always a
 # declared one, and a null qualifier becomes ("", true), so plain equality
 # joins and windows treat it as its own cell.
-_CELL_KEYS = ["row_key", "family", "_qk", "_qn"]
+CELL_KEYS = ["row_key", "family", "_qk", "_qn"]
 
 
-def _with_cell_keys(edits: DataFrame) -> DataFrame:
+def with_cell_keys(edits: DataFrame) -> DataFrame:
     return (
         edits.withColumn("_del", (F.col("op") == DELETE).cast("int"))
         .withColumn("_qk", F.coalesce(F.col("qualifier"), F.lit("")))
@@ -137,34 +137,39 @@ def _run_counts(pending: DataFrame, log: DataFrame) -> DataFrame:
     The explicit repartition lets adaptive execution split a hot row in the
     join before it, whose partitioning the windows would otherwise keep.
     """
-    cell_edits = _with_cell_keys(log.where(F.col("op").isin(PUT, DELETE)))
-    per_batch = cell_edits.groupBy(*_CELL_KEYS, "batch_id").agg(
+    cell_edits = with_cell_keys(log.where(F.col("op").isin(PUT, DELETE)))
+    per_batch = cell_edits.groupBy(*CELL_KEYS, "batch_id").agg(
         F.sum("_del").alias("_bd"), F.count(F.lit(1)).alias("_bn")
     )
-    before = Window.partitionBy(*_CELL_KEYS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*CELL_KEYS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_batch.select(
-        *_CELL_KEYS,
+        *CELL_KEYS,
         "batch_id",
         F.coalesce(F.sum("_bd").over(before), F.lit(0)).alias("_d0"),
         F.coalesce(F.sum(F.col("_bn") - F.col("_bd")).over(before), F.lit(0)).alias("_p0"),
     )
-    within = Window.partitionBy(*_CELL_KEYS, "batch_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    counted = (
-        _with_cell_keys(pending)
-        .repartition(*_CELL_KEYS, "batch_id")
-        .withColumn("_dw", F.sum("_del").over(within))
-        .withColumn("_pw", F.sum(F.lit(1) - F.col("_del")).over(within))
+    return (
+        batch_run_counts(pending)
+        .join(offsets, [*CELL_KEYS, "batch_id"], "inner")
+        .withColumn("_dels", F.col("_d0") + F.col("_dels"))
+        .withColumn("_puts", F.col("_p0") + F.col("_puts"))
+        .drop("_d0", "_p0")
     )
+
+
+def batch_run_counts(pending: DataFrame) -> DataFrame:
+    """Each pending edit with the deletes/puts of its cell up to it in its own batch."""
+    within = Window.partitionBy(*CELL_KEYS, "batch_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        counted.join(offsets, [*_CELL_KEYS, "batch_id"], "inner")
-        .withColumn("_dels", F.col("_d0") + F.col("_dw"))
-        .withColumn("_puts", F.col("_p0") + F.col("_pw"))
-        .drop("_d0", "_p0", "_dw", "_pw")
+        with_cell_keys(pending)
+        .repartition(*CELL_KEYS, "batch_id")
+        .withColumn("_dels", F.sum("_del").over(within))
+        .withColumn("_puts", F.sum(F.lit(1) - F.col("_del")).over(within))
     )
 
 
-def _compressed(pending: DataFrame, log: DataFrame, max_cap: int) -> DataFrame:
-    """Per cell, the pending edits of the log that can still matter.
+def runs_cut_to_cap(runs: DataFrame, keys: Sequence[str], max_cap: int) -> DataFrame:
+    """Of each run of puts or deletes, the edits that can still matter.
 
     A put run is the puts between two deletes (same ``_dels``); only its
     ``cap`` newest distinct ts can survive, each with its last value. A
@@ -172,9 +177,8 @@ def _compressed(pending: DataFrame, log: DataFrame, max_cap: int) -> DataFrame:
     first ``cap`` deletes can remove anything. One rank window over
     (cell, kind, run) serves both, and its literal bound lets Spark keep
     just the top ranks inside every task before the shuffle, so a hot cell
-    is reduced where its edits are.
+    is reduced where its edits are. ``keys`` tell cells apart.
     """
-    runs = _run_counts(pending, log)
     is_put = F.col("_del") == 0
     run = F.when(is_put, F.col("_dels")).otherwise(F.col("_puts"))
     # Puts rank by ts, newest first (equal ts share a rank); deletes by order.
@@ -182,22 +186,41 @@ def _compressed(pending: DataFrame, log: DataFrame, max_cap: int) -> DataFrame:
     key2 = F.when(is_put, F.lit(0)).otherwise(F.col("seq"))
     keyed = runs.withColumn("_run", run).withColumn("_k1", key1).withColumn("_k2", key2)
     ranked = keyed.withColumn(
-        "_rank", F.dense_rank().over(Window.partitionBy(*_CELL_KEYS, "_del", "_run").orderBy("_k1", "_k2"))
+        "_rank", F.dense_rank().over(Window.partitionBy(*keys, "_del", "_run").orderBy("_k1", "_k2"))
     ).where(F.col("_rank") <= F.lit(max_cap))
     capped = ranked.where(F.col("_rank") <= F.col("cap"))
-    last_of_ts = Window.partitionBy(*_CELL_KEYS, "_del", "_run", "ts").orderBy(
+    last_of_ts = Window.partitionBy(*keys, "_del", "_run", "ts").orderBy(
         F.col("batch_id").desc(), F.col("seq").desc()
     )
-    kept = capped.withColumn("_last", F.row_number().over(last_of_ts)).where(~is_put | (F.col("_last") == 1))
-    return kept.select(*CELL, "cap", "batch_id", "seq", "op", "ts", "value")
+    return capped.withColumn("_last", F.row_number().over(last_of_ts)).where(~is_put | (F.col("_last") == 1))
+
+
+def version_editor():
+    """A function that applies a put or delete to a cell's versions, in place.
+
+    ``times`` are the versions in order, ``values`` their values. Being a
+    closure, it reaches Python workers that do not have this package.
+    """
+
+    def edit(times: list[int], values: dict, cap: int, op: str, ts: int, value: str | None) -> None:
+        if op == PUT:
+            if ts not in values:
+                insort(times, ts)
+            values[ts] = value
+            if len(times) > cap:
+                del values[times.pop(0)]
+        elif times:
+            del values[times.pop()]
+
+    return edit
 
 
 def _replay():
     """Task function: final versions of cells, from their edits sorted by cell and order.
 
-    Copies of an edit follow each other and take effect once. Being a closure, it
-    reaches Python workers that do not have this package.
+    Copies of an edit follow each other and take effect once.
     """
+    edit = version_editor()
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, last, times, values = None, None, [], {}
@@ -219,14 +242,7 @@ def _replay():
                 if (batch_id, seq) == last:
                     continue
                 last = (batch_id, seq)
-                if op == PUT:
-                    if ts not in values:
-                        insort(times, ts)
-                    values[ts] = value
-                    if len(times) > cap:
-                        del values[times.pop(0)]
-                elif times:
-                    del values[times.pop()]
+                edit(times, values, cap, op, ts, value)
             yield as_batch(rows)
         yield as_batch(versions())
 
@@ -256,7 +272,8 @@ def apply_edits(
         )
         log = prior.unionByName(log)
     known, quarantine = split_known_families(log, caps)
-    events = _compressed(_after_last_row_delete(known), known, _max_cap(caps))
+    events = runs_cut_to_cap(_run_counts(_after_last_row_delete(known), known), CELL_KEYS, max_cap(caps))
+    events = events.select(*CELL, "cap", "batch_id", "seq", "op", "ts", "value")
     ordered = events.repartition(*CELL).sortWithinPartitions(*CELL, "batch_id", "seq")
     table = ordered.mapInArrow(_replay(), CELL_SCHEMA)
     return table, quarantine
@@ -354,6 +371,18 @@ def get_versions(table: DataFrame, caps: DataFrame, family: str, qualifier: str,
     )
 
 
+def family_maps(table: DataFrame, families: Sequence[str]) -> DataFrame:
+    """One row per row key: for each family, a map from qualifier to latest value.
+
+    Cells without a qualifier are left out, and rows that have no others. A family
+    without cells in a row gives an empty map; null values stay.
+    """
+    cells = latest(table.where(F.col("family").isin(list(families)) & F.col("qualifier").isNotNull()))
+    entry = F.struct("qualifier", "value")
+    maps = [F.map_from_entries(F.collect_list(F.when(F.col("family") == f, entry))).alias(f) for f in families]
+    return cells.groupBy("row_key").agg(*maps)
+
+
 def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The table without any cell of the given rows."""
     return table.join(keys, "row_key", "left_anti")

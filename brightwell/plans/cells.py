@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightwell import workspace
+from brightwell.operators import cell_changes
 from brightwell.operators import cells as c
 from brightwell.sources import catalog, fs
 
@@ -202,6 +203,37 @@ def cells_row_filter(spark: SparkSession, root: str) -> DataFrame:
     return c.scan(table, "u1", "u5", row_filter=up_to)
 
 
+def cells_scan_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every retained version of the cells of rows with keys in [u1, u2) by bytes."""
+    table, _ = _state(spark, root, (F.col("row_key") >= "u1") & (F.col("row_key") < "u2"))
+    return c.scan_versions(table, "u1", "u2")
+
+
+CELLS_SCAN_VERSIONS_SQL = f"SELECT * FROM ({CELLS_APPLY_EDITS_SQL}) WHERE row_key >= 'u1' AND row_key < 'u2'"
+
+
+def cells_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What every write batch changed in the latest versions of cells."""
+    edits, caps = _tables(spark, root)
+    return cell_changes.change_feed(edits, caps)
+
+
+def cells_export_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current cells as a catalog table with one row per row key and a map per family."""
+    table, _ = _state(spark, root)
+    name = workspace.unique_name("cell_rows")
+    catalog.save_overwrite(c.family_maps(table, ["info", "level"]), name)
+    return spark.table(name)
+
+
+_FAMILY_MAP_SQL = """
+coalesce(map_from_entries(list({{'k': qualifier, 'v': value}}) FILTER (WHERE family = '{0}')), MAP {{}}) AS {0}"""
+CELLS_EXPORT_TABLE_SQL = f"""
+SELECT row_key, {_FAMILY_MAP_SQL.format("info")}, {_FAMILY_MAP_SQL.format("level")}
+FROM ({_latest_sql("qualifier IS NOT NULL")}) GROUP BY row_key
+"""
+
+
 def _batch_ts() -> int:
     return int(time.time() * 1000)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightwell import workspace
+from brightwell.operators import search_index
 from brightwell.operators import words as w
 from brightwell.sources import containers, sinks
 from brightwell.sources.small_files import small_file_records
@@ -79,3 +80,10 @@ def count_packed_words(spark: SparkSession, packed: str, output: str, split_line
 def word_count_packed(spark: SparkSession, root: str) -> DataFrame:
     """Tab-split word counts over the contents of packed small files."""
     return count_packed_words(spark, _packed_sequence_files(spark, root), workspace.new_dir(spark, "packed_word_counts"))
+
+
+def small_files_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of the landing area with the files that hold it, from an index on disk."""
+    folder = workspace.new_dir(spark, "search_index")
+    search_index.build_index(_records(spark, root), folder)
+    return search_index.read_index(spark, folder)

@@ -7,7 +7,10 @@ later columns do not shift.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightwell.sources import fs
@@ -58,6 +61,38 @@ def save_append(df: DataFrame, name: str) -> None:
     df.write.mode("append").format(table_format(df.sparkSession, name)).saveAsTable(name)
 
 
+def replace_partitions(df: DataFrame, name: str, by: str, within: Column | None = None) -> None:
+    """Replace the partitions of a table that ``df`` has rows for; the others stay.
+
+    The table is created if it does not exist. ``within`` tells which partitions
+    ``df`` covers: those of them that it has no rows for are emptied.
+    """
+    spark = df.sparkSession
+    rows = df.select(*[c for c in df.columns if c != by], by).hint("rebalance", by)
+    if not spark.catalog.tableExists(name):
+        rows.write.format("parquet").partitionBy(by).saveAsTable(name)
+        return
+    covered = set() if within is None else {r[0] for r in spark.table(name).where(within).select(by).distinct().collect()}
+    with _only_given_partitions(spark):
+        rows.write.insertInto(name, overwrite=True)
+    stale = covered - {r[0] for r in df.select(by).distinct().collect()} if covered else covered
+    for value in stale:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in rows.schema if f.name != by)
+        spark.sql(f"INSERT OVERWRITE {_quote(name)} PARTITION ({by} = :value) SELECT {nothing} WHERE false", args={"value": value})
+
+
+@contextmanager
+def _only_given_partitions(spark: SparkSession) -> Iterator[None]:
+    """Overwriting a table replaces only the partitions that the new rows belong to."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def insert_values(spark: SparkSession, name: str, row: dict) -> None:
     """Append one literal row through SQL, values passed as parameters."""
     placeholders = ", ".join(f":{k}" for k in row)

@@ -44,9 +44,9 @@ def canon(v):
     if v is None:
         return None
     if isinstance(v, Row):
-        return tuple(canon(x) for x in v)
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(canon(x) for x in v.values())
+        return tuple((k, canon(v[k])) for k in sorted(v))
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if isinstance(v, dt.datetime):

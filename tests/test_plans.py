@@ -9,7 +9,7 @@ import pytest
 
 from brightwell.operators import cells as c
 from brightwell.operators import gifts as g
-from brightwell.plans import cells, gifts, scores, students, words
+from brightwell.plans import audience, cells, gifts, scores, students, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "PythonUDF")
 
@@ -35,6 +35,9 @@ RELATIONAL = [
     scores.subject_students_gathered,
     students.student_age_counts,
     cells.cells_retain_versions,
+    audience.peak_live_broadcasts_by_area,
+    audience.sender_retention_by_week,
+    audience.gift_late_share,
 ]
 
 
