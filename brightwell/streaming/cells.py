@@ -8,12 +8,14 @@ its row's ``delete_row`` edits, so each micro-batch:
    key) and its edits of undeclared families to the quarantine;
 2. recomputes only the rows the batch touched, from their buckets of the
    whole log (partition pruning skips the other buckets);
-3. writes the new table state (``state/batch=<id>``): the previous state
-   without those rows, plus their recomputed cells.
+3. writes the touched buckets of the table anew (``state/batch=<id>``): their
+   previous cells without those rows, plus the recomputed cells;
+4. writes a manifest (``manifest/batch=<id>``) that says where the newest state
+   of every bucket is. The newest manifest is the current table.
 
 A replayed batch writes new attempts with the same rows and readers take
-one finished attempt per batch, so replays are idempotent. The newest
-state batch is the current table.
+one finished attempt per batch, so replays are idempotent. A reader sees a
+batch wholly or not at all, because its manifest comes last.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brightwell.operators import cells as c
+from brightwell.sources import fs
 from brightwell.streaming import common
 
 EDIT_SCHEMA = T.StructType(
@@ -70,22 +73,33 @@ def apply_stream(
         # batch_id and seq) apply once.
         log = session.read.parquet(log_dir).where(F.col(BUCKET).isin(buckets))
         log = log.where(F.col(common.BATCH) <= F.lit(batch_id)).select(*EDIT_SCHEMA.fieldNames())
-        recomputed, _ = c.apply_edits(log.join(touched, "row_key", "left_semi"), caps)
-        previous = _state_before(session, state_dir, batch_id)
-        kept = previous.join(touched, "row_key", "left_anti") if previous is not None else None
-        new_state = recomputed if kept is None else kept.unionByName(recomputed)
-        common.write_batch(c.key_sorted(new_state), state_dir, batch_id)
+        state, _ = c.apply_edits(log.join(touched, "row_key", "left_semi"), caps)
+        places = _bucket_folders(session, folder, before=batch_id)
+        if previous := [places.pop(b) for b in buckets if b in places]:
+            kept = session.read.schema(c.CELL_SCHEMA).parquet(*previous).join(touched, "row_key", "left_anti")
+            state = kept.unionByName(state)
+        placed = state.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *c.CELL, "ts")
+        written = common.write_batch(placed, state_dir, batch_id, [BUCKET])
+        for child in fs.children(session, written):
+            if child.startswith(f"{BUCKET}="):
+                places[int(child.partition("=")[2])] = f"{written}/{child}"
+        manifest = session.createDataFrame(list(places.items()), f"{BUCKET} int, folder string")
+        common.write_batch(manifest.coalesce(1), f"{folder}/manifest", batch_id)
 
     common.run_until_drained(
         lambda: edits.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
-def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    state = common.latest_batch(spark, state_dir, before=batch_id)
-    return None if state is None else state.select(*c.CELL_COLUMNS)
+def _bucket_folders(spark: SparkSession, folder: str, before: int | None = None) -> dict[int, str]:
+    """Where the newest state of each bucket that has cells is, by the newest manifest."""
+    manifest = common.latest_batch(spark, f"{folder}/manifest", before)
+    return {} if manifest is None else {r[BUCKET]: r["folder"] for r in manifest.collect()}
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest cell-table state written by :func:`apply_stream`."""
-    return common.latest_batch(spark, f"{folder}/state").select(*c.CELL_COLUMNS)
+    """The cell table kept by :func:`apply_stream`."""
+    places = _bucket_folders(spark, folder).values()
+    if not places:
+        return spark.createDataFrame([], c.CELL_SCHEMA)
+    return spark.read.schema(c.CELL_SCHEMA).parquet(*places)

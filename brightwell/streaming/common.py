@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -47,21 +48,31 @@ def batch_folder(folder: str, batch_id: int) -> str:
 ATTEMPT = "attempt="
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows as a new attempt of that batch."""
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write one micro-batch's rows as a new attempt of that batch; return the attempt's folder."""
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{batch_folder(folder, batch_id)}/{fs.new_version_name(ATTEMPT)}")
+    path = f"{batch_folder(folder, batch_id)}/{fs.new_version_name(ATTEMPT)}"
+    w.parquet(path)
+    return path
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches that were begun below ``folder``, newest first."""
+    if not fs.exists(spark, folder):
+        return []
+    prefix = f"{BATCH}="
+    return sorted((int(c[len(prefix) :]) for c in fs.children(spark, folder) if c.startswith(prefix)), reverse=True)
 
 
-def finished_batches(spark: SparkSession, folder: str) -> list[str]:
-    """The newest finished attempt folder of every batch below ``folder``."""
+def finished_batches(spark: SparkSession, folder: str, after: int = -1) -> list[str]:
+    """The newest finished attempt folder of every batch with an id above ``after``."""
     if not fs.exists(spark, folder):
         return []
     paths = []
     for child in fs.children(spark, folder):
-        if child.startswith(f"{BATCH}="):
+        if child.startswith(f"{BATCH}=") and int(child.partition("=")[2]) > after:
             latest = fs.latest_completed(spark, f"{folder}/{child}", ATTEMPT)
             if latest is not None:
                 paths.append(latest)
@@ -77,31 +88,64 @@ def run_until_drained(start: Callable[[], StreamingQuery]) -> None:
         raise error
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
-    """All batches written below ``folder`` (column ``batch`` added), or None."""
-    paths = finished_batches(spark, folder)
+def read_batches(spark: SparkSession, folder: str, after: int = -1) -> DataFrame | None:
+    """All batches written below ``folder`` (column ``batch`` added), or None.
+
+    With ``after``, only batches with a greater id.
+    """
+    paths = finished_batches(spark, folder, after)
     if not paths:
         return None
     return spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
 
 
-def latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """The rows of the newest finished batch below ``folder`` (a snapshot).
+def latest_finished(spark: SparkSession, folder: str, before: int | None = None) -> tuple[int, str] | None:
+    """Id and folder of the newest finished batch below ``folder``.
 
     With ``before``, only batches with a smaller id count. Batch folders are
-    visited from the highest id down and only the first finished one is
-    read, so the cost does not grow with the stream's age.
+    visited from the highest id down until one is finished, so the cost does not
+    grow with the stream's age.
     """
-    if not fs.exists(spark, folder):
-        return None
-    prefix = f"{BATCH}="
-    ids = sorted(
-        (int(c[len(prefix):]) for c in fs.children(spark, folder) if c.startswith(prefix)), reverse=True
-    )
-    for batch_id in ids:
-        if before is not None and batch_id >= before:
-            continue
-        latest = fs.latest_completed(spark, batch_folder(folder, batch_id), ATTEMPT)
-        if latest is not None:
-            return spark.read.parquet(latest)
+    for batch_id in _batch_ids(spark, folder):
+        if before is None or batch_id < before:
+            latest = fs.latest_completed(spark, batch_folder(folder, batch_id), ATTEMPT)
+            if latest is not None:
+                return batch_id, latest
     return None
+
+
+def latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The rows of the newest finished batch below ``folder`` (a snapshot)."""
+    found = latest_finished(spark, folder, before)
+    return None if found is None else spark.read.parquet(found[1])
+
+
+COMPACT_EVERY = 50
+
+
+def write_changes(df: DataFrame, folder: str, keys: list[str], batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Write the rows that a micro-batch changed: for each key, its new state.
+
+    Every so many batches, the current rows are written as a snapshot, so that
+    readers need the newest snapshot and the few changes since.
+    """
+    write_batch(df, f"{folder}/changes", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        write_batch(current_rows(df.sparkSession, folder, keys), f"{folder}/snapshots", batch_id)
+
+
+def current_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
+    """Each key's newest row written by :func:`write_changes`."""
+    snapshot = latest_finished(spark, f"{folder}/snapshots")
+    since = -1 if snapshot is None else snapshot[0]
+    changes = read_batches(spark, f"{folder}/changes", after=since)
+    if snapshot is not None:
+        before = spark.read.parquet(snapshot[1])
+        if changes is None:
+            return before
+        changes = changes.unionByName(before.withColumn(BATCH, F.lit(since)))
+    if changes is None:
+        return None
+    state = [c for c in changes.columns if c not in (*keys, BATCH)]
+    newest = changes.groupBy(*keys).agg(F.max(F.struct(BATCH, *state)).alias("_newest"))
+    return newest.select(*keys, *[f"_newest.{c}" for c in state])

@@ -99,6 +99,22 @@ def current_leaderboard(spark: SparkSession, out: str) -> DataFrame:
     return common.latest_batch(spark, out)
 
 
+WINDOW_KEYS = ["vid", "window_start", "window_end"]
+WINDOW_COLUMNS = [*WINDOW_KEYS, "gold_sum", "gifts"]
+# What a batch writes: windows that are complete, those that still collect gifts,
+# gifts that came after their window was complete, and how far the log has come.
+KIND, FINAL, OPEN, MISSED, PROGRESS = "kind", "final", "open", "missed", "progress"
+
+
+def _window_sums(batch: DataFrame) -> DataFrame:
+    """Sums per vid and window of the batch's gifts that are valid and not late."""
+    timed = g.valid_gifts(batch).withColumn("event_time", g.event_time(F.col("timestamp")))
+    in_time = F.col("recv_ts") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")
+    sums = timed.where(F.col("vid").isNotNull() & in_time).groupBy("vid", F.window("event_time", WINDOW).alias("w"))
+    sums = sums.agg(F.sum(F.col("gold").cast("bigint")).alias("gold_sum"), F.count(F.lit(1)).alias("gifts"))
+    return sums.select("vid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "gold_sum", "gifts")
+
+
 def gold_windows(
     spark: SparkSession,
     gifts_path: str,
@@ -107,25 +123,35 @@ def gold_windows(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Sum valid gold per vid in ten-minute event-time windows.
+    """Sum valid gold per vid in ten-minute event-time windows; emit each one once.
+
+    A gift is late, and left out, when it was received more than 30 minutes after
+    its event time. So a window is complete when the log has come to 30 minutes
+    past its end. Each micro-batch adds its gifts to the windows that the batch
+    before left open, appends those that are complete now to the ``final`` ones,
+    and hands on the rest: it costs what the new gifts and open windows cost.
 
-    A gift is late, and left out, when it was received more than 30 minutes
-    after its event time. Each micro-batch writes its own sums to ``out`` and its
-    gifts with invalid gold to ``quarantine``; readers add the sums up. So the
-    result does not depend on the order in which gifts arrive.
+    Logs arrive in the order of receipt. If one does not, gifts of windows that
+    were complete already are kept apart as ``missed``. Gifts with invalid gold go
+    to ``quarantine``.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch.persist()
-        timed = g.valid_gifts(batch).withColumn("event_time", g.event_time(F.col("timestamp")))
-        counted = timed.where(F.col("vid").isNotNull() & (F.col("recv_ts") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")))
-        sums = counted.groupBy("vid", F.window("event_time", WINDOW).alias("w")).agg(
-            F.sum(F.col("gold").cast("bigint")).alias("gold_sum"), F.count(F.lit(1)).alias("gifts"), F.max("recv_ts").alias("last_received")
-        )
-        shaped = sums.select(
-            "vid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "gold_sum", "gifts", "last_received"
-        )
-        common.write_batch(shaped, out, batch_id)
+        before = common.latest_batch(session, out, before=batch_id)
+        come_to = 0 if before is None else before.where(F.col(KIND) == PROGRESS).select(F.unix_micros("window_end")).first()[0]
+        newest = max(come_to, batch.agg(F.max(F.unix_micros("recv_ts"))).first()[0] or 0)
+
+        complete_at = F.unix_micros(F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}"))
+        sums = _window_sums(batch).withColumn("after", complete_at <= come_to)
+        if before is not None:
+            left_open = before.where(F.col(KIND) == OPEN).select(*WINDOW_COLUMNS, F.lit(False).alias("after"))
+            sums = sums.unionByName(left_open).groupBy(*WINDOW_KEYS, "after").agg(*[F.sum(c).alias(c) for c in WINDOW_COLUMNS[3:]])
+        kind = F.when(F.col("after"), MISSED).when(complete_at <= newest, FINAL).otherwise(OPEN)
+        progress = session.range(1).select(F.timestamp_micros(F.lit(newest)).alias("window_end"), F.lit(PROGRESS).alias(KIND))
+        windows = sums.select(*WINDOW_COLUMNS, kind.alias(KIND)).unionByName(progress, allowMissingColumns=True)
+        common.write_batch(windows, out, batch_id, [KIND])
         common.write_batch(g.rejected_gifts(batch), quarantine, batch_id)
         batch.unpersist()
 
@@ -135,20 +161,16 @@ def gold_windows(
     )
 
 
-WINDOW_COLUMNS = ["vid", "window_start", "window_end", "gold_sum", "gifts"]
+def final_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Complete windows, each as it was emitted."""
+    return common.read_batches(spark, out).where(F.col(KIND) == FINAL).select(*WINDOW_COLUMNS)
 
 
 def all_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Every window's sums over all batches written by :func:`gold_windows`."""
-    keys = WINDOW_COLUMNS[:3]
-    return common.read_batches(spark, out).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in WINDOW_COLUMNS[3:]))
-
-
-def final_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Windows that no gift can change: one was received 30 minutes past their end."""
-    newest = common.read_batches(spark, out).agg(F.max("last_received").alias("newest"))
-    ended = F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}") < F.col("newest")
-    return all_windows(spark, out).join(F.broadcast(newest), ended).select(*WINDOW_COLUMNS)
+    """Every window up to now: complete, still open, and with the gifts that came out of order."""
+    done = common.read_batches(spark, out).where(F.col(KIND).isin(FINAL, MISSED)).select(*WINDOW_COLUMNS)
+    still_open = common.latest_batch(spark, out).where(F.col(KIND) == OPEN).select(*WINDOW_COLUMNS)
+    return done.unionByName(still_open).groupBy(*WINDOW_KEYS).agg(*[F.sum(c).alias(c) for c in WINDOW_COLUMNS[3:]])
 
 
 def static_broadcasts(spark: SparkSession, path: str) -> DataFrame:

@@ -19,20 +19,19 @@ def word_counts(
     delimiter: str = " ",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keep per-word counts as streaming state; snapshot them per batch.
+    """Keep per-word counts as streaming state; write those that a batch changed.
 
-    Lines are read from Parquet files with a ``value`` column. After each
-    micro-batch the full counts are written to ``out/batch=<id>``; the newest
-    snapshot is the current result.
+    Lines are read from Parquet files with a ``value`` column. A micro-batch costs
+    what its own words cost, however many were counted before.
     """
     lines = common.reader(spark, LINE_SCHEMA, max_files_per_trigger).parquet(common.stream_path(spark, lines_path))
     counts = w.word_count(lines, delimiter)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, out, batch_id)
+        common.write_changes(batch, out, ["word"], batch_id)
 
     common.run_until_drained(
-        lambda: counts.writeStream.outputMode("complete")
+        lambda: counts.writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -41,5 +40,5 @@ def word_counts(
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The newest word-count snapshot written by :func:`word_counts`."""
-    return common.latest_batch(spark, out)
+    """The counts kept by :func:`word_counts`."""
+    return common.current_rows(spark, out, ["word"])

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from brightwell.operators import cells as c
 from brightwell.plans import gifts, streams, words
+from brightwell.sources import fs
 from brightwell.streaming import cells as stream_cells
+from brightwell.streaming import common
 from brightwell.streaming import gifts as stream_gifts
 from tests.compare import assert_same, duck, folders
 from tests.test_cells import EDIT_SCHEMA_COLS, model
@@ -124,6 +126,67 @@ def test_windows_over_unordered_batches(spark, data_dir):
     assert 0 < stream_gifts.final_windows(spark, f"{base}/out").count() <= found.count()
 
 
+def _by_receipt(spark, source: str, parts: int) -> tuple[str, list[str]]:
+    """The gift log as it arrives: several files in the order of receipt."""
+    staging = os.path.join(tempfile.mkdtemp(prefix="received-"), "parts")
+    log = spark.read.parquet(source).withColumn("_slice", F.ntile(parts).over(Window.orderBy("recv_ts")))
+    log.repartition("_slice").write.partitionBy("_slice").parquet(staging)
+    folders_ = [os.path.join(staging, f"_slice={part}") for part in range(1, parts + 1)]
+    return tempfile.mkdtemp(prefix="landing-"), [os.path.join(d, f) for d in folders_ for f in sorted(os.listdir(d)) if f.endswith(".parquet")]
+
+
+def test_each_window_is_emitted_once(spark, data_dir):
+    """With restarts and a replayed batch, no window is emitted twice, changed later or missing."""
+    root = f"{data_dir}/{folders()[-1]}"
+    landing, files = _by_receipt(spark, f"{root}/gift_events.parquet", 6)
+    base = tempfile.mkdtemp(prefix="final-windows-")
+    args = (spark, landing, f"{base}/out", f"{base}/q", f"{base}/ck")
+    emitted = Counter()
+    for some in (files[:2], files[2:3], files[3:]):
+        _arrive(landing, some)
+        stream_gifts.gold_windows(*args, max_files_per_trigger=1)
+        now = Counter(tuple(r) for r in stream_gifts.final_windows(spark, f"{base}/out").collect())
+        assert not emitted - now and len(now) > len(emitted)
+        emitted = now
+    _forget_last_commit(f"{base}/ck")
+    stream_gifts.gold_windows(*args, max_files_per_trigger=1)
+    found = Counter(tuple(r) for r in stream_gifts.all_windows(spark, f"{base}/out").collect())
+    assert Counter(tuple(r) for r in stream_gifts.final_windows(spark, f"{base}/out").collect()) == emitted
+    assert not emitted - found and max(emitted.values()) == 1
+    assert_same(stream_gifts.all_windows(spark, f"{base}/out"), duck(root), streams.STREAM_BROADCAST_GOLD_WINDOWS_SQL)
+    # The last batch hands on only windows that gifts may still reach.
+    kept = common.latest_batch(spark, f"{base}/out").where("kind = 'open'")
+    assert 0 < kept.count() < sum(emitted.values()) / 10
+    assert common.read_batches(spark, f"{base}/out").where("kind = 'missed'").count() == 0
+
+
+def test_a_small_batch_of_edits_rewrites_its_buckets_only(spark):
+    edits = [(f"u{i}", "info", "name", 1, f"n{i}", "put", 1, i) for i in range(300)]
+    late = [("u7", "info", "name", 2, "new", "put", 2, 0), ("u8", None, None, 2, None, "delete_row", 2, 1)]
+    caps = spark.createDataFrame([("info", 2)], "family string, max_versions int")
+    base = tempfile.mkdtemp(prefix="cell-buckets-")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for i, some in enumerate((edits, late)):
+        spark.createDataFrame(some, stream_cells.EDIT_SCHEMA).coalesce(1).write.parquet(f"{base}/in{i}")
+        _arrive(landing, [f"{base}/in{i}/{f}" for f in os.listdir(f"{base}/in{i}") if f.endswith(".parquet")])
+        stream_cells.apply_stream(spark, landing, caps, f"{base}/t", f"{base}/ck")
+    written = [len([b for b in fs.children(spark, common.latest_finished(spark, f"{base}/t/state", before)[1]) if "bucket=" in b]) for before in (1, 2)]
+    assert written[0] == stream_cells.LOG_BUCKETS and 1 <= written[1] <= 2
+    got = Counter(tuple(r) for r in stream_cells.current_table(spark, f"{base}/t").collect())
+    assert got == model([*edits, *late], {"info": 2})
+
+
+def test_changed_rows_are_compacted(spark):
+    folder = f"{tempfile.mkdtemp(prefix='changes-')}/out"
+    totals = {}
+    for batch_id in range(7):
+        changed = {k: batch_id * 10 + k for k in range(batch_id % 3, 9, 3)}
+        totals |= changed
+        common.write_changes(spark.createDataFrame(list(changed.items()), "k int, n int"), folder, ["k"], batch_id, compact_every=3)
+        assert dict(map(tuple, common.current_rows(spark, folder, ["k"]).collect())) == totals
+    assert common.latest_finished(spark, f"{folder}/snapshots")[0] == 5
+
+
 def test_dedup_across_batches_and_restarts(spark, data_dir):
     root = f"{data_dir}/{folders()[-1]}"
     # Split by row position, so exact repeats land in different batches.
