@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightwell import workspace
-from brightwell.operators import cell_changes
+from brightwell.operators import cell_changes, cell_regions
 from brightwell.operators import cells as c
 from brightwell.sources import catalog, fs
 
@@ -234,6 +234,24 @@ FROM ({_latest_sql("qualifier IS NOT NULL")}) GROUP BY row_key
 """
 
 
+def cells_rebalance_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The cell table rewritten in sixteen key ranges of nearly equal size; the list of these."""
+    edits, caps = _tables(spark, root)
+    return cell_regions.rebalance(apply_edit_log(spark, edits, caps), workspace.new_dir(spark, "cell_regions"))
+
+
+CELLS_REBALANCE_REGIONS_SQL = f"""
+WITH k AS (
+  SELECT row_key, count(*) AS versions,
+         sum(8 + strlen(row_key) + strlen(family) + coalesce(strlen(qualifier), 0) + coalesce(strlen(value), 0)) AS size
+  FROM ({CELLS_APPLY_EDITS_SQL}) GROUP BY row_key),
+b AS (SELECT *, coalesce(sum(size) OVER (ORDER BY row_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+             sum(size) OVER () AS total FROM k)
+SELECT CAST(16 * before // total AS INTEGER) AS region, min(row_key), max(row_key), count(*), sum(versions)::BIGINT, sum(size)::BIGINT
+FROM b GROUP BY 1
+"""
+
+
 def _batch_ts() -> int:
     return int(time.time() * 1000)
 

@@ -12,6 +12,7 @@ from brightwell import workspace
 from brightwell.functions import pair_text
 from brightwell.operators import materialize
 from brightwell.operators.ranking import top_n_per_group, with_position
+from brightwell.operators.report_cards import report_cards
 from brightwell.sources import sinks
 
 
@@ -200,3 +201,17 @@ def subject_count_text_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 SUBJECT_COUNT_TEXT_SINK_SQL = "SELECT '(' || sub || ',' || CAST(count(*) AS VARCHAR) || ')' AS line FROM scores GROUP BY sub"
+
+
+def student_report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Every student's scores and ranks by subject, their total and its rank."""
+    return report_cards(_scores(spark, root))
+
+
+STUDENT_REPORT_CARDS_SQL = """
+WITH b AS (SELECT id, sub, max(score) AS score, max(name) AS name FROM scores WHERE score BETWEEN 0 AND 100 GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY sub ORDER BY score DESC) AS r FROM b),
+c AS (SELECT id, max(name) AS name, map_from_entries(list({'k': sub, 'v': score})) AS scores, map_from_entries(list({'k': sub, 'v': r})) AS ranks,
+             CAST(sum(score) AS BIGINT) AS total FROM r GROUP BY id)
+SELECT *, rank() OVER (ORDER BY total DESC) AS total_rank FROM c
+"""
