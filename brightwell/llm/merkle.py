@@ -22,6 +22,8 @@ from brightwell.operators.ranking import with_position
 
 # Nodes that one row of a shuffle holds, at most (at least one level).
 _SLOTS = 8
+# Groups of which a table is small enough to send to every task.
+_FEW_GROUPS = 100_000
 
 
 def field_text(value: Column) -> Column:
@@ -138,12 +140,12 @@ def merkle_proofs(rows: DataFrame, leaf_col: str, group_col: str, order_col: str
     order = [F.col("tree"), F.col("rank"), F.col("digest")]
     leaves = with_position(written(leaves, "merkle-leaves"), order, "position").drop("rank")
     trees = leaves.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    largest = trees.agg(F.max("size")).first()[0] or 0
-    placed = leaves.join(dealt_out(trees), "tree").withColumn("place", F.col("position") - F.col("first"))
+    largest, groups = trees.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*")).first()
+    trees = F.broadcast(trees) if groups <= _FEW_GROUPS else dealt_out(trees)
+    placed = leaves.join(trees, "tree").withColumn("place", F.col("position") - F.col("first"))
     passes, subroots = _climb(placed, largest, fanout)
 
     subroots = with_position(subroots.select("tree", "digest"), [F.col("tree")], "position")
-    groups = subroots.count()
     top = subroots.select(
         F.lit(0).alias("tree"),
         (F.col("position") - 1).alias("place"),
