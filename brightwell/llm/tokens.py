@@ -6,15 +6,15 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_CACHED = 400_000
+# Words that an encoder remembers, at most; beyond, it keeps those that it met again.
+_CACHED = 500_000
 _ENDS = "".join(c for c in punctuation if c != "'")
-_TEXTS_AT_ONCE = 64
+_CHARACTERS_AT_ONCE = 1 << 18
 # Unicode's White_Space characters.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _ENCODERS: dict[str, "Encoder"] = {}
@@ -33,6 +33,19 @@ def encoder(path: str) -> "Encoder":
     return _ENCODERS[path]
 
 
+def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in lists of about a million characters."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= _CHARACTERS_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 class Encoder:
     """Encodes as the tokenizer does, but each distinct word once.
 
@@ -45,9 +58,9 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self._special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        self._met_again: set[str] = set()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -58,10 +71,13 @@ class Encoder:
         A word and the punctuation after it are encoded apart. All go through the
         tokenizer as the lines of one text, which is much faster than one by one.
         """
-        if len(self._known) > _CACHED:
-            self._known.clear()
         known = self._known
         new = units.difference(known)
+        self._met_again.update(units.difference(new))
+        if len(known) > _CACHED:
+            kept = self._met_again if len(self._met_again) < _CACHED // 2 else units.difference(new)
+            known = self._known = {u: known[u] for u in kept}
+            self._met_again = set()
         blank = [u for u in new if u.isspace()]
         known.update(zip(blank, self._ids(blank)))
         new.difference_update(blank)
@@ -79,9 +95,8 @@ class Encoder:
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as unsigned 32-bit integers in this machine's byte order."""
-        texts = iter(texts)
-        while some := list(islice(texts, _TEXTS_AT_ONCE)):
-            split = [None if self._special.search(t) else self._UNITS.findall(t) for t in some]
+        for some in _groups(texts):
+            split = [None if any(s in t for s in self._special) else self._UNITS.findall(t) for t in some]
             self._learn(set().union(*filter(None, split)))
             for text, units in zip(some, split):
                 yield self._ids([text])[0] if units is None else b"".join(map(self._known.__getitem__, units))
