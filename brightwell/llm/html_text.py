@@ -25,7 +25,7 @@ BLOCKS = {
     **dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split(), 2),
     **dict.fromkeys(
         "html body div article section nav aside header footer main address form fieldset legend details summary "
-        "figcaption caption li dt dd center dir menu hgroup search option optgroup tr thead tbody tfoot".split(),
+        "figcaption caption li dt dd center dir menu dialog hgroup search option optgroup tr thead tbody tfoot".split(),
         1,
     ),
 }
@@ -56,7 +56,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(rf"({_NAME})(?:{_EQUALS}(?:\"([^\"]*+)\"?|'([^']*+)'?|([^ \t\n\f\r>\"'][^ \t\n\f\r>]*+)|))?+")
 _BLANK = re.compile(r"[ \t\n\f\r]+")
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_ABSENT = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+_INTEGER = re.compile(r"[ \t\n\f\r]*([-+]?[0-9]{1,9})(?![0-9])")
+# What buttons made by an input show if they have no value.
+BUTTONS = {"submit": "Submit", "reset": "Reset", "button": ""}
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _FEATURE = re.compile(r"\(\s*(?:(min-|max-)?([a-z-]+)\s*(?::\s*([^()]+?))?|([^()]*[<>=][^()]*))\s*\)")
 _LENGTH = re.compile(r"([\d.]+)(px|em|rem|)")
@@ -82,7 +86,8 @@ class Flow:
 
     def put(self, text: str) -> None:
         if self.parts:
-            self.parts.append("\n" * self.breaks if self.breaks else " " * self.space)
+            # Preformatted text may have ended its last line itself.
+            self.parts.append("\n" * (self.breaks - self.parts[-1].endswith("\n")) if self.breaks else " " * self.space)
         self.parts.append(text)
         self.breaks, self.space = 0, False
 
@@ -97,17 +102,23 @@ class Flow:
             self.space = True
 
     def text(self) -> str:
-        return "".join(self.parts)
+        return "".join(self.parts).rstrip("\n")
 
 
 @dataclass
 class Element:
-    """An open element: where its text goes, and what it adds when it ends."""
+    """An open element: where its text goes, and what it adds when it ends.
+
+    Nothing inside an absent element shows. Inside an invisible one, parts that
+    are visible again do, and inside a shut one its summary.
+    """
 
     tag: str
     flow: Flow
-    hidden: bool
-    preserved: bool
+    preserved: bool = False
+    absent: bool = False
+    invisible: bool = False
+    shut: bool = False
     drawn: bool = False
     marker: str = ""
     number: int = 0
@@ -115,6 +126,10 @@ class Element:
     span: tuple[int, int] = (1, 1)
     held: dict[int, int] = field(default_factory=dict)
 
+    @property
+    def hidden(self) -> bool:
+        return self.absent or self.invisible or self.shut
+
     def next_row(self) -> None:
         """Begin a row; columns not reached in the last one are a row further down their spans."""
         reached = len(self.rows[-1]) if self.rows else 0
@@ -219,6 +234,12 @@ def style_rules(sheet: str) -> Iterator[tuple[str, str]]:
         text = "" if part in ("{", "}") else part
 
 
+def _integer(value: str | None, otherwise: int) -> int:
+    """The number that an attribute begins with."""
+    found = _INTEGER.match(value or "")
+    return int(found[1]) if found else otherwise
+
+
 def _number(value: str | None, most: int) -> int:
     return min(int(value), most) if value and value.isascii() and value.isdigit() else 1
 
@@ -227,24 +248,41 @@ class Page:
     """Builds the tree of open elements and lays out their text as they end."""
 
     def __init__(self) -> None:
-        self.open = [Element("", Flow(), False, False)]
-        self.hiding: set[str] = set()
+        self.open = [Element("", Flow())]
+        self.absent: set[str] = set()
+        self.visibility: dict[str, bool] = {}
         self.count: Counter[str] = Counter()
         self.tables: list[Element] = []
 
     def style(self, sheet: str) -> None:
-        """Remember the tags, classes and ids that a style sheet hides."""
+        """Remember the tags, classes and ids that a style sheet hides or makes visible."""
         for selectors, body in style_rules(sheet):
-            if _HIDING.search(body):
-                self.hiding.update(s.strip() for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s))
+            absent, visibility = _ABSENT.search(body), _VISIBILITY.search(body)
+            if absent or visibility:
+                names = [s.strip() for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)]
+                self.absent.update(names if absent else ())
+                self.visibility.update((n, visibility[1].lower() == "visible") for n in names if visibility)
 
-    def _is_hidden(self, tag: str, attributes: dict[str, str]) -> bool:
+    def _is_absent(self, tag: str, attributes: dict[str, str], names: list[str]) -> bool:
         if tag in UNSEEN or any(tag in parts and self.count[kind] for kind, parts in UNDRAWN.items()):
             return True
-        if "hidden" in attributes or _HIDING.search(attributes.get("style", "")):
+        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             return True
-        names = {tag, "#" + attributes.get("id", ""), *("." + c for c in attributes.get("class", "").split())}
-        return not self.hiding.isdisjoint(names)
+        return bool(_ABSENT.search(attributes.get("style", ""))) or not self.absent.isdisjoint(names)
+
+    def _element(self, tag: str, attributes: dict[str, str]) -> Element:
+        """The new element, with what hides it and what it takes over from the one around it."""
+        above = self.open[-1]
+        names = [tag, *("." + c for c in attributes.get("class", "").split()), "#" + attributes.get("id", "")]
+        mine = Element(tag, above.flow, above.preserved or tag in ("pre", "textarea"))
+        mine.absent = above.absent or above.shut and tag != "summary" or self._is_absent(tag, attributes, names)
+        own = _VISIBILITY.search(attributes.get("style", ""))
+        visible = [self.visibility[n] for n in names if n in self.visibility] + ([own[1].lower() == "visible"] if own else [])
+        mine.invisible = not visible[-1] if visible else above.invisible
+        mine.shut = tag == "details" and "open" not in attributes
+        # In drawings and formulas a tag can end itself.
+        mine.drawn = tag in ("svg", "math") or above.drawn and tag != "foreignobject"
+        return mine
 
     def _find(self, tags: tuple[str, ...], limits: tuple[str, ...]) -> int:
         """Position of the outermost such element inside the nearest limit, or 0."""
@@ -277,20 +315,23 @@ class Page:
         if tag in VOID:
             if tag == "hr" and not above.hidden:
                 above.flow.block(BLOCKS[tag])
+            kind = attributes.get("type", "").lower()
+            if tag == "input" and kind in BUTTONS and not self._element(tag, attributes).hidden:
+                above.flow.write(attributes.get("value", BUTTONS[kind]))
             return
         if tag == "text" and self.count["svg"] and not above.hidden:
             # Each label of a drawing has a place of its own.
             above.flow.space = True
-        mine = Element(tag, above.flow, above.hidden or self._is_hidden(tag, attributes), above.preserved or tag in ("pre", "textarea"))
-        # In drawings and formulas a tag can end itself.
-        mine.drawn = tag in ("svg", "math") or above.drawn and tag != "foreignobject"
+        mine = self._element(tag, attributes)
         if not mine.hidden:
             if tag in BLOCKS:
                 above.flow.block(self._breaks(tag))
             if tag == "tr" and self.tables:
                 self.tables[-1].next_row()
+            if tag == "ol":
+                mine.number = _integer(attributes.get("start"), 1) - 1
             if tag == "li":
-                above.number += 1
+                above.number = _integer(attributes.get("value"), above.number + 1)
                 mine.marker = f"{above.number}. " if above.tag == "ol" else "- "
             if tag == "table":
                 mine.rows = []
@@ -348,8 +389,8 @@ class Page:
         text = unescape(text)
         if not top.preserved:
             top.flow.write(text)
-        elif text.strip("\n"):
-            top.flow.put(text.replace("\r\n", "\n").strip("\n"))
+        else:
+            top.flow.put(text.replace("\r\n", "\n"))
 
 
 def visible_text(html: str) -> str:
@@ -357,9 +398,10 @@ def visible_text(html: str) -> str:
 
     Blocks begin on lines of their own, paragraphs, headings, lists and tables
     after an empty line; list items have a dash or their number, and table cells
-    stand in columns. Hidden are elements that browsers never render as text, and
-    those hidden by an attribute, an inline style or a simple rule of a style
-    sheet before them that holds on a normal screen. Broken markup is read as far as it goes.
+    stand in columns. Preformatted text keeps its lines. Hidden are elements that
+    browsers never render as text, closed details and dialogs, and those hidden by
+    an attribute, an inline style or a simple rule of a style sheet before them
+    that holds on a normal screen. Broken markup is read as far as it goes.
     """
     page, at = Page(), 0
     while found := _MARKUP.search(html, at):
@@ -371,6 +413,9 @@ def visible_text(html: str) -> str:
         elif tag:
             attributes = {k.lower(): unescape(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(found["attributes"])}
             page.start(tag, attributes)
+            if tag in ("pre", "textarea"):
+                # A line break right after the tag is not part of the text.
+                at += 2 * html.startswith("\r\n", at) or html.startswith("\n", at)
             if page.open[-1].drawn and page.open[-1].tag == tag and found["attributes"].endswith("/") and _ATTRIBUTE.sub("", found["attributes"]).endswith("/"):
                 page.end(tag)
             elif tag in RAW:

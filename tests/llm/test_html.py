@@ -20,6 +20,15 @@ PAGES = [
     ("<style>.x, #y {display:none}</style><p class='w x'>a<p id=y>b<p>c", "c"),
     ("x<script>if (a < b) '<p>no</p>'</script>y", "xy"),
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"),
+    ("<pre><span>x = 1</span>\n<span>y = 2</span></pre>", "x = 1\ny = 2"),
+    ("a<pre>\n  if x:\n\n    <b>go</b>  on\n</pre>b<textarea>\nc\n</textarea>", "a\n\n  if x:\n\n    go  on\n\nbc"),
+    ("<pre><div>a</div>\n<div>b</div></pre>", "a\n\nb"),
+    ("<details><summary>More</summary>hidden<p>too</details><details open><summary>Open</summary>seen</details>", "More\nOpen\nseen"),
+    ("a<dialog>no</dialog><dialog open>yes</dialog>", "a\nyes"),
+    ("<div style='visibility:hidden'>a<b style='visibility:visible'>b<i>c</i></b><i>d</i></div>", "bc"),
+    ("<style>.x{visibility:hidden} .y{visibility:visible}</style><ul class=x><li>a<li class=y>b</ul><p hidden><i class=y>c</i>", "- b"),
+    ("<form>Name <input name=n value=no> <input type=submit value='Send it'> <input type=Reset> <input type=submit hidden></form>", "Name Send it Reset"),
+    ("<ol start=5><li>a<li value=9>b<li>c</ol><ol start=x><li>d</ol>", "5. a\n9. b\n10. c\n\n1. d"),
     ("<td>loose<td>cells", "loose\ncells"),
     ("a < b <3 &lt;p&gt; </nothing>", "a < b <3 <p>"),
     ("text <a href='open", "text"),
