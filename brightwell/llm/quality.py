@@ -1,4 +1,4 @@
-"""Text quality by naive Bayes support vectors over writing patterns."""
+"""Text quality by naive Bayes support vectors over words and writing patterns."""
 
 from __future__ import annotations
 
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from brightwell.llm.store import text_bytes, text_or_empty
 from brightwell.llm.words import mixed, pieces, word_hashes
 
-BUCKETS = 1 << 17
+# Patterns of the writing have the first buckets, words and pairs of words the others.
+PATTERN_BITS, WORD_BITS = 17, 18
+BUCKETS = (1 << PATTERN_BITS) + (1 << WORD_BITS)
 NGRAMS = (2, 4, 7)
 
 _UPPER, _LOWER, _DIGIT, _AGAIN = 1, 2, 3, 4
@@ -23,18 +25,19 @@ _SYMBOL[65:91] = _UPPER
 _SYMBOL[97:123] = _LOWER
 _SYMBOL[128:] = _LOWER
 _SYMBOL[48:58] = _DIGIT
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[65:91] += 32
 
 
-def pattern(piece: bytes) -> np.ndarray:
+def pattern(data: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The text as it is written rather than what it says, one symbol a byte.
 
     Runs of capitals, of other letters and of digits become one symbol each, a
     word that repeats the one before begins with its own symbol, and
-    punctuation and white space stay.
+    punctuation and white space stay. ``starts`` and ``words`` are those of
+    ``word_hashes``.
     """
-    data = np.frombuffer(piece, np.uint8)
     symbols = _SYMBOL[data]
-    starts, words = word_hashes(data)
     symbols[starts[1:][words[1:] == words[:-1]]] = _AGAIN
     keep = np.ones(len(symbols), bool)
     keep[1:] = (symbols[1:] != symbols[:-1]) | (symbols[1:] > _AGAIN)
@@ -42,17 +45,21 @@ def pattern(piece: bytes) -> np.ndarray:
 
 
 def features(text: bytes) -> np.ndarray:
-    """Sorted buckets of the n-grams that occur anywhere in the text's pattern."""
+    """Sorted buckets of the words, pairs of neighbours and n-grams of the pattern that the text has anywhere."""
     there = np.zeros(BUCKETS, bool)
     there[0] = True
     for piece in pieces(text):
-        symbols = pattern(piece).astype(np.uint64)
+        data = np.frombuffer(piece, np.uint8)
+        starts, words = word_hashes(_SMALL[data])
+        symbols = pattern(data, starts, words).astype(np.uint64)
         for n in NGRAMS:
             if len(symbols) >= n:
                 code = np.full(len(symbols) - n + 1, n, np.uint64)
                 for k in range(n):
                     code = (code << np.uint64(8)) | symbols[k : len(symbols) - n + 1 + k]
-                there[mixed(code) >> np.uint64(64 - 17)] = True
+                there[mixed(code) >> np.uint64(64 - PATTERN_BITS)] = True
+        for code in (words, mixed(words[:-1] * np.uint64(3) + words[1:])):
+            there[(code >> np.uint64(64 - WORD_BITS)) + np.uint64(1 << PATTERN_BITS)] = True
     return np.flatnonzero(there).astype(np.int32)
 
 

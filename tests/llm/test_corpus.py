@@ -30,6 +30,28 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert found.count() == spark.read.parquet(os.path.join(sf001, "documents.parquet")).count()
 
 
+def test_quality_sees_words():
+    """Texts of one shape differ if their words do; the fit agrees with plain gradient descent on the same loss."""
+    random = np.random.default_rng(5)
+    good, bad = "cat dog cow hen pig".split(), "zip zap zop zup zep".split()
+    labels = np.arange(80) % 2
+    texts = [" ".join(random.choice(good if label else bad, 12)).encode() for label in labels]
+    rows = [quality.features(t) for t in texts]
+    model = quality.fit(rows, labels, epochs=200)
+    assert model.score(b"pig hen cow") > 0.6 > 0.4 > model.score(b"zep zup zop")
+
+    values = np.zeros((len(rows), quality.BUCKETS))
+    for at, found in enumerate(rows):
+        values[at, found] = model.scale[found] / np.sqrt(np.square(model.scale[found]).sum())
+    values = values[:, used := np.flatnonzero(values.any(axis=0))]
+    sign, cost = 2.0 * labels - 1, (2 * len(rows) + 1) / 2 / (np.bincount(labels)[labels] + 2)
+    weight = np.zeros(len(used))
+    for _ in range(20_000):
+        short = np.maximum(1 - sign * (values @ weight), 0)
+        weight -= 0.002 * (weight - 2 * (cost * sign * short) @ values)
+    assert model.weight[used] == pytest.approx(weight * model.scale[used], abs=1e-3)
+
+
 def test_quality_of_odd_rows(spark):
     good = [(i, f"Plain words make line {i}.", None) for i in range(30)]
     bad = [(i, f"BUY!! NOW!! ONLY!! {i}!!", None) for i in range(30, 60)]
