@@ -29,9 +29,9 @@ def exact_duplicates(
     """One row per row of ``docs``: id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when identical after ``one_space``. ``keep_id`` is the
-    smallest id of the equal texts and ``kept`` marks the row that has it. A
-    null text equals the empty text. Null ids never win against other ids;
-    rows that repeat both id and text are one document, so they share ``kept``.
+    smallest id of the equal texts and ``kept`` marks one row that has it, also
+    where rows repeat both id and text. A null text equals the empty text. Null
+    ids never win against other ids.
 
     Hashes are counted first; the texts then travel once, to learn their
     group's size, and only those in groups of several are compared: with the
@@ -49,6 +49,7 @@ def exact_duplicates(
         "n",
         F.sha2("body", 256).alias("text_sha256"),
         F.when(F.col("n") > 1, F.col("body")).alias("body"),
+        F.monotonically_increasing_id().alias("row"),
     )
     sized = written(sized, "texts-by-hash")
 
@@ -60,17 +61,20 @@ def exact_duplicates(
     )
     model = dealt_out(model)
     compared = several.join(model, several["digest"] == model["model_digest"]).select(
-        "id", "text_sha256", "digest", F.when(F.col("body") != F.col("model"), F.col("body")).alias("other")
+        "id", "row", "text_sha256", "digest", F.when(F.col("body") != F.col("model"), F.col("body")).alias("other")
     )
     key = F.concat("digest", F.coalesce(F.concat(F.lit(":"), "other"), F.lit("")))
-    compared = compared.select("id", "text_sha256", key.alias("same_text"))
-    classes = compared.groupBy("same_text").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = compared.join(dealt_out(classes), "same_text").select("id", "keep_id", "group_size", "text_sha256")
-    single = sized.where("n = 1").select("id", F.col("id").alias("keep_id"), F.col("n").alias("group_size"), "text_sha256")
-    return single.unionAll(repeated).select(
+    compared = compared.select("id", "row", "text_sha256", key.alias("same_text"))
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    classes = compared.groupBy("same_text").agg(F.min(place).alias("first"), F.count("*").alias("group_size"))
+    repeated = compared.join(dealt_out(classes), "same_text").select(
         F.col("id").alias(id_col),
-        "keep_id",
+        F.col("first.id").alias("keep_id"),
         "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("first.row")).alias("kept"),
         "text_sha256",
     )
+    single = sized.where("n = 1").select(
+        F.col("id").alias(id_col), F.col("id").alias("keep_id"), F.col("n").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
+    )
+    return single.unionAll(repeated)

@@ -67,7 +67,7 @@ def test_exact_duplicates(spark, weak):
 def test_exact_duplicates_of_null_ids_and_repeated_rows(spark):
     rows = exact_dedup.exact_duplicates(table(spark, [(None, "a b"), (2, "a b"), (2, "a b"), (None, "c")])).collect()
     assert sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in rows) == [
-        ("2", "2", 3, True),
+        ("2", "2", 3, False),
         ("2", "2", 3, True),
         ("None", "2", 3, False),
         ("None", "None", 1, True),
