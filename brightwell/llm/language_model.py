@@ -6,7 +6,7 @@ another is as likely as the parent has it. Tables are sampled by Gibbs sweeps,
 and probabilities averaged over them.
 
 Counts are kept by word. Each context's tables are sampled where its own word is
-kept, and their number is sent back to the words that follow it. A text's score
+kept, and their numbers are sent back to the words that follow it. A text's score
 is a sum over its words and over its pairs of neighbours, each looked up by hash,
 so no task needs all words or all contexts.
 """
@@ -28,7 +28,7 @@ from brightwell.llm.words import mixed, pieces, word_hashes
 # What every task knows of words and pairs with more than this share of all tokens.
 COMMON = 1 / 256
 _END = np.uint64(0)
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 23
 _STRENGTH = 5.0
 # Gibbs sweeps before tables are used.
 BURN_IN = 2
@@ -113,39 +113,40 @@ def seat(count: np.ndarray, weight: np.ndarray, discount: float, random: np.rand
     return tables
 
 
-def context_tables(context: np.ndarray, count: np.ndarray, likely: np.ndarray, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each context's number of tables, in order of contexts, and the place of every entry's context.
+def context_tables(context: np.ndarray, count: np.ndarray, likely: np.ndarray, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tables of every entry at its context, those of each context in order of contexts, and the place of every entry's context.
 
-    ``likely`` is the parent's probability of the entry's word.
+    Tables are sums over SAMPLES sweeps. ``likely`` is the parent's probability of the entry's word.
     """
     random = np.random.default_rng(seed)
     contexts, at = np.unique(context, return_inverse=True)
     tables = np.bincount(at, minlength=len(contexts))
-    for _ in range(2 * (BURN_IN + 1)):
+    own = np.zeros(len(count), np.int64)
+    for k in range(BURN_IN + SAMPLES):
         seated = seat(count, totals.new_table(tables)[at] * likely, totals.discount, random)
-        tables = np.bincount(at, seated, minlength=len(contexts)).astype(np.int64)
-    return tables, at
+        tables = np.bincount(at, seated, minlength=len(contexts))
+        own += seated * (k >= BURN_IN)
+    return own, np.bincount(at, own, minlength=len(contexts)).astype(np.int64), at
 
 
-def predictions(counts: Counts, tables: np.ndarray, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The parent's probability of each word, and by what factor each entry's context raises it.
+def parent_tables(kinds: np.ndarray, spare: float, discount: float, seed: int) -> np.ndarray:
+    """Mean number of tables at the parent of words with so many contexts.
 
-    ``tables`` are those of the entries' contexts. The factor is on top of the
-    context's probability of asking the parent.
+    Each context sends one customer for a word; those it sends later find these tables.
     """
     random = np.random.default_rng(seed)
-    weight = totals.new_table(tables)
-    likely = (counts.by_word(counts.count) / max(totals.tokens, 1))[counts.at]
-    seen, parent = np.zeros(len(counts.count)), np.zeros(len(counts.word))
-    for k in range(BURN_IN + SAMPLES):
-        seated = seat(counts.count, weight * likely, totals.discount, random)
-        customers = counts.by_word(seated)
-        now = totals.parent(customers, seat(customers, np.float64(totals.spare()), totals.parent_discount, random))
-        likely = now[counts.at]
-        if k >= BURN_IN:
-            seen += (counts.count - totals.discount * seated) / SAMPLES
-            parent += now / SAMPLES
-    return parent, 1 + seen / (weight * parent[counts.at])
+    return sum(seat(kinds, np.float64(spare), discount, random) for _ in range(SAMPLES)) / SAMPLES
+
+
+def predictions(counts: Counts, own: np.ndarray, tables: np.ndarray, above: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+    """The parent's probability of each word, and by what factor each entry's context raises it.
+
+    ``own`` are the tables of the entries, ``tables`` those of their whole
+    contexts, and ``above`` those of the words at the parent. The factor is on top
+    of the context's probability of asking the parent.
+    """
+    parent = totals.parent(counts.by_word(own), above)
+    return parent, 1 + (counts.count - totals.discount * own) / (totals.new_table(tables) * parent[counts.at])
 
 
 def pair_hashes(word: np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -202,6 +203,25 @@ def _by_shard(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
+def _gathered(hashes: np.ndarray, shard: np.ndarray, text: np.ndarray, shards: int) -> list[pa.ListArray]:
+    """By shard: distinct hashes, in how many texts each is, and these texts with how often it is there.
+
+    A hash may be in several shards, but has one for each text.
+    """
+    order = np.lexsort((text, hashes, shard))
+    hashes, shard, text = hashes[order], shard[order], text[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (shard[1:] != shard[:-1])
+    entry = new.copy()
+    entry[1:] |= text[1:] != text[:-1]
+    first, entries = np.flatnonzero(new), np.flatnonzero(entry)
+    texts = np.diff(np.append(np.searchsorted(entries, first), len(entries))).astype(np.int16)
+    times = np.diff(np.append(entries, len(order))).astype(np.int32)
+    by_hash, by_text = (np.searchsorted(shard[at], np.arange(shards + 1)) for at in (first, entries))
+    columns = (hashes[first].view(np.int64), by_hash), (texts, by_hash), (text[entries].astype(np.int16), by_text), (times, by_text)
+    return [_lists(*c) for c in columns]
+
+
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.Table]]:
     """All rows of each key, from batches sorted by it."""
     for table in whole_runs(batches, [key]):
@@ -222,8 +242,8 @@ def _read_counts(table) -> Counts:
     return Counts.merged(*(_flat(table, c) for c in ("word", "context", "count")))
 
 
-_COUNTS = "shard int, word array<long>, context array<long>, count array<int>"
-_VALUES = "shard int, word array<long>, count array<int>, likely array<double>, ask array<double>, pair array<long>, gain array<float>"
+_COUNTS = "shard int, word array<long>, context array<long>, count array<long>"
+_VALUES = "shard int, word array<long>, count array<long>, likely array<double>, ask array<double>, pair array<long>, gain array<float>"
 
 
 @dataclass
@@ -243,7 +263,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> La
     names = ["shard", "word", "context", "count"]
 
     def columns(found: Counts, order: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-        values = found.word[found.at][order].view(np.int64), found.context[order].view(np.int64), found.count[order].astype(np.int32)
+        values = found.word[found.at][order].view(np.int64), found.context[order].view(np.int64), found.count[order]
         return [_lists(v, bounds) for v in values]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,20 +297,22 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> La
     tokens, words, entries, once, twice, one_context, two_contexts = (found.get(k, 0) for k in range(7))
     totals = Totals(tokens, words, _discount(once, twice), _discount(one_context, two_contexts), entries, words)
 
+    spare = totals.spare()
+
     def above(found: Counts, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Customers and tables of words at the parent while each context has one table for each word."""
         kinds = found.by_word(np.ones(len(found.at))).astype(np.int64)
-        return kinds, seat(kinds, np.float64(totals.spare()), totals.parent_discount, np.random.default_rng(shard))
+        return kinds, parent_tables(kinds, spare, totals.parent_discount, shard)
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, found in each_shard(batches):
             often = found.word[found.by_word(found.count) > tokens * COMMON]
             pair = np.flatnonzero(found.count > tokens * COMMON)
             pairs = pair_hashes(found.word[found.at[pair]], found.context[pair])
-            columns = [pa.array([int(above(found, shard)[1].sum())]), *(_lists(v.view(np.int64), np.array([0, len(v)])) for v in (often, pairs))]
+            columns = [pa.array([float(above(found, shard)[1].sum())]), *(_lists(v.view(np.int64), np.array([0, len(v)])) for v in (often, pairs))]
             yield pa.RecordBatch.from_arrays(columns, ["tables", "word", "pair"])
 
-    found = counts.mapInArrow(common, "tables long, word array<long>, pair array<long>").toArrow()
+    found = counts.mapInArrow(common, "tables double, word array<long>, pair array<long>").toArrow()
     common_words, common_pairs = (np.sort(_flat(found, c)) for c in ("word", "pair"))
     totals.parent_tables = float(sum(found.column("tables").to_pylist()))
 
@@ -299,26 +321,26 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> La
         for shard, found in each_shard(batches):
             likely = totals.parent(*above(found, shard))[found.at] * (found.count > 1)
             order, bounds = _by_shard(_shard(found.context, shards), shards)
-            values = found.context[order].view(np.int64), found.count[order].astype(np.int32), likely[order].astype(np.float32)
+            values = found.context[order].view(np.int64), found.count[order], likely[order].astype(np.float32)
             columns = [pa.array(np.arange(shards, dtype=np.int32)), pa.array(np.full(shards, shard, np.int32)), *(_lists(v, bounds) for v in values)]
             yield pa.RecordBatch.from_arrays(columns, ["shard", "asker", "context", "count", "likely"])
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The contexts' tables for every entry asked about, and last for the shard's own words."""
+        """Tables of every entry asked about and of its whole context, and last those of the shard's own words as contexts."""
         for shard, table in _runs(batches, "shard"):
-            tables, at = context_tables(_flat(table, "context"), _flat(table, "count"), _flat(table, "likely").astype(float), totals, shard)
+            own, tables, at = context_tables(_flat(table, "context"), _flat(table, "count"), _flat(table, "likely").astype(float), totals, shard)
             sizes = table.column("context").combine_chunks().value_lengths().to_numpy()
             bounds = np.concatenate([[0], np.cumsum(sizes), [len(at) + len(tables)]])
             to = np.append(table.column("asker").to_numpy(), shard).astype(np.int32)
             home = np.append(np.full(len(sizes), shard), shards).astype(np.int32)
             total = np.append(np.zeros(len(sizes), np.int64), tables.sum())
-            values = _lists(np.concatenate([tables[at], tables]).astype(np.int32), bounds)
-            yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(home), pa.array(total), values], ["shard", "home", "total", "tables"])
+            values = _lists(own, np.minimum(bounds, len(own))), _lists(np.concatenate([tables[at], tables]), bounds)
+            yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(home), pa.array(total), *values], ["shard", "home", "total", "own", "tables"])
 
-    asks = counts.mapInArrow(asked, "shard int, asker int, context array<long>, count array<int>, likely array<float>")
+    asks = counts.mapInArrow(asked, "shard int, asker int, context array<long>, count array<long>, likely array<float>")
     asks = asks.repartition(shards, "shard").sortWithinPartitions("shard", "asker")
-    answers = written(asks.mapInArrow(answered, "shard int, home int, total long, tables array<int>"), "context-tables")
-    totals.parent_customers = float(answers.agg(F.sum("total")).first()[0] or 0)
+    answers = written(asks.mapInArrow(answered, "shard int, home int, total long, own array<long>, tables array<long>"), "context-tables")
+    totals.parent_customers = (answers.agg(F.sum("total")).first()[0] or 0) / SAMPLES
 
     def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def everywhere(hashes: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -329,16 +351,16 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> La
             return np.concatenate([some, np.repeat(all_over, shards)])[order], bounds
 
         for shard, table in _runs(batches, "shard"):
-            found, given = _read_counts(table), _flat(table, "tables")
+            found, given = _read_counts(table), _flat(table, "tables") / SAMPLES
             order, _ = _by_shard(_shard(found.context, shards), shards)
-            tables = np.empty(len(order), np.int64)
-            tables[order] = given[: len(order)]
-            parent, gain = predictions(found, tables, totals, shard)
+            own, tables = np.empty((2, len(order)))
+            own[order], tables[order] = _flat(table, "own") / SAMPLES, given[: len(order)]
+            parent, gain = predictions(found, own, tables, above(found, shard)[1], totals)
             # A word is followed as often as it occurs, as every text ends with a token that begins the next.
             total = found.by_word(found.count)
             ask = totals.new_table(given[len(order) :]) / (_STRENGTH + total)
             word, bounds = everywhere(found.word, common_words)
-            values = found.word[word].view(np.int64), total[word].astype(np.int32), np.log10(parent[word]), np.log10(ask[word])
+            values = found.word[word].view(np.int64), total[word].astype(np.int64), np.log10(parent[word]), np.log10(ask[word])
             columns = [_lists(v, bounds) for v in values]
             pairs = pair_hashes(found.word[found.at], found.context)
             pair, bounds = everywhere(pairs, common_pairs)
@@ -371,9 +393,10 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     ``base_score`` that of its words' smoothed frequencies alone, and ``n_known``
     counts tokens that the training texts have. A null text is empty.
 
-    Tokens go to the task that has their word's values, and once more to the one
-    that has their pair's; common ones are dealt over all tasks. The sums of a
-    chunk of texts then meet again by the chunk's number.
+    Each distinct word of a chunk of texts goes to the task that has its values,
+    with the texts that hold it and how often, and so does each distinct pair;
+    common ones are dealt over all tasks. The chunk's sums then meet again by its
+    number.
     """
     shards, totals = model.shards, model.totals
     common_words, common_pairs = model.common_words, model.common_pairs
@@ -386,17 +409,17 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
             for hashes, often in ((word, common_words), (pair_hashes(word, context), common_pairs)):
                 hot = np.isin(hashes, often)
                 shard = np.where(hot, (text + k) % shards, _shard(hashes, shards))
-                order = np.lexsort((hashes, shard))
-                bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-                columns += [_lists(hashes[order].view(np.int64), bounds), _lists(text[order].astype(np.int32), bounds)]
+                columns += _gathered(hashes, shard, text, shards)
             chunk = pa.array(np.full(shards, task + k))
             # One of the chunk's rows carries its ids.
             carrier = np.where(np.arange(shards + 1) > k % shards, len(rows), 0)
             ids = pa.ListArray.from_arrays(pa.array(carrier.astype(np.int32)), pa.array(rows[:, 0], mask=rows[:, 1].astype(bool)))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *columns, chunk, ids], names)
 
-    names = ["shard", "word", "text", "pair", "pair_text", "chunk", "ids"]
-    events_schema = "shard int, word array<long>, text array<int>, pair array<long>, pair_text array<int>, chunk long, ids array<long>"
+    kinds = ("word", "pair")
+    names = ["shard", *(k + part for k in kinds for part in ("", "_texts", "_text", "_times")), "chunk", "ids"]
+    lists = (f"{k} array<long>, {k}_texts array<short>, {k}_text array<short>, {k}_times array<int>" for k in kinds)
+    events_schema = f"shard int, {', '.join(lists)}, chunk long, ids array<long>"
     sums_schema = "chunk long, ids array<long>, text array<int>, n_tokens array<int>, n_known array<int>, base_score array<double>, score array<double>"
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -410,11 +433,13 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
             values = [_flat(mine, "count")[order], (_flat(mine, "likely") + _flat(mine, "ask"))[order]]
             gains = [_flat(mine, "gain")[pair_order].astype(float)]
             for row in table.slice(learned).to_batches(max_chunksize=1):
-                count, likely = _look_up(_flat(row, "word"), words, values, [0, unknown])
-                (gain,) = _look_up(_flat(row, "pair"), pairs, gains, [0.0])
-                texts, at = np.unique(np.concatenate([_flat(row, "text"), _flat(row, "pair_text")]), return_inverse=True)
-                sums = [np.bincount(at[: len(count)], v, minlength=len(texts)) for v in (np.ones(len(count)), count > 0, np.log10(count + 0.5) - base_total)]
-                sums.append(np.bincount(at, np.concatenate([likely, gain]), minlength=len(texts)))
+                found = _look_up(_flat(row, "word"), words, values, [0, unknown]), _look_up(_flat(row, "pair"), pairs, gains, [0.0])
+                (count, likely), (gain,) = ([np.repeat(v, _flat(row, k + "_texts")) for v in f] for k, f in zip(kinds, found))
+                times, pair_times = (_flat(row, k + "_times") for k in kinds)
+                texts, at = np.unique(np.concatenate([_flat(row, k + "_text") for k in kinds]), return_inverse=True)
+                each = times, times * (count > 0), times * (np.log10(count + 0.5) - base_total)
+                sums = [np.bincount(at[: len(count)], v, minlength=len(texts)) for v in each]
+                sums.append(np.bincount(at, np.concatenate([times * likely, pair_times * gain]), minlength=len(texts)))
                 sums = [v.astype(t) for v, t in zip(sums, (np.int32, np.int32, float, float))]
                 whole = np.array([0, len(texts)])
                 columns = [row.column("chunk"), row.column("ids"), *(_lists(c, whole) for c in (texts.astype(np.int32), *sums))]

@@ -51,10 +51,11 @@ def test_probabilities_add_up(spark):
         gain.update(zip(r.pair, r.gain))
     known = np.array(list(parent), np.int64).view(np.uint64)
     unknown = model.totals.parent(np.zeros(1), np.zeros(1))[0]
-    for context in sorted(total, key=total.get)[-3:]:
+    by_size = sorted(total, key=total.get)
+    for context in {*by_size[-5:], *by_size[:: len(by_size) // 40]}:
         pairs = lm.pair_hashes(known, np.full(1, context, np.int64).view(np.uint64)).view(np.int64).tolist()
         likely = sum(10 ** (p + gain.get(k, 0)) for p, k in zip(parent.values(), pairs))
-        assert 10 ** ask[context] * (likely + unknown) == pytest.approx(1, abs=0.05)
+        assert 10 ** ask[context] * (likely + unknown) == pytest.approx(1, abs=0.001)
 
 
 def test_every_word_is_a_context_of_its_own(spark):
