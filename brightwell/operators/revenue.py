@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import accumulate, product
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brightwell.functions import int32_or_null, known_seconds
@@ -52,36 +52,58 @@ def gift_cube(gifts: DataFrame, broadcasts: DataFrame) -> DataFrame:
 
     ``all_days``, ``all_areas`` and ``all_goods`` mark subtotals. A gift belongs to
     every area that its broadcast has in the log, but counts once in rows over all
-    areas, so those come from gifts that never met an area. Everything is summed per
-    sender first, which makes distinct senders a count of rows.
+    areas. All sums of a sender meet in one task, which marks the first one of each
+    day, of each item and of all. Distinct senders are then sums of these marks, so
+    subtotals come from the few rows of the cube and not from the senders again.
+    Gifts are dealt over a fixed number of tasks, so that each task's share is small;
+    sums of a busy sender's gifts are made in several tasks first.
     """
     seconds = known_seconds(F.col("timestamp"))
     gold = int32_or_null(F.col("gold")).cast("bigint")
-    sums = [F.sum("gifts").alias("gifts"), F.sum("gold_sum").alias("gold_sum")]
-    counted = gifts.where(gold.isNotNull() & seconds.isNotNull() & F.col("vid").isNotNull())
-    by_vid = counted.groupBy("vid", utc_day(seconds).alias("day"), "good_id", "uid").agg(
-        F.count("*").alias("gifts"), F.sum(gold).alias("gold_sum")
+    tasks = int(gifts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    areas = broadcasts.where("vid is not null").groupBy("vid").agg(F.sort_array(F.collect_set(F.struct("area"))).alias("areas"))
+    counted = gifts.where(gold.isNotNull() & seconds.isNotNull() & F.col("vid").isNotNull()).select(
+        "vid", "uid", "good_id", utc_day(seconds).alias("day"), gold.alias("gold"), F.pmod(F.hash("vid", "timestamp"), F.lit(16)).alias("part")
     )
-    areas = broadcasts.where("vid is not null").select("vid", "area").distinct()
-    open_keys = ["day", "good_id"]
-
-    def subtotals(rows: DataFrame, *kept: str) -> DataFrame:
-        """Sums with and without day and item, per sender and then per row of the cube."""
-        rows = rows.groupBy(*kept, *open_keys, "uid").agg(*sums)
-        copies = []
-        for every_day, every_good in product((False, True), repeat=2):
-            day, good = (F.when(F.lit(not every), F.col(k)).alias(k) for every, k in zip((every_day, every_good), open_keys))
-            copies.append(F.struct(F.lit(every_day).alias("all_days"), F.lit(every_good).alias("all_goods"), day, good))
-        keys = [*kept, "all_days", "all_goods", *open_keys]
-        senders = rows.select(*kept, "uid", "gifts", "gold_sum", F.inline(F.array(*copies))).groupBy(*keys, "uid").agg(*sums)
-        return senders.groupBy(*keys).agg(*sums, F.count("uid").alias("senders"))
-
-    by_area = subtotals(by_vid.join(areas, "vid"), "area").withColumn("all_areas", F.lit(False))
-    everywhere = subtotals(by_vid.join(areas, "vid", "left_semi")).withColumn("all_areas", F.lit(True))
-    return by_area.unionByName(everywhere, allowMissingColumns=True).select(
-        "all_days", "all_areas", "all_goods", "day", "area", "good_id", "gifts", "gold_sum", "senders"
+    sums = [F.sum("gifts").alias("gifts"), F.sum("gold_sum").alias("gold_sum")]
+    some = ["uid", "day", "good_id", "part"]
+    parts = counted.join(areas.repartition(tasks), "vid").repartition(tasks, *some).groupBy(*some, "areas").agg(
+        F.count("*").alias("gifts"), F.sum("gold").alias("gold_sum")
     )
 
+    area = F.transform("areas", lambda a: F.struct(F.lit(False).alias("all_areas"), a["area"].alias("area")))
+    everywhere = F.array(F.struct(F.lit(True).alias("all_areas"), F.lit(None).cast("string").alias("area")))
+    by_sender = parts.repartition(tasks, "uid").select("uid", "day", "good_id", "gifts", "gold_sum", F.inline(F.concat(area, everywhere)))
+    by_sender = by_sender.groupBy("uid", "all_areas", "area", "day", "good_id").agg(*sums)
+
+    def first(keys: list[str], order: list[str]) -> Column:
+        """1 for one row of each sender, area and these keys, else 0."""
+        rows = Window.partitionBy("uid", "all_areas", "area", *keys).orderBy(*order)
+        return (F.row_number().over(rows) == 1).cast("int")
+
+    marks = {
+        (False, False): F.lit(1),
+        (False, True): first(["day"], ["good_id"]),
+        (True, True): first([], ["day", "good_id"]),
+        (True, False): first(["good_id"], ["day"]),
+    }
+    marked = by_sender.select("*", *[mark.alias(f"senders_{at}") for at, mark in enumerate(marks.values())])
+    keys = ["all_areas", "area", "day", "good_id"]
+    cells = marked.groupBy(*keys).agg(*sums, *[F.sum(f"senders_{at}").alias(f"senders_{at}") for at in range(len(marks))])
+
+    copies = [
+        F.struct(
+            F.lit(every_day).alias("all_days"),
+            F.lit(every_good).alias("all_goods"),
+            F.when(F.lit(not every_day), F.col("day")).alias("day"),
+            F.when(F.lit(not every_good), F.col("good_id")).alias("good_id"),
+            F.col(f"senders_{at}").alias("senders"),
+        )
+        for at, (every_day, every_good) in enumerate(marks)
+    ]
+    rows = cells.select("all_areas", "area", "gifts", "gold_sum", F.inline(F.array(*copies)))
+    return rows.groupBy("all_days", "all_areas", "all_goods", "day", "area", "good_id").agg(*sums, F.sum("senders").alias("senders"))
+
 
 def nth_smallest(rows: DataFrame, column: str, places: list[int], slots: int = 1 << 14) -> list[int]:
     """The values of a BIGINT column at the given places (from 1) of its order, exactly.

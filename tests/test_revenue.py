@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,28 @@ def test_reconciliation_accounts_for_every_gift(spark, sf001):
     assert tuple(sums) == (log, reported)
 
 
+def test_cube_deals_senders_over_all_tasks(spark, sf001):
+    """Merged into few tasks, the sums of all senders would fill their memory."""
+    plan = plans.gift_gold_cube(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\), (\w+)", plan)
+    assert {kind for keys, kind in shuffles if "uid#" in keys} == {"REPARTITION_BY_NUM"}
+
+
+def test_cube_counts_senders_once(spark):
+    """One sender over two days, items and areas; a broadcast without an area; made-up rows."""
+    log = [("s", "v", "g", "1", 0), ("s", "v", "h", "1", 0), ("s", "v", "g", "1", 86400), ("t", "v", None, "2", 0), ("s", "w", "g", "5", 0)]
+    gifts = spark.createDataFrame(log, "uid string, vid string, good_id string, gold string, timestamp bigint")
+    broadcasts = spark.createDataFrame([("v", "A"), ("v", "B"), ("v", "A"), ("w", None)], "vid string, area string")
+    cube = revenue.gift_cube(gifts, broadcasts)
+    subtotals = cube.where("all_days and all_goods").select("all_areas", "area", "gifts", "gold_sum", "senders")
+    assert sorted(map(tuple, subtotals.collect()), key=str) == [
+        (False, "A", 4, 5, 2),
+        (False, "B", 4, 5, 2),
+        (False, None, 1, 5, 1),
+        (True, None, 5, 10, 2),
+    ]
+
+
 @pytest.mark.parametrize("slots", [2, 5, 1 << 14])
 def test_nth_smallest(spark, slots):
     rng = random.Random(slots)
