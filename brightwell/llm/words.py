@@ -9,6 +9,7 @@ _IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACES, np.uint8))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _PIECE = 1 << 22
+_BLOCK = 1 << 18
 _powers = np.zeros((2, 0), np.uint64)
 
 
@@ -40,13 +41,20 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of the bytes starts, and a 64-bit hash of it."""
+    """Where each word of the bytes starts, and a 64-bit hash of it.
+
+    Bytes are hashed in blocks of whole words, as each takes many times its size in memory.
+    """
     blank = _IS_SPACE[data]
     first = ~blank
     first[1:] &= blank[:-1]
     starts = np.flatnonzero(first)
-    if not len(starts):
-        return starts, np.empty(0, np.uint64)
-    up, down = powers(len(data))
-    terms = np.where(blank, 0, data.astype(np.uint64) + np.uint64(1)) * up[: len(data)]
-    return starts, mixed(np.add.reduceat(terms, starts) * down[starts])
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.searchsorted(starts, [*range(0, len(data), _BLOCK), len(data)]))
+    for i, j in zip(cuts, cuts[1:]):
+        begin, end = starts[i], starts[j] if j < len(starts) else len(data)
+        up, down = powers(end - begin)
+        terms = np.where(blank[begin:end], 0, data[begin:end].astype(np.uint64) + np.uint64(1)) * up[: end - begin]
+        at = starts[i:j] - begin
+        hashes[i:j] = mixed(np.add.reduceat(terms, at) * down[at])
+    return starts, hashes

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -79,6 +80,16 @@ def test_equal_words_have_equal_hashes():
     assert (hashes[0], hashes[1]) == (hashes[2], hashes[6]) and len(set(hashes.tolist())) == 5
 
 
+def test_hashing_takes_little_more_memory_than_places_and_hashes():
+    data = np.frombuffer(b"  " + b"word another " * 300_000 + b"x" * 70_000 + b" word", np.uint8)
+    tracemalloc.start()
+    starts, hashes = words.word_hashes(data)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(starts) == 600_002 and len(set(hashes.tolist())) == 3 and hashes[0] == hashes[-1] == hashes[300_000]
+    assert most < 16 * len(data)
+
+
 def test_rates_reach_the_targets(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     model = mixing.train_domains(docs)
