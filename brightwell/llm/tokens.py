@@ -5,18 +5,21 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
-from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words that an encoder remembers, at most; beyond, it keeps those that it met again.
 _CACHED = 500_000
-_ENDS = "".join(c for c in punctuation if c != "'")
 _CHARACTERS_AT_ONCE = 1 << 18
 # Unicode's White_Space characters.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+# The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = "".join(chr(b if b in _PRINTABLE else 256 + sum(c not in _PRINTABLE for c in range(b))) for b in range(256))
+_SPACE = _BYTES[32]
 _ENCODERS: dict[str, "Encoder"] = {}
 
 
@@ -49,15 +52,21 @@ def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
 class Encoder:
     """Encodes as the tokenizer does, but each distinct word once.
 
-    For byte-level tokenizers that split a text into words, each with the space
-    before it, and runs of white space. A text that holds a special token's
-    string is encoded in one piece.
+    For byte-level tokenizers that split a text into runs of letters, of digits
+    and of other signs, each with the space before it, and runs of white space.
+    A text that holds a special token's string is encoded in one piece.
     """
 
-    _UNITS = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format(_WHITE))
+    # Letters and digits; other signs, with the letters after an apostrophe; white space.
+    _UNITS = re.compile(r" ?[^\W_]+| ?(?:[^\w{0}]|_)+(?:(?<=')[^\W_]+)?|[{0}]+(?![^{0}])|[{0}]+".format(_WHITE))
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        # The same vocabulary and merges, for words that are split off already.
+        self._words = Tokenizer(tokenizer.model)
+        vocabulary = tokenizer.get_vocab()
+        self._begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._begins[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._met_again: set[str] = set()
@@ -65,33 +74,32 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, units: set[str]) -> None:
-        """Encode the units not met before.
+    def _spaced_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of letters, each with a space before it.
 
-        A word and the punctuation after it are encoded apart. All go through the
-        tokenizer as the lines of one text, which is much faster than one by one.
+        They go to the tokenizer's model together, already split and spelt in its
+        characters; an id that begins with a space begins the next word.
         """
+        spelt = charmap_decode("".join(words).encode(), "strict", _BYTES)[0].replace(_SPACE, " " + _SPACE).split(" ")[1:]
+        found = self._words.encode_batch_fast([spelt], is_pretokenized=True, add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.uint32)
+        cuts = np.flatnonzero(self._begins[ids]) * 4
+        return map(ids.tobytes().__getitem__, map(slice, cuts.tolist(), [*cuts[1:].tolist(), len(ids) * 4]))
+
+    def _learn(self, units: set[str]) -> None:
+        """Encode the units not met before."""
         known = self._known
         new = units.difference(known)
-        self._met_again.update(units.difference(new))
+        if len(known) > _CACHED // 2:
+            self._met_again.update(units.difference(new))
         if len(known) > _CACHED:
             kept = self._met_again if len(self._met_again) < _CACHED // 2 else units.difference(new)
             known = self._known = {u: known[u] for u in kept}
             self._met_again = set()
-        blank = [u for u in new if u.isspace()]
-        known.update(zip(blank, self._ids(blank)))
-        new.difference_update(blank)
-        ended = {u: stem for u in new if (stem := u.rstrip(_ENDS)) != u and stem[-1:].isalpha()}
-        new.difference_update(ended)
-        new.update(ended.values(), (u[len(stem) :] for u, stem in ended.items()))
-        if words := [u for u in new if u not in known]:
-            line_end = self._ids(["\n"])[0]
-            ids = np.frombuffer(self._ids(["\n".join(words)])[0], np.uint32)
-            cuts = np.flatnonzero(ids == np.frombuffer(line_end, np.uint32)[0]) * 4
-            raw = ids.tobytes()
-            known.update(zip(words, map(raw.__getitem__, map(slice, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)]))))
-        for u, stem in ended.items():
-            known[u] = known[stem] + known[u[len(stem) :]]
+        words = [u for u in new if u[0] == " " and u[1:].isalpha()]
+        others = list(new.difference(words))
+        known.update(zip(words, self._spaced_words(words)))
+        known.update(zip(others, self._ids(others)))
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as unsigned 32-bit integers in this machine's byte order."""

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from brightwell.llm import wavelet
-from brightwell.llm.tokens import tokenizer_path
+from brightwell.llm.tokens import Encoder, tokenizer_path
 from brightwell.llm.wavelet import WaveletMatrix
 from brightwell.workspace import new_dir
 
@@ -55,6 +55,22 @@ def test_documents_come_back(spark, sf0001, shard):
     assert dict(wavelet.count_tokens(spark, path, tokens).collect()) == {t: expected.count(t) for t in tokens}
 
 
+def test_encoder_gives_the_tokenizers_ids():
+    """Random mixes of letters, digits, signs and white space, made up for this test."""
+    parts = ["a", "re", "é", "β", "三", "😀", "1", "²", "½", "_", ".", "-", "'", "'s", "’", " ", "  ", "\n", "\t", "\x1c", "\xa0", "<|endoftext|>"]
+    drawn = np.random.default_rng(4).integers(0, len(parts), (5000, 9))
+    texts = ["".join(parts[k] for k in row) for row in drawn.tolist()]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    found = [np.frombuffer(ids, np.uint32).tolist() for ids in Encoder(tokenizer).encode(texts)]
+    assert found == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_encoder_learns_a_word_once_whatever_follows_it():
+    tokenizer = Encoder(Tokenizer.from_file(tokenizer_path()))
+    list(tokenizer.encode([" word word, word. word\" word-word's word"]))
+    assert sum("word" in unit for unit in tokenizer._known) == 2
+
+
 def test_no_documents(spark):
     path = new_dir(spark, "test-no-token-files")
     wavelet.write_token_files(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path(), path)
