@@ -65,6 +65,13 @@ def test_every_word_is_a_context_of_its_own(spark):
     assert found["mean"] > -0.45
 
 
+def test_packed_pairs_come_back():
+    random = np.random.default_rng(1)
+    for size in (0, 1, 2, 300, 100_000):
+        pairs = np.sort(lm.pair_hashes(random.integers(0, 1 << 62, size).astype(np.uint64), np.zeros(size, np.uint64)))
+        assert lm.unpacked(lm.packed(pairs)).tolist() == pairs.tolist()
+
+
 def test_tables_follow_the_restaurant_process():
     """Mean number of tables against exact probabilities, for few and many customers."""
     random = np.random.default_rng(0)
