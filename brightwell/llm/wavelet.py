@@ -20,6 +20,11 @@ _MAGIC = b"WVLT1\n"
 _WORD = 64
 
 
+def _zeros_first(values: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The values where the bit is 0, then those where it is 1; places are much faster here than masks."""
+    return np.concatenate([values[np.flatnonzero(~ones)], values[np.flatnonzero(ones)]])
+
+
 class WaveletMatrix:
     """A sequence of token ids as one plane of bits for each binary digit.
 
@@ -44,7 +49,7 @@ class WaveletMatrix:
         for k in range(bits - 1, -1, -1):
             ones = (left >> left.dtype.type(k) & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
-            left = np.concatenate([left[~ones], left[ones]])
+            left = _zeros_first(left, ones)
         return cls(planes, len(ids))
 
     def ids(self) -> np.ndarray:
@@ -52,10 +57,11 @@ class WaveletMatrix:
         found = np.zeros(self.size, np.uint32 if len(self._bytes) > 16 else np.uint16)
         for k, plane in enumerate(reversed(self._bytes)):
             ones = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
-            zeros = self.size - int(np.count_nonzero(ones))
+            at = np.flatnonzero(ones)
+            zeros = self.size - len(at)
             whole = np.empty_like(found)
-            whole[~ones] = found[:zeros]
-            whole[ones] = found[zeros:] | found.dtype.type(1 << k)
+            whole[np.flatnonzero(~ones)] = found[:zeros]
+            whole[at] = found[zeros:] | found.dtype.type(1 << k)
             found = whole
         return found.astype(np.uint32)
 
