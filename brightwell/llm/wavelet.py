@@ -22,7 +22,7 @@ _WORD = 64
 
 def _zeros_first(values: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The values where the bit is 0, then those where it is 1; places are much faster here than masks."""
-    return np.concatenate([values[np.flatnonzero(~ones)], values[np.flatnonzero(ones)]])
+    return np.concatenate([values.take(np.flatnonzero(at), mode="clip") for at in (~ones, ones)])
 
 
 class WaveletMatrix:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from brightwell.llm import wavelet
+from brightwell.llm import tokens, wavelet
 from brightwell.llm.tokens import Encoder, tokenizer_path
 from brightwell.llm.wavelet import WaveletMatrix
 from brightwell.workspace import new_dir
@@ -71,6 +71,18 @@ def test_encoder_learns_a_word_once_whatever_follows_it():
     assert sum("word" in unit for unit in tokenizer._known) == 2
 
 
+def test_encoder_keeps_ids_in_one_array_and_forgets_rare_words(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED", 40)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    encoder = Encoder(tokenizer)
+    for k in range(12):
+        texts = [f"common words, and number{chr(97 + k + n)} {n}\n" * 2 for n in range(9)] + [""]
+        found = [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(texts)]
+        assert found == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert encoder._ids.size == sum(len(encoder._encoded([unit])[0]) for unit in encoder._known)
+    assert len(encoder._known) < 80
+
+
 def test_no_documents(spark):
     path = new_dir(spark, "test-no-token-files")
     wavelet.write_token_files(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path(), path)
