@@ -13,6 +13,7 @@ import pytest
 
 from brightwell.llm import language_model as lm
 from brightwell.llm import queries
+from brightwell.workspace import shared_root
 
 
 def tokens(text):
@@ -65,6 +66,15 @@ def test_every_word_is_a_context_of_its_own(spark):
     assert found["mean"] > -0.45
 
 
+def test_training_leaves_only_the_model(spark):
+    """Tables on the way to the model are as large as it is, so they go before texts are scored."""
+    docs = spark.createDataFrame([(1, "a b a b"), (2, "b c")], "doc_id long, text string")
+    folder = re.sub("^file:/*", "/", shared_root(spark))
+    before = set(os.listdir(folder))
+    lm.train(docs)
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["word-values"]
+
+
 def test_packed_pairs_come_back():
     random = np.random.default_rng(1)
     for size in (0, 1, 2, 300, 100_000):
