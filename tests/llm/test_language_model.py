@@ -7,12 +7,15 @@ import os
 import re
 import zlib
 from collections import Counter
+from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brightwell.llm import language_model as lm
 from brightwell.llm import queries
+from brightwell.llm.store import written
 from brightwell.workspace import shared_root
 
 
@@ -75,6 +78,29 @@ def test_training_leaves_only_the_model(spark):
     assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["word-values"]
 
 
+def test_rows_stay_small(spark, monkeypatch):
+    """Executors hold rows several times over, so a row must not grow with the number of words."""
+    tables = {}
+
+    @contextmanager
+    def kept(spark):
+        yield lambda df, label, *_: tables.setdefault(label, written(df, label))
+
+    monkeypatch.setattr(lm, "passing_tables", kept)
+    docs = spark.range(300).selectExpr("id as doc_id", "array_join(transform(sequence(0, 999), k -> concat('w', id * 1000 + k)), ' ') as text")
+    model = lm.train(docs)
+    found = tables["word-counts"].selectExpr("sum(length(context)) / 8 as entries", "max(length(context)) / 8 as most").first()
+    assert found["entries"] == 300_300 and found["most"] <= 17_000
+    assert lm.score(docs, model).selectExpr("sum(n_known) as known").first()["known"] == 300_300
+
+
+def test_runs_of_keys_in_any_order():
+    """A task may read several files, whose shards are in no order."""
+    batches = [pa.RecordBatch.from_pydict({"shard": s, "part": p}) for s, p in (([5, 5, 2], [0, 1, 0]), ([2, 7], [1, 0]), ([3], [0]))]
+    got = [(key, table.column("part").to_pylist()) for key, table in lm._runs(iter(batches), "shard")]
+    assert got == [(5, [0, 1]), (2, [0, 1]), (7, [0]), (3, [0])]
+
+
 def test_packed_pairs_come_back():
     random = np.random.default_rng(1)
     for size in (0, 1, 2, 300, 100_000):
