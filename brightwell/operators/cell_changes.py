@@ -5,11 +5,12 @@ latest version differs after the batch, so that other systems can follow the
 table without reading it again.
 
 A batch's changes depend on all batches before it, so a cell's edits are replayed
-in order, by a task that holds only the cell's current versions. Before that, each
-batch is reduced on its own: edits before a row's last delete in the batch go, and
-runs of puts or deletes are cut to the family's version cap. A row delete reaches a
-cell as one event in the first batch that deletes the row after the cell was edited,
-so rows that are deleted often do not multiply their cells.
+in order, by a task that holds only the cell's current versions. Edits are dealt out
+by row for that. Only busy rows are spread over tasks, and each of their batches is
+reduced on its own first: edits before a row's last delete in the batch go, and runs
+of puts or deletes are cut to the family's version cap. A row delete reaches a cell as
+one event in the first batch that deletes the row after the cell was edited, so rows
+that are deleted often do not multiply their cells.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,20 +41,40 @@ CHANGE_SCHEMA = T.StructType(
 
 
 def _row_deletes(edits: DataFrame) -> DataFrame:
-    """Per row, the last row delete of every batch that has one.
+    """For every batch of a row: the row's last delete in it, and the first one in a later batch."""
+    seq = F.when(F.col("op") == c.DELETE_ROW, F.col("seq"))
+    batches = edits.groupBy("row_key", "batch_id").agg(F.min(seq).alias("_first"), F.max(seq).alias("_last"))
+    first = F.when(F.col("_first").isNotNull(), F.struct("batch_id", F.col("_first").alias("seq")))
+    later = Window.partitionBy("row_key").orderBy(F.col("batch_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return batches.select("row_key", "batch_id", "_last", F.min(first).over(later).alias("_wipe"))
 
-    Dealt out anew, so that a join can split a busy row's edits.
+
+def _pending(edits: DataFrame) -> DataFrame:
+    """Cell edits that their own batch does not wipe, each with the next batch's row delete.
+
+    For busy rows: edits meet the deletes by row and batch, so no task has all edits of a row.
     """
-    last = edits.where(F.col("op") == c.DELETE_ROW).groupBy("row_key", "batch_id").agg(F.max("seq").alias("seq"))
-    return last.groupBy("row_key").agg(F.collect_list(F.struct("batch_id", "seq")).alias("_deletes")).repartition("row_key")
+    cell_edits = edits.where(F.col("op").isin(c.PUT, c.DELETE))
+    with_deletes = cell_edits.join(_row_deletes(edits), ["row_key", "batch_id"], "left")
+    return with_deletes.where(F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).drop("_last")
 
 
-def _pending(edits: DataFrame) -> DataFrame:
-    """Cell edits that their own batch does not wipe, each with the next batch's row delete."""
-    cell_edits = edits.where(F.col("op").isin(c.PUT, c.DELETE)).join(_row_deletes(edits), "row_key", "left")
-    wiped = F.exists("_deletes", lambda d: (d["batch_id"] == F.col("batch_id")) & (d["seq"] > F.col("seq")))
-    later = F.array_min(F.filter("_deletes", lambda d: d["batch_id"] > F.col("batch_id")))
-    return cell_edits.where(~F.coalesce(wiped, F.lit(False))).withColumn("_wipe", later).drop("_deletes")
+def _pending_by_row(edits: DataFrame) -> DataFrame:
+    """The same as :func:`_pending`, for rows whose edits one task can take."""
+    order = F.struct("batch_id", "seq")
+    row_delete = (F.col("op") == c.DELETE_ROW) & F.col("row_key").isNotNull()
+    latest_first = Window.partitionBy("row_key").orderBy(F.col("batch_id").desc(), F.col("seq").desc())
+    next_delete = F.min(F.when(row_delete, order)).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    cell_edits = edits.repartition("row_key").withColumn("_wipe", next_delete).where(F.col("op").isin(c.PUT, c.DELETE))
+    return cell_edits.where(F.col("_wipe").isNull() | (F.col("_wipe.batch_id") > F.col("batch_id")))
+
+
+def _events(pending: DataFrame) -> DataFrame:
+    """Each cell edit, and the row delete that reaches its cell next."""
+    edit = F.struct("batch_id", "seq", "op", "ts", "value")
+    nothing = [F.lit(None).cast(t).alias(n) for n, t in (("ts", "bigint"), ("value", "string"))]
+    wipe = F.when(F.col("_wipe").isNotNull(), F.struct("_wipe.*", F.lit(c.DELETE_ROW).alias("op"), *nothing))
+    return pending.select(*c.CELL, "cap", F.inline(F.array_compact(F.array(edit, wipe))))
 
 
 def _replay_batches():
@@ -110,14 +131,11 @@ def change_feed(edits: DataFrame, caps: DataFrame) -> DataFrame:
     what a batch changes and undoes again gives no row.
     """
     known, _ = c.split_known_families(edits, caps)
-    runs = c.batch_run_counts(_pending(known))
+    busy, others = c.split_busy_rows(known)
+    runs = c.batch_run_counts(_pending(busy))
     kept = c.runs_cut_to_cap(runs, [*c.CELL_KEYS, "batch_id"], c.max_cap(caps))
-    edit = F.struct("batch_id", "seq", "op", "ts", "value")
-    nothing = [F.lit(None).cast(t).alias(n) for n, t in (("ts", "bigint"), ("value", "string"))]
-    wipe = F.when(F.col("_wipe").isNotNull(), F.struct("_wipe.*", F.lit(c.DELETE_ROW).alias("op"), *nothing))
-    events = kept.select(*c.CELL, "cap", F.inline(F.array_compact(F.array(edit, wipe))))
-    ordered = events.repartition(*c.CELL).sortWithinPartitions(*c.CELL, "batch_id", "seq")
-    return ordered.mapInArrow(_replay_batches(), CHANGE_SCHEMA)
+    events = _events(_pending_by_row(others)).unionByName(_events(kept).repartition(*c.CELL))
+    return events.sortWithinPartitions(*c.CELL, "batch_id", "seq").mapInArrow(_replay_batches(), CHANGE_SCHEMA)
 
 
 def followed(feed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from brightwell.operators.cell_changes import change_feed, followed
 from brightwell.plans import cells as plans
 from tests.compare import assert_same, duck, folders
 from tests.test_cells import EDIT_SCHEMA, EDIT_SCHEMA_COLS
+from tests.test_plans import final_plan
 
 
 def latest(table):
@@ -81,6 +82,29 @@ def test_random_batches(spark, raw):
     assert got == expected_feed(edits, {"info": 2, "level": 1})
 
 
+def many_rows(more=()):
+    """Edits of 300 rows of equal size in three batches; every seventh row is deleted in the second."""
+    edits = [(f"r{i}", "info", "x", batch, f"v{batch}", "put", batch, i) for i in range(300) for batch in (1, 2, 3)]
+    return edits + [(f"r{i}", None, None, 2, None, "delete_row", 2, 1000 + i) for i in range(0, 300, 7)] + list(more)
+
+
+def test_rows_of_usual_size_are_shuffled_once(spark):
+    caps = spark.createDataFrame([("info", 2)], "family string, max_versions int")
+    edits = many_rows()
+    feed = change_feed(spark.createDataFrame(edits, EDIT_SCHEMA), caps)
+    assert rows(feed) == expected_feed(edits, {"info": 2})
+    assert final_plan(feed).count("Exchange hashpartitioning") == 1
+
+
+def test_row_delete_without_a_key_deletes_nothing(spark):
+    caps = spark.createDataFrame([("info", 2)], "family string, max_versions int")
+    keyless = [(None, "info", "x", 1, "a", "put", 1, 5000), (None, None, None, 2, None, "delete_row", 2, 5001), (None, "info", "x", 3, "b", "put", 3, 5002)]
+    feed = change_feed(spark.createDataFrame(many_rows(keyless), EDIT_SCHEMA), caps)
+    assert rows(feed.where("row_key is null")) == Counter(
+        [(1, None, "info", "x", "insert", 1, "a", None, None), (3, None, "info", "x", "update", 3, "b", 1, "a")]
+    )
+
+
 @pytest.mark.parametrize("folder", folders())
 def test_version_scan_and_export(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
