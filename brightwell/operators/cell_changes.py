@@ -131,10 +131,10 @@ def change_feed(edits: DataFrame, caps: DataFrame) -> DataFrame:
     what a batch changes and undoes again gives no row.
     """
     known, _ = c.split_known_families(edits, caps)
-    busy, others = c.split_busy_rows(known)
-    runs = c.batch_run_counts(_pending(busy))
+    busy = c.in_busy_row(edits)
+    runs = c.batch_run_counts(_pending(known.where(busy)))
     kept = c.runs_cut_to_cap(runs, [*c.CELL_KEYS, "batch_id"], c.max_cap(caps))
-    events = _events(_pending_by_row(others)).unionByName(_events(kept).repartition(*c.CELL))
+    events = _events(_pending_by_row(known.where(~busy))).unionByName(_events(kept).repartition(*c.CELL))
     return events.sortWithinPartitions(*c.CELL, "batch_id", "seq").mapInArrow(_replay_batches(), CHANGE_SCHEMA)
 
 

@@ -86,24 +86,22 @@ def split_known_families(edits: DataFrame, caps: DataFrame) -> tuple[DataFrame,
     return known, unknown
 
 
-def split_busy_rows(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(edits of busy rows, edits of all other rows).
+def in_busy_row(edits: DataFrame) -> Column:
+    """Whether an edit belongs to a busy row of this log.
 
     A task can take all edits of a row that is not busy, so these are dealt out by
     row once and need no other shuffle. A busy row has more than a quarter of the
     edits of an average shuffle partition, and its edits must be spread over tasks.
 
-    Rows are counted by a hash with a few values for each partition. So there are few
-    counts however many rows there are, and fewer than four busy ones for each
-    partition to broadcast. Rows that share the hash of a busy row go with it.
+    Rows are counted by a hash with sixteen values for each shuffle partition, so there
+    are few counts however many rows there are. Rows that share the hash of a busy row
+    go with it.
     """
     partitions = int(edits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashed = edits.withColumn("_hash", F.pmod(F.hash("row_key"), F.lit(16 * partitions)))
-    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_edits"))
-    total = F.sum("_edits").over(Window.partitionBy())
-    crowded = counts.withColumn("_total", total).where(F.col("_edits") * (4 * partitions) > F.col("_total"))
-    busy = F.broadcast(crowded.select("_hash"))
-    return hashed.join(busy, "_hash", "left_semi").drop("_hash"), hashed.join(busy, "_hash", "left_anti").drop("_hash")
+    row_hash = F.pmod(F.hash("row_key"), F.lit(16 * partitions))
+    counts = edits.groupBy(row_hash).count().collect()
+    total = sum(n for _, n in counts)
+    return row_hash.isin([h for h, n in counts if n * 4 * partitions > total])
 
 
 def _order() -> Column:
