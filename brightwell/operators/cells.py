cells_apply_edits: shuffle the edit log once, by row

Symptom: cells_apply_edits wrote 206 MB of shuffle data for an edit log of 13 MB.
Evidence: Every edit was shuffled by row to meet the row deletes, then by cell and batch, by run and by cell. The last three keep busy cells out of single tasks, but usual rows paid for them too.
Fix: Usual rows are shuffled once, by row; the task drops what a row delete wipes and applies the rest. Only busy rows, found by counting row keys, are still reduced before their cells are put together, and they meet their row deletes by row and batch. Jobs that select a few rows or columns keep their plan, as more scans cost them more than they save.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 590 -> 421 s, shuffle 2.04 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.60 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 369 -> 352 MB; at 6 GB of input CPU 2102 -> 1257 s, shuffle 12.38 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 3.57 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 521 -> 407 s, shuffle 1.82 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.56 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 319 -> 285 MB.

@@ -23,6 +23,9 @@ run on every cell in parallel:
 3. What is left of a cell is applied in order, one edit at a time, by a task
    that holds only the cell's current versions.
 
+Usual rows of a whole log need no reduction: one task takes a row's edits, drops
+those before its last ``delete_row`` and applies the rest in order.
+
 Reads use aggregates (``max`` of ``(ts, value)`` per cell) rather than
 windows where they can, so a hot row is reduced in every map task.
 """
@@ -108,19 +111,36 @@ def _order() -> Column:
     return F.struct(F.col("batch_id"), F.col("seq"))
 
 
-def _after_last_row_delete(edits: DataFrame) -> DataFrame:
-    """Cell edits that come after their row's last ``delete_row``."""
-    resets = (
-        edits.where(F.col("op") == DELETE_ROW)
-        .groupBy("row_key")
-        .agg(F.max(_order()).alias("_reset"))
-    )
-    cell_edits = edits.where(F.col("op").isin(PUT, DELETE))
-    return (
-        cell_edits.join(resets, "row_key", "left")
-        .where(F.col("_reset").isNull() | (_order() > F.col("_reset")))
-        .drop("_reset")
-    )
+def _row_delete() -> Column:
+    return F.when(F.col("op") == DELETE_ROW, _order())
+
+
+def _after_reset(edits: DataFrame) -> DataFrame:
+    pending = F.col("_reset").isNull() | (_order() > F.col("_reset"))
+    return edits.where(F.col("op").isin(PUT, DELETE) & pending).drop("_reset")
+
+
+def _after_last_row_delete(edits: DataFrame, by_batch: bool = False) -> DataFrame:
+    """Cell edits that come after their row's last ``delete_row``.
+
+    With ``by_batch``, edits meet the row deletes by row and batch. That reads more to
+    find the deletes, but no task has all edits of a busy row.
+    """
+    if by_batch:
+        batches = edits.groupBy("row_key", "batch_id").agg(F.max(_row_delete()).alias("_reset"))
+        resets = batches.withColumn("_reset", F.max("_reset").over(Window.partitionBy("row_key")))
+        return _after_reset(edits.join(resets, ["row_key", "batch_id"], "left"))
+    resets = edits.where(F.col("op") == DELETE_ROW).groupBy("row_key").agg(F.max(_order()).alias("_reset"))
+    return _after_reset(edits.join(resets, "row_key", "left"))
+
+
+def _after_last_row_delete_by_row(edits: DataFrame) -> DataFrame:
+    """The same for rows whose edits one task can take.
+
+    Edits without a row key or batch have no effect.
+    """
+    rows = edits.where(F.col("row_key").isNotNull() & F.col("batch_id").isNotNull()).repartition("row_key")
+    return _after_reset(rows.withColumn("_reset", F.max(_row_delete()).over(Window.partitionBy("row_key"))))
 
 
 def max_cap(caps: DataFrame) -> int:
@@ -271,12 +291,17 @@ def apply_edits(
     edits: DataFrame,
     caps: DataFrame,
     base: DataFrame | None = None,
+    by_row: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply an edit log in ``(batch_id, seq)`` order; return (table, quarantine).
 
     ``base`` is an existing cell table (already within its caps); its versions
     act as puts made before every edit. Edits naming an undeclared family go
     to the quarantine and have no effect.
+
+    ``by_row`` is for whole logs: all but busy rows are shuffled once, by row. Finding
+    the busy ones takes more scans of the log, which a selection of its edits does not
+    repay.
     """
     log = edits.select("row_key", "family", "qualifier", "ts", "value", "op", "batch_id", "seq")
     if base is not None:
@@ -290,9 +315,14 @@ def apply_edits(
         )
         log = prior.unionByName(log)
     known, quarantine = split_known_families(log, caps)
-    events = runs_cut_to_cap(_run_counts(_after_last_row_delete(known), known), CELL_KEYS, max_cap(caps))
-    events = events.select(*CELL, "cap", "batch_id", "seq", "op", "ts", "value")
-    ordered = events.repartition(*CELL).sortWithinPartitions(*CELL, "batch_id", "seq")
+    busy = in_busy_row(log) if by_row else F.lit(True)
+    spread = known.where(busy)
+    kept = runs_cut_to_cap(_run_counts(_after_last_row_delete(spread, by_batch=by_row), spread), CELL_KEYS, max_cap(caps))
+    columns = [*CELL, "cap", "batch_id", "seq", "op", "ts", "value"]
+    events = kept.select(*columns).repartition(*CELL)
+    if by_row:
+        events = events.unionByName(_after_last_row_delete_by_row(known.where(~busy)).select(*columns))
+    ordered = events.sortWithinPartitions(*CELL, "batch_id", "seq")
     table = ordered.mapInArrow(_replay(), CELL_SCHEMA)
     return table, quarantine
 

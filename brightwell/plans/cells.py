@@ -33,7 +33,7 @@ def write_state(table: DataFrame, folder: str) -> DataFrame:
 
 def apply_edit_log(spark: SparkSession, edits: DataFrame, caps: DataFrame) -> DataFrame:
     """Apply the edit log; write the new state and the quarantine; return the state."""
-    table, rejected = c.apply_edits(edits, caps)
+    table, rejected = c.apply_edits(edits, caps, by_row=True)
     rejected.write.parquet(workspace.new_dir(spark, "cell_quarantine"))
     return write_state(table, workspace.new_dir(spark, "cells"))
 

@@ -12,7 +12,7 @@ from brightwell.operators import cells as c
 from brightwell.operators.cell_changes import change_feed, followed
 from brightwell.plans import cells as plans
 from tests.compare import assert_same, duck, folders
-from tests.test_cells import EDIT_SCHEMA, EDIT_SCHEMA_COLS
+from tests.test_cells import EDIT_SCHEMA, EDIT_SCHEMA_COLS, many_rows
 from tests.test_plans import final_plan
 
 
@@ -82,12 +82,6 @@ def test_random_batches(spark, raw):
     assert got == expected_feed(edits, {"info": 2, "level": 1})
 
 
-def many_rows(more=()):
-    """Edits of 300 rows of equal size in three batches; every seventh row is deleted in the second."""
-    edits = [(f"r{i}", "info", "x", batch, f"v{batch}", "put", batch, i) for i in range(300) for batch in (1, 2, 3)]
-    return edits + [(f"r{i}", None, None, 2, None, "delete_row", 2, 1000 + i) for i in range(0, 300, 7)] + list(more)
-
-
 def test_rows_of_usual_size_are_shuffled_once(spark):
     caps = spark.createDataFrame([("info", 2)], "family string, max_versions int")
     edits = many_rows()

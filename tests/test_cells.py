@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from brightwell.operators import cells as c
 from brightwell.plans import cells as plans
 from tests.compare import assert_same, duck, folders
+from tests.test_plans import final_plan
 
 EDIT_SCHEMA = "row_key string, family string, qualifier string, ts bigint, value string, op string, batch_id bigint, seq bigint"
 
@@ -100,6 +102,35 @@ def test_cell_of_alternating_puts_and_deletes(spark):
     assert _rows(c.apply_edits(edits, caps)[0]) == {("busy", "info", "state", n, str(n)): 1}
 
 
+def many_rows(more=()):
+    """Edits of 300 rows of equal size in three batches; every seventh row is deleted in the second."""
+    edits = [(f"r{i}", "info", "x", batch, f"v{batch}", "put", batch, i) for i in range(300) for batch in (1, 2, 3)]
+    return edits + [(f"r{i}", None, None, 2, None, "delete_row", 2, 1000 + i) for i in range(0, 300, 7)] + list(more)
+
+
+def test_usual_rows_of_a_whole_log_are_shuffled_once(spark):
+    caps = spark.createDataFrame([("info", 2)], "family string, max_versions int")
+    edits = many_rows()
+    keyless = [(None, "info", "x", 1, "a", "put", 1, 5000), (None, None, None, 2, None, "delete_row", 2, 5001)]
+    table, _ = c.apply_edits(spark.createDataFrame(edits + keyless, EDIT_SCHEMA), caps, by_row=True)
+    assert _rows(table) == model(edits, {"info": 2})
+    assert final_plan(table).count("Exchange hashpartitioning") == 1
+
+
+def test_busy_row_among_usual_ones(spark):
+    draw = random.Random(5)
+    busy = []
+    for i in range(600):
+        op = draw.choice(["put"] * 12 + ["delete"] * 6 + ["delete_row"])
+        cell = (None, None) if op == "delete_row" else ("info", draw.choice(["x", "y", None]))
+        busy.append(("busy", *cell, draw.randrange(9), str(i) if op == "put" else None, op, 1 + i // 60, 2000 + i))
+    edits = many_rows(busy + busy[::5])
+    caps = spark.createDataFrame([("info", 2)], "family string, max_versions int")
+    table, _ = c.apply_edits(spark.createDataFrame(edits, EDIT_SCHEMA), caps, by_row=True)
+    assert _rows(table) == model(edits, {"info": 2})
+    assert "WindowGroupLimit" in final_plan(table)
+
+
 def test_retain_versions_matches_sql(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     assert_same(plans.cells_retain_versions(spark, root), duck(root), plans.CELLS_RETAIN_VERSIONS_SQL)
