cells_drop_table: make the stored table with one shuffle by row

Symptom: cells_drop_table wrote 206 MB of shuffle data to store a cell table made from an edit log of 13 MB.
Evidence: Storing, counting and dropping the table shuffle almost nothing. The cost was in applying the edit log, which moved every edit four times.
Fix: Jobs on the whole cell table now apply the log by row, as cells_apply_edits does: one shuffle for usual rows, and more only for busy ones. This also holds for deleting rows or latest versions and for the export.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 574 -> 423 s, shuffle 2.04 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.39 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2022 -> 1236 s, shuffle 12.38 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 2.34 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 538 -> 412 s, shuffle 1.82 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.37 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 319 -> 201 MB.

@@ -142,7 +142,7 @@ def _state(spark: SparkSession, root: str, wanted: Column | None = None) -> tupl
     names them in ``wanted`` and only their edits are applied.
     """
     edits, caps = _tables(spark, root)
-    return c.apply_edits(edits if wanted is None else edits.where(wanted), caps)[0], caps
+    return c.apply_edits(edits if wanted is None else edits.where(wanted), caps, by_row=wanted is None)[0], caps
 
 
 def _edits_of(*columns: tuple[str, str]) -> Column:

@@ -212,6 +212,14 @@ def test_create_and_drop_table(spark, data_dir):
     assert row.cells_before > 0 and row.exists_after is False
 
 
+def test_dropped_table_is_made_with_one_shuffle(spark, tmp_path):
+    root, edits = str(tmp_path), many_rows()
+    spark.createDataFrame(edits, EDIT_SCHEMA).write.parquet(f"{root}/cell_edits.parquet")
+    spark.createDataFrame([("info", 2)], "family string, max_versions int").write.parquet(f"{root}/family_caps.parquet")
+    assert final_plan(plans._state(spark, root)[0]).count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in plans.cells_drop_table(spark, root).collect()] == [(sum(model(edits, {"info": 2}).values()), False)]
+
+
 @pytest.mark.parametrize("folder", folders())
 def test_quarantines(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
